@@ -92,7 +92,7 @@ def input_file_profile(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("text").isin("", "\r")).alias("n_empty"),
         F.count_if(F.col("text").endswith("\r")).alias("n_crlf"),
         F.coalesce(
-            F.max(F.when(F.col("byte_offset") == 0, F.col("text").startswith("﻿"))), F.lit(False)
+            F.max(F.when(F.col("byte_offset") == 0, F.col("text").startswith("\ufeff"))), F.lit(False)
         ).alias("has_bom"),
         F.coalesce(F.max(F.length("text")), F.lit(0)).cast("bigint").alias("max_chars"),
         F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("n_bytes"),

@@ -19,7 +19,7 @@ from wordloom.operators import ranking as R
 from wordloom.operators.merge import stored_counts_validation as validate_stored
 from wordloom.plans.common import corpus_lines, current_words, lexicon
 from wordloom.settings import scratch_dir
-from wordloom.sources.lexicon import PATTERN, STOP_WORD, check_pattern
+from wordloom.sources.lexicon import PATTERN, STOP_WORD, check_patterns
 from wordloom.sources.tables import read_table
 
 MAX_RULE_ENTRIES = 100_000
@@ -31,9 +31,11 @@ def write_quarantine(flagged: DataFrame, path: str) -> None:
 
 
 def _quarantine(spark: SparkSession, result: DataFrame, quarantine_dir: str | None, name: str) -> DataFrame:
-    target = quarantine_dir or scratch_dir(spark, f"quarantine-{name}")
-    write_quarantine(result, target)
-    return result
+    """Compute the checked rows once (checkpointed to the shared folder), write
+    the flagged ones to the quarantine table and return all of them."""
+    checked = result.checkpoint(eager=True)
+    write_quarantine(checked, quarantine_dir or scratch_dir(spark, f"quarantine-{name}"))
+    return checked
 
 
 def _pattern_verdicts(spark: SparkSession, entries: DataFrame, invalid_if_empty_match: bool) -> DataFrame:
@@ -46,9 +48,9 @@ def _pattern_verdicts(spark: SparkSession, entries: DataFrame, invalid_if_empty_
     )
     if len(pats) > MAX_RULE_ENTRIES:
         raise ValueError("too many pattern entries to validate")
+    checked = check_patterns(spark, sorted({r.entry for r in pats}))
     verdicts = []
-    for p in sorted({r.entry for r in pats}):
-        why = check_pattern(spark, p)
+    for p, why in checked.items():
         bad = why is not None and (invalid_if_empty_match or why.startswith("does not compile"))
         verdicts.append((p, bad))
     return spark.createDataFrame(verdicts, "entry string, bad boolean")

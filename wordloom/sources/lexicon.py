@@ -109,14 +109,39 @@ def check_pattern(spark: SparkSession, pattern: str) -> str | None:
     that later runs it).  The probe is a constant expression, so it is folded
     during planning and runs no distributed job.
     """
-    try:
-        row = spark.range(1).select(F.lit("").rlike(pattern).alias("m")).collect()[0]
-    except Exception as exc:  # Spark raises its own error class for bad regexes
-        first = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-        return f"does not compile: {first}"
-    if row.m:
-        return "matches the empty string"
-    return None
+    return check_patterns(spark, [pattern])[pattern]
+
+
+def check_patterns(spark: SparkSession, patterns: Sequence[str]) -> dict[str, str | None]:
+    """:func:`check_pattern` for many patterns, probing them together.
+
+    All patterns are folded in one plan; only when that plan fails is the list
+    split in halves to find the entries that do not compile.
+    """
+    distinct = list(dict.fromkeys(patterns))
+    out: dict[str, str | None] = {}
+
+    def probe(group: list[str]) -> None:
+        if not group:
+            return
+        try:
+            row = spark.range(1).select(
+                *[F.lit("").rlike(p).alias(f"m{i}") for i, p in enumerate(group)]
+            ).collect()[0]
+        except Exception as exc:  # Spark raises its own error class for bad regexes
+            if len(group) > 1:
+                mid = len(group) // 2
+                probe(group[:mid])
+                probe(group[mid:])
+                return
+            text = str(exc).strip()
+            out[group[0]] = "does not compile: " + (text.splitlines()[0] if text else type(exc).__name__)
+            return
+        for i, p in enumerate(group):
+            out[p] = "matches the empty string" if row[i] else None
+
+    probe(distinct)
+    return out
 
 
 def usable_patterns(
@@ -128,9 +153,11 @@ def usable_patterns(
     Unusable entries are appended to ``report`` as ``(line_no, entry, reason)``
     so that callers can show them instead of dropping them silently.
     """
+    listed = pattern_entries(entries, list_name)
+    verdicts = check_patterns(spark, [e for _, e in listed])
     out = []
-    for line_no, entry in pattern_entries(entries, list_name):
-        why = check_pattern(spark, entry)
+    for line_no, entry in listed:
+        why = verdicts[entry]
         if why is None:
             out.append(entry)
         elif report is not None:
@@ -144,16 +171,13 @@ def strict_patterns(spark: SparkSession, entries: DataFrame, list_name: str) ->
     """All non-blank patterns of a list in line order; any entry that does not
     compile raises :class:`InvalidPatternError` (used where a bad rule must stop
     a run before the corpus is read)."""
-    out = []
-    for line_no, entry in pattern_entries(entries, list_name):
-        try:
-            spark.range(1).select(F.lit("").rlike(entry)).collect()
-        except Exception as exc:
-            raise InvalidPatternError(
-                f"pattern list {list_name!r} line {line_no}: {entry!r} does not compile"
-            ) from exc
-        out.append(entry)
-    return out
+    listed = pattern_entries(entries, list_name)
+    verdicts = check_patterns(spark, [e for _, e in listed])
+    for line_no, entry in listed:
+        why = verdicts[entry]
+        if why is not None and why.startswith("does not compile"):
+            raise InvalidPatternError(f"pattern list {list_name!r} line {line_no}: {entry!r} {why}")
+    return [e for _, e in listed]
 
 
 def lexicon_from_lists(spark: SparkSession, lists: Iterable[tuple[str, str, Iterable[str]]]) -> DataFrame:
