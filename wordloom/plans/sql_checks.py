@@ -349,6 +349,12 @@ WINDOWED_TERM_COUNTS = (
     "FROM kept GROUP BY day, word"
 )
 
+STREAMING_LINE_INGEST = (
+    "SELECT line_id, path, file_modified_at, byte_offset, text, ingested_at FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY line_id) AS pick FROM corpus_lines) x WHERE pick = 1 AND byte_offset >= 0 "
+    "AND file_modified_at <= ingested_at"
+)
+
 BY_NAME = {
     "term_counts": TERM_COUNTS,
     "term_counts_by_work": TERM_COUNTS_BY_WORK,
@@ -394,4 +400,5 @@ BY_NAME = {
     "load_lexicon": LOAD_LEXICON,
     "name_collisions": NAME_COLLISIONS,
     "windowed_term_counts": WINDOWED_TERM_COUNTS,
+    "streaming_line_ingest": STREAMING_LINE_INGEST,
 }

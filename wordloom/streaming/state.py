@@ -1,0 +1,62 @@
+"""Committed versions of the tables a streaming job keeps between micro-batches.
+
+Micro-batch ``n`` reads the latest committed version before ``n`` and writes
+version ``n`` (``<root>/v=<n>/<table>``), then writes a commit marker.  A
+version without a marker is ignored, so a batch that failed half-way is simply
+recomputed, and a replayed batch rewrites its own version: the result depends
+only on the input, not on how often a batch ran.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MARKER = "_COMMITTED"
+_VERSION = re.compile(r"^v=(\d+)$")
+
+
+class VersionedState:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _fs(self):
+        from pyarrow import fs as pafs
+
+        uri = self.root if "://" in self.root else "file://" + self.root.removeprefix("file:")
+        return pafs.FileSystem.from_uri(uri)
+
+    def committed_versions(self) -> list[int]:
+        from pyarrow import fs as pafs
+
+        filesystem, base = self._fs()
+        try:
+            entries = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+        except FileNotFoundError:
+            return []
+        found = []
+        for info in entries:
+            m = _VERSION.match(info.base_name)
+            if m and filesystem.get_file_info(f"{info.path}/{_MARKER}").type == pafs.FileType.File:
+                found.append(int(m.group(1)))
+        return sorted(found)
+
+    def latest_before(self, batch_id: int | None) -> int | None:
+        versions = [v for v in self.committed_versions() if batch_id is None or v < batch_id]
+        return versions[-1] if versions else None
+
+    def path(self, version: int, table: str) -> str:
+        return f"{self.root}/v={version}/{table}"
+
+    def read(self, version: int, table: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(version, table))
+
+    def write(self, version: int, table: str, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(self.path(version, table))
+
+    def commit(self, version: int) -> None:
+        filesystem, base = self._fs()
+        with filesystem.open_output_stream(f"{base}/v={version}/{_MARKER}") as out:
+            out.write(b"")
