@@ -87,3 +87,16 @@ def test_windowed_counts_match_sql(spark, folder, staged, tmp_path):
     got = spark_rows(Q.windowed_term_counts(spark, staged, str(tmp_path)))
     want = duckdb_rows(folder, SQL.WINDOWED_TERM_COUNTS)
     assert normalized(got) == normalized(want), diff(got, want)
+
+
+def test_snapshot_upsert_resumes_and_matches(spark, folder, tmp_path):
+    from wordloom.streaming.snapshot import apply_in_day_batches
+
+    lines = spark.read.parquet(f"{folder}/corpus_lines.parquet")
+    target = str(tmp_path / "target")
+    apply_in_day_batches(spark, lines, target, days_per_batch=7, stop_after=3)
+    got = spark_rows(apply_in_day_batches(spark, lines, target, days_per_batch=7))
+    again = spark_rows(apply_in_day_batches(spark, lines, target, days_per_batch=7))
+    want = duckdb_rows(folder, SQL.CURRENT_CORPUS_LINES)
+    assert normalized(got) == normalized(want), diff(got, want)
+    assert normalized(again) == normalized(got)

@@ -88,13 +88,14 @@ def read_ingested_lines(spark: SparkSession, lines_dir: str) -> DataFrame:
 
 
 def apply_line_batch(prev_lines: DataFrame | None, prev_counts: DataFrame | None, batch: DataFrame,
-                     settings: CleaningSettings) -> tuple[DataFrame, DataFrame]:
+                     settings: CleaningSettings | None) -> tuple[DataFrame, DataFrame | None]:
     """New (current lines, per-path counts) after applying a batch of lines.
 
     For each path in the batch whose latest version in the batch is at least the
     stored one, the path's current lines become one row per byte offset of that
     version (stored lines of the same version plus the batch's, latest ingested
-    then highest line id); its counts are recounted.  Other paths are untouched.
+    then highest line id); its counts are recounted (unless ``settings`` is
+    None, when only lines are kept).  Other paths are untouched.
     """
     b_latest = batch.groupBy("path").agg(F.max("file_modified_at").alias("_v"))
     if prev_lines is None:
@@ -114,10 +115,13 @@ def apply_line_batch(prev_lines: DataFrame | None, prev_counts: DataFrame | None
         from_state = prev_lines.join(versions, same_version, "left_semi").select(*LINE_COLUMNS)
         candidates = candidates.unionByName(from_state)
         kept_lines = prev_lines.join(affected, "path", "left_anti")
-        kept_counts = prev_counts.join(affected, "path", "left_anti")
+        if prev_counts is not None:
+            kept_counts = prev_counts.join(affected, "path", "left_anti")
     new_lines = one_per_line(candidates.select(*LINE_COLUMNS))
-    new_counts = term_counts_by(kept_words(new_lines, ["path"], "text", settings), ["path"])
     lines = new_lines if kept_lines is None else kept_lines.unionByName(new_lines)
+    if settings is None:
+        return lines, None
+    new_counts = term_counts_by(kept_words(new_lines, ["path"], "text", settings), ["path"])
     counts = new_counts if kept_counts is None else kept_counts.unionByName(new_counts)
     return lines, counts
 

@@ -61,3 +61,13 @@ def windowed_term_counts(spark: SparkSession, tables_dir: str, out_dir: str | No
     q = S.start_windowed_counts(_stream(spark, tables_dir), settings, f"{root}/updates", f"{root}/_checkpoint")
     q.awaitTermination()
     return S.read_windowed_counts(spark, f"{root}/updates")
+
+
+def corpus_snapshot_upsert(spark: SparkSession, tables_dir: str, target_dir: str | None = None,
+                           days_per_batch: int = 1) -> DataFrame:
+    """The current-corpus table after applying all ingested lines day by day."""
+    from wordloom.sources.tables import read_table
+    from wordloom.streaming.snapshot import apply_in_day_batches
+
+    target = (target_dir or scratch_dir(spark, "corpus-snapshot")).rstrip("/")
+    return apply_in_day_batches(spark, read_table(spark, tables_dir, "corpus_lines"), target, days_per_batch)
