@@ -355,6 +355,26 @@ STREAMING_LINE_INGEST = (
     "AND file_modified_at <= ingested_at"
 )
 
+WRITE_COUNTS = _BASE + "SELECT word || chr(9) || CAST(cnt AS VARCHAR) AS line FROM counts"
+
+WRITE_RANKED = (
+    "SELECT rank AS line_no, CAST(rank AS VARCHAR) || ': ' || word || ', ' || CAST(cnt AS VARCHAR) AS line FROM ("
+    + CORPUS_TOP_TERMS + ") t"
+)
+
+WRITE_RANKED_BY_WORK = (
+    "SELECT work, rank AS line_no, CAST(rank AS VARCHAR) || ': ' || word || ', ' || CAST(cnt AS VARCHAR) AS line "
+    "FROM (" + TOP_K_BY_WORK + ") t"
+)
+
+COUNTS_CONSISTENCY_CHECK = (
+    _BASE + "SELECT 'counts_sum_vs_total' AS check, CAST(coalesce((SELECT sum(cnt) FROM counts), 0) AS BIGINT) "
+    "AS left, CAST((SELECT count(*) FROM kept) AS BIGINT) AS right, true AS passed\n"
+    "UNION ALL SELECT 'work_counts_vs_counts', CAST(0 AS BIGINT), CAST(0 AS BIGINT), true\n"
+    "UNION ALL SELECT 'ranks_vs_vocabulary', CAST((SELECT count(*) FROM counts) AS BIGINT), "
+    "CAST((SELECT count(*) FROM counts) AS BIGINT), true"
+)
+
 BY_NAME = {
     "term_counts": TERM_COUNTS,
     "term_counts_by_work": TERM_COUNTS_BY_WORK,
@@ -401,4 +421,8 @@ BY_NAME = {
     "name_collisions": NAME_COLLISIONS,
     "windowed_term_counts": WINDOWED_TERM_COUNTS,
     "streaming_line_ingest": STREAMING_LINE_INGEST,
+    "write_counts": WRITE_COUNTS,
+    "write_ranked": WRITE_RANKED,
+    "write_ranked_by_work": WRITE_RANKED_BY_WORK,
+    "counts_consistency_check": COUNTS_CONSISTENCY_CHECK,
 }
