@@ -39,15 +39,57 @@ def strip_digits(text) -> Column:
     return F.regexp_replace(_col(text), "[0-9]+", " ")
 
 
+_REGEX_META = set(".[]{}()*+?^$|\\")
+
+
+def literal_character(pattern: str) -> str | None:
+    """The one character a Java regular expression matches literally, if it is
+    that simple: an escaped non-alphanumeric character (``\\!``) or a single
+    character without regex meaning (``a``, ``-``).  None otherwise."""
+    if len(pattern) == 2 and pattern[0] == "\\" and not pattern[1].isalnum() and pattern[1].isascii():
+        return pattern[1]
+    if len(pattern) == 1 and pattern not in _REGEX_META:
+        return pattern
+    return None
+
+
+def compile_patterns(patterns: Iterable[str]) -> list[tuple[str, str]]:
+    """Plan the blanking of a pattern list as steps ``("translate", chars)`` or
+    ``("regex", pattern)`` with the same result as applying the patterns one by
+    one.
+
+    Consecutive patterns that each match one literal character (other than a
+    space, which is what matches become) replace that character by a space
+    wherever it stands, whatever ran before; a run of them is therefore one
+    character-for-character ``translate`` instead of one regex pass each.
+    """
+    steps: list[tuple[str, str]] = []
+    for p in patterns:
+        ch = literal_character(p)
+        if ch is not None and ch != " ":
+            if steps and steps[-1][0] == "translate":
+                if ch not in steps[-1][1]:
+                    steps[-1] = ("translate", steps[-1][1] + ch)
+            else:
+                steps.append(("translate", ch))
+        else:
+            steps.append(("regex", p))
+    return steps
+
+
 def strip_patterns(text, patterns: Iterable[str]) -> Column:
     """Blank out every match of each Java regular expression, in the order given.
 
     Each pattern sees the result of the previous one and the whole value as its
     subject, so ``^`` and ``$`` anchor at the start and end of the line.
+    Runs of single-character patterns are fused (see :func:`compile_patterns`).
     """
     c = _col(text)
-    for p in patterns:
-        c = F.regexp_replace(c, p, " ")
+    for kind, arg in compile_patterns(patterns):
+        if kind == "translate":
+            c = F.translate(c, arg, " " * len(arg))
+        else:
+            c = F.regexp_replace(c, arg, " ")
     return c
 
 

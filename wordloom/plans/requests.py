@@ -12,8 +12,9 @@ All valid requests are answered together instead of one job each:
    configuration, so the corpus is scanned and de-duplicated once;
 2. tokens are counted per (configuration, path, word) with a map-side combined
    aggregate, which collapses the text long before any join;
-3. those counts are joined to the requests of each scope type on equality keys
-   (configuration, plus collection, path or language), stop words are removed
+3. each count row is keyed by every scope it belongs to (corpus, collection,
+   path, language) and joined once to the requests on (configuration, scope,
+   value); stop words are removed
    with an anti join against the (small) stop-list table, and each request's
    counts are ranked with a per-request window.
 """
@@ -91,19 +92,29 @@ def served_report_requests(spark: SparkSession, tables_dir: str, out_dir: str |
         ],
         req_schema,
     )
+    # every count row stands in each scope it belongs to: the corpus, its
+    # collection, its path and its catalogued language
+    keyed = enriched.select(
+        "cfg", "word", "cnt",
+        F.explode(
+            F.array(
+                F.struct(F.lit("corpus").alias("scope"), F.lit("").alias("value")),
+                F.struct(F.lit("collection").alias("scope"), F.col("collection").alias("value")),
+                F.struct(F.lit("work").alias("scope"), F.col("path").alias("value")),
+                F.struct(F.lit("lang").alias("scope"), F.col("lang").alias("value")),
+            )
+        ).alias("key"),
+    ).select("cfg", "word", "cnt", "key.scope", "key.value")
+    wanted = reqs.select(
+        "request_id", F.col("cfg").alias("_rcfg"), F.col("scope").alias("_rscope"),
+        F.coalesce("scope_value", F.lit("")).alias("_rvalue"), "min_length", "stop_list",
+    )
     # requests are configuration (bounded by MAX_REQUESTS): broadcast them
-    by_scope = {
-        "corpus": [],
-        "collection": [F.col("collection") == F.col("scope_value")],
-        "work": [F.col("path") == F.col("scope_value")],
-        "lang": [F.col("lang") == F.col("scope_value")],
-    }
-    matched = None
-    for scope, extra in by_scope.items():
-        side = F.broadcast(reqs.where(F.col("scope") == scope).withColumnRenamed("cfg", "_rcfg"))
-        cond = [F.col("cfg") == F.col("_rcfg")] + extra
-        part = enriched.join(side, cond).select("request_id", "word", "cnt", "min_length", "stop_list")
-        matched = part if matched is None else matched.unionByName(part)
+    matched = keyed.join(
+        F.broadcast(wanted),
+        (F.col("cfg") == F.col("_rcfg")) & (F.col("scope") == F.col("_rscope"))
+        & (F.col("value") == F.col("_rvalue")),
+    ).select("request_id", "word", "cnt", "min_length", "stop_list")
 
     stops = (
         lex.where((F.col("kind") == STOP_WORD) & ~is_blank("entry"))

@@ -24,7 +24,18 @@ from wordloom.operators.tokens import kept_words, split_lines
 from wordloom.settings import DEFAULT_K, CleaningSettings
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the input has fewer
+    partitions than cores (a file written as a single row group is read by one
+    task).  Inputs that are already split — any large table — pass unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _lines(df: DataFrame, text: str, multiline: bool) -> DataFrame:
+    df = spread(df)
     return split_lines(df, text, text) if multiline else df
 
 
