@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wordloom.functions.paths import file_name
@@ -79,7 +80,7 @@ def start_line_ingest(stream: DataFrame, lines_dir: str, quarantine_dir: str, ch
 
 def read_ingested_lines(spark: SparkSession, lines_dir: str) -> DataFrame:
     """The lines table written by :func:`start_line_ingest`."""
-    schema = CORPUS_LINES_SCHEMA.add("batch_id", "long")
+    schema = T.StructType(list(CORPUS_LINES_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
     return spark.read.schema(schema).parquet(lines_dir).select(*LINE_COLUMNS)
 
 
