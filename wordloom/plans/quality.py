@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import is_blank
 from wordloom.operators import counts as C
 from wordloom.operators import ranking as R
+from wordloom.operators.joins import broadcast_if_small
 from wordloom.operators.merge import stored_counts_validation as validate_stored
 from wordloom.plans.common import corpus_lines, current_words, lexicon
 from wordloom.settings import scratch_dir
@@ -68,8 +69,7 @@ def lexicon_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str
     verdicts = _pattern_verdicts(spark, entries, invalid_if_empty_match=True)
     first = Window.partitionBy("list_name", "entry").orderBy("line_no", "entry_id")
     ranked = entries.withColumn("_first", F.min("line_no").over(first))
-    # one row per distinct pattern entry: bounded by the lexicon size
-    joined = ranked.join(F.broadcast(verdicts), "entry", "left")
+    joined = ranked.join(broadcast_if_small(verdicts), "entry", "left")
     e = F.col("entry")
     reason = (
         F.when(is_blank(e), "blank")
@@ -117,15 +117,14 @@ def validated_requests(spark: SparkSession, requests: DataFrame, entries: DataFr
     verdicts = _pattern_verdicts(spark, entries, invalid_if_empty_match=False)
     bad_lists = (
         entries.where(F.col("kind") == PATTERN)
-        .join(F.broadcast(verdicts.where("bad")), "entry")
+        .join(broadcast_if_small(verdicts.where("bad")), "entry")
         .select(F.col("list_name").alias("_bad_name"))
         .distinct()
     )
-    # the three list tables hold one row per rule list: small and bounded
     j = (
-        reqs.join(F.broadcast(stop_lists), F.col("stop_list") == F.col("_stop_name"), "left")
-        .join(F.broadcast(pattern_lists), F.col("_pattern_list") == F.col("_pat_name"), "left")
-        .join(F.broadcast(bad_lists), F.col("_pattern_list") == F.col("_bad_name"), "left")
+        reqs.join(broadcast_if_small(stop_lists), F.col("stop_list") == F.col("_stop_name"), "left")
+        .join(broadcast_if_small(pattern_lists), F.col("_pattern_list") == F.col("_pat_name"), "left")
+        .join(broadcast_if_small(bad_lists), F.col("_pattern_list") == F.col("_bad_name"), "left")
     )
     reason = (
         F.when(~F.col("scope").isin(*VALID_SCOPES), "unknown_scope")

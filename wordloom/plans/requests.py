@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from wordloom.functions.paths import folder_name
 from wordloom.functions.text import fold_case, is_blank, strip_patterns
 from wordloom.operators.corpus import latest_catalogue_entry
+from wordloom.operators.joins import broadcast_if_small
 from wordloom.plans.common import current_lines, lexicon
 from wordloom.plans.quality import validated_requests, write_quarantine
 from wordloom.settings import TOKEN_SPLIT_REGEX, scratch_dir
@@ -122,7 +123,7 @@ def served_report_requests(spark: SparkSession, tables_dir: str, out_dir: str |
         .distinct()
     )
     kept = matched.where(F.length("word") >= F.col("min_length")).join(
-        F.broadcast(stops),  # rule lists: bounded configuration
+        broadcast_if_small(stops),
         (F.col("stop_list") == F.col("_list")) & (F.col("word") == F.col("_entry")),
         "left_anti",
     )
@@ -136,7 +137,7 @@ def served_report_requests(spark: SparkSession, tables_dir: str, out_dir: str |
     ranked = (
         totals.withColumn("rank", F.row_number().over(w).cast("bigint"))
         .where(F.col("rank") <= F.lit(k_max))
-        .join(F.broadcast(limits), "request_id")
+        .join(F.broadcast(limits), "request_id")  # one row per request, at most MAX_REQUESTS
         .where(F.col("rank") <= F.col("_limit"))
         .select("request_id", "rank", "word", "cnt")
     ).checkpoint(eager=True)
@@ -149,6 +150,7 @@ def _write_reports(spark: SparkSession, ranked: DataFrame, valid: DataFrame, out
     """One report file per request, with its own separator, grouped by codec."""
     root = (out_dir or scratch_dir(spark, "request-reports")).rstrip("/")
     settings = valid.select("request_id", "sep", F.coalesce("compression", F.lit("none")).alias("codec"))
+    # one row per valid request, at most MAX_REQUESTS
     lines = ranked.join(F.broadcast(settings), "request_id").select(
         "request_id", "rank", "codec", report_line(sep=F.col("sep")).alias("value")
     )
