@@ -277,6 +277,22 @@ def top_terms_by_lang(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K)
     return R.top_k_by(counts, ["lang"], k)
 
 
+def top_terms_by_author(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """``(author_key, rank, word, cnt)``: the k most frequent kept words of each
+    catalogued author, over the current lines of the author's paths.
+
+    A path belongs to the author of its latest catalogue row (latest
+    ``registered_at``, then highest ``work_id``); paths without a catalogue row
+    are left out.  The per-path author table has one row per catalogued path
+    and is joined to the lines before tokenizing.
+    """
+    settings = default_settings(spark, tables_dir)
+    works = read_table(spark, tables_dir, "works")
+    authors = latest_catalogue_entry(works).select("path", "author_key")
+    lines = current_lines(spark, tables_dir).join(authors, "path")
+    return terms.group_top_terms(lines, ["author_key"], "text", settings, k)
+
+
 def documents_top_terms(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
                         stop_list: str = "stop_small") -> DataFrame:
     """Corpus top k over the ``documents`` table's text column (short stop list)."""

@@ -163,6 +163,17 @@ TOP_TERMS_BY_LANG = (
     "AS rank, word, CAST(cnt AS BIGINT) AS cnt FROM counts) r WHERE rank <= 100"
 )
 
+TOP_TERMS_BY_AUTHOR = (
+    "WITH" + _CURRENT + ",\n" + _stop("stop_en", "stop") + ",\n"
+    "authors AS (SELECT path, author_key FROM (SELECT *, row_number() OVER (PARTITION BY path "
+    "ORDER BY registered_at DESC, work_id DESC) AS pick FROM works) w WHERE pick = 1),\n"
+    "al AS (SELECT a.author_key, c.text FROM cur c JOIN authors a ON c.path = a.path),\n"
+    "kept AS (" + _kept("al", "author_key") + "),\n"
+    "counts AS (SELECT author_key, word, count(*) AS cnt FROM kept GROUP BY author_key, word)\n"
+    "SELECT * FROM (SELECT author_key, CAST(row_number() OVER (PARTITION BY author_key ORDER BY cnt DESC, word) "
+    "AS BIGINT) AS rank, word, CAST(cnt AS BIGINT) AS cnt FROM counts) r WHERE rank <= 100"
+)
+
 DOCUMENTS_TOP_TERMS = (
     "WITH " + _stop("stop_small", "stop") + ",\n"
     "kept AS (" + _kept("documents", "doc_id") + "),\n"
@@ -396,6 +407,7 @@ BY_NAME = {
     "case_sensitive_top_terms": CASE_SENSITIVE_TOP_TERMS,
     "top_terms_by_collection": TOP_TERMS_BY_COLLECTION,
     "top_terms_by_lang": TOP_TERMS_BY_LANG,
+    "top_terms_by_author": TOP_TERMS_BY_AUTHOR,
     "documents_top_terms": DOCUMENTS_TOP_TERMS,
     "source_top_terms": SOURCE_TOP_TERMS,
     "zipf_exponent": ZIPF_EXPONENT,

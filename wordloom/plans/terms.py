@@ -62,8 +62,14 @@ def group_top_terms(df: DataFrame, keys: Sequence[str], text: str = "text",
 def both_top_terms(df: DataFrame, key: str, text: str = "text",
                    settings: CleaningSettings = CleaningSettings(), k: int = DEFAULT_K) -> DataFrame:
     """``(scope, <key>, rank, word, cnt)``: the corpus list (scope 'corpus', null
-    key) and every group's list (scope 'work'), from one pass over the text."""
+    key) and every group's list (scope 'work'), from one pass over the text.
+
+    The per-group counts are computed once and checkpointed to the shared
+    checkpoint folder; the corpus counts are their sum by word, so the text is
+    read and tokenized a single time.
+    """
     counts = term_counts_by(kept_words(df.select(key, text), [key], text, settings), [key])
+    counts = counts.checkpoint(eager=True)
     corpus = top_k(rollup_counts(counts), k).select(
         F.lit("corpus").alias("scope"), F.lit(None).cast("string").alias(key), "rank", "word", "cnt"
     )
