@@ -20,8 +20,8 @@ from wordloom.operators import counts as C
 from wordloom.operators import ranking as R
 from wordloom.operators.merge import upsert_path_counts, usable_stored_counts
 from wordloom.operators.tokens import kept_words
-from wordloom.plans.common import current_lines, current_words, default_settings, lexicon, with_work
-from wordloom.settings import DEFAULT_K, scratch_dir
+from wordloom.plans.common import current_lines, current_words, lexicon, with_work
+from wordloom.settings import DEFAULT_K, CleaningSettings, scratch_dir
 from wordloom.sinks import reports as W
 from wordloom.sources import reports as RD
 from wordloom.sources.lexicon import stop_words, strict_patterns
@@ -119,11 +119,11 @@ def word_count_run(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     if min_length is None or int(min_length) < 1:
         raise ValueError(f"min_length must be at least 1, got {min_length!r}")
     lex = lexicon(spark, tables_dir)
-    stop_words(lex, stop_list)  # raises when the list is missing
-    if pattern_list:
-        strict_patterns(spark, lex, pattern_list)  # raises when missing or invalid
-    settings = default_settings(
-        spark, tables_dir, stop_list, case_sensitive, min_length, pattern_list, builtin_punctuation=False
+    stops = stop_words(lex, stop_list)  # raises when the list is missing
+    patterns = strict_patterns(spark, lex, pattern_list) if pattern_list else []  # raises when invalid
+    settings = CleaningSettings(
+        case_sensitive=case_sensitive, stop_words=tuple(stops), patterns=tuple(patterns),
+        strip_punctuation=False, strip_digits=False, min_length=min_length,
     )
     root = _out(spark, out_dir, "word-count-run")
     words = kept_words(with_work(current_lines(spark, tables_dir)), ["work"], "text", settings)
