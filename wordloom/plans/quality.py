@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import is_blank
 from wordloom.operators import counts as C
 from wordloom.operators import ranking as R
-from wordloom.operators.joins import broadcast_if_small
 from wordloom.operators.merge import stored_counts_validation as validate_stored
 from wordloom.plans.common import corpus_lines, current_words, lexicon
 from wordloom.settings import scratch_dir
@@ -69,7 +68,7 @@ def lexicon_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str
     verdicts = _pattern_verdicts(spark, entries, invalid_if_empty_match=True)
     first = Window.partitionBy("list_name", "entry").orderBy("line_no", "entry_id")
     ranked = entries.withColumn("_first", F.min("line_no").over(first))
-    joined = ranked.join(broadcast_if_small(verdicts), "entry", "left")
+    joined = ranked.join(F.broadcast(verdicts), "entry", "left")  # bounded in _pattern_verdicts
     e = F.col("entry")
     reason = (
         F.when(is_blank(e), "blank")
@@ -111,20 +110,23 @@ def validated_requests(spark: SparkSession, requests: DataFrame, entries: DataFr
         F.coalesce("min_length", F.lit(3)).alias("_min_length"),
         F.coalesce("pattern_list", F.lit("punct")).alias("_pattern_list"),
     )
+    if entries.limit(MAX_RULE_ENTRIES + 1).count() > MAX_RULE_ENTRIES:
+        raise ValueError(f"the rule lists hold more than {MAX_RULE_ENTRIES} entries")
     kinds = entries.select("list_name", "kind").distinct()
     stop_lists = kinds.where(F.col("kind") == STOP_WORD).select(F.col("list_name").alias("_stop_name"))
     pattern_lists = kinds.where(F.col("kind") == PATTERN).select(F.col("list_name").alias("_pat_name"))
     verdicts = _pattern_verdicts(spark, entries, invalid_if_empty_match=False)
     bad_lists = (
         entries.where(F.col("kind") == PATTERN)
-        .join(broadcast_if_small(verdicts.where("bad")), "entry")
+        .join(F.broadcast(verdicts.where("bad")), "entry")  # bounded in _pattern_verdicts
         .select(F.col("list_name").alias("_bad_name"))
         .distinct()
     )
+    # one row per rule list, and the rule lists were bounded above
     j = (
-        reqs.join(broadcast_if_small(stop_lists), F.col("stop_list") == F.col("_stop_name"), "left")
-        .join(broadcast_if_small(pattern_lists), F.col("_pattern_list") == F.col("_pat_name"), "left")
-        .join(broadcast_if_small(bad_lists), F.col("_pattern_list") == F.col("_bad_name"), "left")
+        reqs.join(F.broadcast(stop_lists), F.col("stop_list") == F.col("_stop_name"), "left")
+        .join(F.broadcast(pattern_lists), F.col("_pattern_list") == F.col("_pat_name"), "left")
+        .join(F.broadcast(bad_lists), F.col("_pattern_list") == F.col("_bad_name"), "left")
     )
     reason = (
         F.when(~F.col("scope").isin(*VALID_SCOPES), "unknown_scope")

@@ -13,8 +13,8 @@ All valid requests are answered together instead of one job each:
 2. tokens are counted per (configuration, path, word) with a map-side combined
    aggregate, which collapses the text long before any join;
 3. each count row is keyed by every scope it belongs to (corpus, collection,
-   path, language) and joined once to the requests on (configuration, scope,
-   value); stop words are removed
+   path, language), summed per scope value, and joined once to the requests
+   on (configuration, scope, value); stop words are removed
    with an anti join against the (small) stop-list table, and each request's
    counts are ranked with a per-request window.
 """
@@ -56,6 +56,15 @@ def served_report_requests(spark: SparkSession, tables_dir: str, out_dir: str |
     if not valid_rows:
         return spark.createDataFrame([], "request_id bigint, rank bigint, word string, cnt bigint")
 
+    ranked = rank_requests(spark, tables_dir, valid_rows, lex).checkpoint(eager=True)
+
+    _write_reports(spark, ranked, checked.where(F.col("reason").isNull()), out_dir)
+    return ranked
+
+
+def rank_requests(spark: SparkSession, tables_dir: str, valid_rows: list, lex: DataFrame) -> DataFrame:
+    """``(request_id, rank, word, cnt)`` for validated requests (rows with the
+    filled-in settings of :func:`wordloom.plans.quality.validated_requests`)."""
     # cleaning configurations: (case_sensitive, pattern_list) -> id
     configs = sorted({(bool(r.case_sensitive), r.pattern_list) for r in valid_rows})
     cfg_id = {c: i for i, c in enumerate(configs)}
@@ -81,6 +90,7 @@ def served_report_requests(spark: SparkSession, tables_dir: str, out_dir: str |
     langs = latest_catalogue_entry(read_table(spark, tables_dir, "works")).select(
         "path", F.lower("lang").alias("lang")
     )
+    # one row per catalogued path (adaptive execution broadcasts it when small)
     enriched = counts.withColumn("collection", folder_name("path")).join(langs, "path", "left")
 
     req_schema = "request_id bigint, cfg int, scope string, scope_value string, k int, min_length int, " \
@@ -94,7 +104,8 @@ def served_report_requests(spark: SparkSession, tables_dir: str, out_dir: str |
         req_schema,
     )
     # every count row stands in each scope it belongs to: the corpus, its
-    # collection, its path and its catalogued language
+    # collection, its path and its catalogued language; counts are summed per
+    # scope value so that each request then meets one row per word of its scope
     keyed = enriched.select(
         "cfg", "word", "cnt",
         F.explode(
@@ -105,13 +116,14 @@ def served_report_requests(spark: SparkSession, tables_dir: str, out_dir: str |
                 F.struct(F.lit("lang").alias("scope"), F.col("lang").alias("value")),
             )
         ).alias("key"),
-    ).select("cfg", "word", "cnt", "key.scope", "key.value")
+    ).select("cfg", "word", "cnt", "key.scope", "key.value").where(F.col("value").isNotNull())
+    scoped = keyed.groupBy("cfg", "scope", "value", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
     wanted = reqs.select(
         "request_id", F.col("cfg").alias("_rcfg"), F.col("scope").alias("_rscope"),
         F.coalesce("scope_value", F.lit("")).alias("_rvalue"), "min_length", "stop_list",
     )
     # requests are configuration (bounded by MAX_REQUESTS): broadcast them
-    matched = keyed.join(
+    matched = scoped.join(
         F.broadcast(wanted),
         (F.col("cfg") == F.col("_rcfg")) & (F.col("scope") == F.col("_rscope"))
         & (F.col("value") == F.col("_rvalue")),
@@ -122,28 +134,25 @@ def served_report_requests(spark: SparkSession, tables_dir: str, out_dir: str |
         .select(F.col("list_name").alias("_list"), F.col("entry").alias("_entry"))
         .distinct()
     )
-    kept = matched.where(F.length("word") >= F.col("min_length")).join(
+    # one row per (request, word): each request matches exactly one scope value
+    totals = matched.where(F.length("word") >= F.col("min_length")).join(
         broadcast_if_small(stops),
         (F.col("stop_list") == F.col("_list")) & (F.col("word") == F.col("_entry")),
         "left_anti",
-    )
-    totals = kept.groupBy("request_id", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    ).select("request_id", "word", "cnt")
     limits = reqs.select(
         "request_id",
         F.least(F.col("k"), F.coalesce(F.col("max_rows"), F.col("k"))).alias("_limit"),
     )
     k_max = max(min(int(r.k), int(r.max_rows) if r.max_rows is not None else int(r.k)) for r in valid_rows)
     w = Window.partitionBy("request_id").orderBy(F.col("cnt").desc(), F.col("word").asc())
-    ranked = (
+    return (
         totals.withColumn("rank", F.row_number().over(w).cast("bigint"))
         .where(F.col("rank") <= F.lit(k_max))
         .join(F.broadcast(limits), "request_id")  # one row per request, at most MAX_REQUESTS
         .where(F.col("rank") <= F.col("_limit"))
         .select("request_id", "rank", "word", "cnt")
-    ).checkpoint(eager=True)
-
-    _write_reports(spark, ranked, checked.where(F.col("reason").isNull()), out_dir)
-    return ranked
+    )
 
 
 def _write_reports(spark: SparkSession, ranked: DataFrame, valid: DataFrame, out_dir: str | None) -> None:

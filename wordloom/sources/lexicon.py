@@ -106,26 +106,33 @@ def check_pattern(spark: SparkSession, pattern: str) -> str | None:
     """Why a Java regular expression cannot be used, or None when it can.
 
     The pattern is compiled by Spark itself (the same ``java.util.regex`` engine
-    that later runs it).  The probe is a constant expression, so it is folded
-    during planning and runs no distributed job.
+    that later runs it) while it plans a constant expression over a one-row
+    local relation, so no distributed job runs.
     """
     return check_patterns(spark, [pattern])[pattern]
 
 
+# Verdicts depend only on the pattern text and the regex engine, so they are
+# kept for the life of the process.
+_VERDICTS: dict[str, str | None] = {}
+
+
 def check_patterns(spark: SparkSession, patterns: Sequence[str]) -> dict[str, str | None]:
     """:func:`check_pattern` for many patterns, probing them together.
 
-    All patterns are folded in one plan; only when that plan fails is the list
-    split in halves to find the entries that do not compile.
+    All unchecked patterns are folded in one plan; only when that plan fails is
+    the list split in halves to find the entries that do not compile.
     """
-    distinct = list(dict.fromkeys(patterns))
+    distinct = [p for p in dict.fromkeys(patterns) if p not in _VERDICTS]
     out: dict[str, str | None] = {}
 
     def probe(group: list[str]) -> None:
         if not group:
             return
         try:
-            row = spark.range(1).select(
+            # a one-row local relation: the constant expressions are folded while
+            # planning and the row is produced on the driver, with no job
+            row = spark.createDataFrame([(0,)], "x int").select(
                 *[F.lit("").rlike(p).alias(f"m{i}") for i, p in enumerate(group)]
             ).collect()[0]
         except Exception as exc:  # Spark raises its own error class for bad regexes
@@ -141,7 +148,8 @@ def check_patterns(spark: SparkSession, patterns: Sequence[str]) -> dict[str, st
             out[p] = "matches the empty string" if row[i] else None
 
     probe(distinct)
-    return out
+    _VERDICTS.update(out)
+    return {p: _VERDICTS[p] for p in patterns}
 
 
 def usable_patterns(
