@@ -4,7 +4,7 @@ the counts together.
 Every validation returns one row per checked item with a ``reason`` (null when
 the item is fine) and writes the flagged rows to a quarantine table.  Rule lists
 and report requests are configuration (bounded in size); the Java regular
-expressions among them are compiled by Spark on the driver, and the verdicts
+expressions among them are compiled by Spark on the driver, and the findings
 travel to the executors as a small broadcast table.
 """
 
@@ -38,7 +38,7 @@ def _quarantine(spark: SparkSession, result: DataFrame, quarantine_dir: str | No
     return checked
 
 
-def _pattern_verdicts(spark: SparkSession, entries: DataFrame, invalid_if_empty_match: bool) -> DataFrame:
+def _pattern_findings(spark: SparkSession, entries: DataFrame, invalid_if_empty_match: bool) -> DataFrame:
     """``(entry, bad)`` for every distinct non-blank pattern entry of the lexicon."""
     pats = (
         entries.where((F.col("kind") == PATTERN) & F.col("entry").isNotNull() & ~is_blank("entry"))
@@ -49,11 +49,11 @@ def _pattern_verdicts(spark: SparkSession, entries: DataFrame, invalid_if_empty_
     if len(pats) > MAX_RULE_ENTRIES:
         raise ValueError("too many pattern entries to validate")
     checked = check_patterns(spark, sorted({r.entry for r in pats}))
-    verdicts = []
+    findings = []
     for p, why in checked.items():
         bad = why is not None and (invalid_if_empty_match or why.startswith("does not compile"))
-        verdicts.append((p, bad))
-    return spark.createDataFrame(verdicts, "entry string, bad boolean")
+        findings.append((p, bad))
+    return spark.createDataFrame(findings, "entry string, bad boolean")
 
 
 def lexicon_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -65,10 +65,10 @@ def lexicon_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str
     character other than a letter, apostrophe or hyphen).
     """
     entries = lexicon(spark, tables_dir)
-    verdicts = _pattern_verdicts(spark, entries, invalid_if_empty_match=True)
+    findings = _pattern_findings(spark, entries, invalid_if_empty_match=True)
     first = Window.partitionBy("list_name", "entry").orderBy("line_no", "entry_id")
     ranked = entries.withColumn("_first", F.min("line_no").over(first))
-    joined = ranked.join(F.broadcast(verdicts), "entry", "left")  # bounded in _pattern_verdicts
+    joined = ranked.join(F.broadcast(findings), "entry", "left")  # bounded in _pattern_findings
     e = F.col("entry")
     reason = (
         F.when(is_blank(e), "blank")
@@ -115,10 +115,10 @@ def validated_requests(spark: SparkSession, requests: DataFrame, entries: DataFr
     kinds = entries.select("list_name", "kind").distinct()
     stop_lists = kinds.where(F.col("kind") == STOP_WORD).select(F.col("list_name").alias("_stop_name"))
     pattern_lists = kinds.where(F.col("kind") == PATTERN).select(F.col("list_name").alias("_pat_name"))
-    verdicts = _pattern_verdicts(spark, entries, invalid_if_empty_match=False)
+    findings = _pattern_findings(spark, entries, invalid_if_empty_match=False)
     bad_lists = (
         entries.where(F.col("kind") == PATTERN)
-        .join(F.broadcast(verdicts.where("bad")), "entry")  # bounded in _pattern_verdicts
+        .join(F.broadcast(findings.where("bad")), "entry")  # bounded in _pattern_findings
         .select(F.col("list_name").alias("_bad_name"))
         .distinct()
     )

@@ -112,9 +112,9 @@ def check_pattern(spark: SparkSession, pattern: str) -> str | None:
     return check_patterns(spark, [pattern])[pattern]
 
 
-# Verdicts depend only on the pattern text and the regex engine, so they are
+# Findings depend only on the pattern text and the regex engine, so they are
 # kept for the life of the process.
-_VERDICTS: dict[str, str | None] = {}
+_PATTERN_FINDINGS: dict[str, str | None] = {}
 
 
 def check_patterns(spark: SparkSession, patterns: Sequence[str]) -> dict[str, str | None]:
@@ -123,7 +123,7 @@ def check_patterns(spark: SparkSession, patterns: Sequence[str]) -> dict[str, st
     All unchecked patterns are folded in one plan; only when that plan fails is
     the list split in halves to find the entries that do not compile.
     """
-    distinct = [p for p in dict.fromkeys(patterns) if p not in _VERDICTS]
+    distinct = [p for p in dict.fromkeys(patterns) if p not in _PATTERN_FINDINGS]
     out: dict[str, str | None] = {}
 
     def probe(group: list[str]) -> None:
@@ -148,8 +148,8 @@ def check_patterns(spark: SparkSession, patterns: Sequence[str]) -> dict[str, st
             out[p] = "matches the empty string" if row[i] else None
 
     probe(distinct)
-    _VERDICTS.update(out)
-    return {p: _VERDICTS[p] for p in patterns}
+    _PATTERN_FINDINGS.update(out)
+    return {p: _PATTERN_FINDINGS[p] for p in patterns}
 
 
 def usable_patterns(
@@ -162,10 +162,10 @@ def usable_patterns(
     so that callers can show them instead of dropping them silently.
     """
     listed = pattern_entries(entries, list_name)
-    verdicts = check_patterns(spark, [e for _, e in listed])
+    findings = check_patterns(spark, [e for _, e in listed])
     out = []
     for line_no, entry in listed:
-        why = verdicts[entry]
+        why = findings[entry]
         if why is None:
             out.append(entry)
         elif report is not None:
@@ -180,9 +180,9 @@ def strict_patterns(spark: SparkSession, entries: DataFrame, list_name: str) ->
     compile raises :class:`InvalidPatternError` (used where a bad rule must stop
     a run before the corpus is read)."""
     listed = pattern_entries(entries, list_name)
-    verdicts = check_patterns(spark, [e for _, e in listed])
+    findings = check_patterns(spark, [e for _, e in listed])
     for line_no, entry in listed:
-        why = verdicts[entry]
+        why = findings[entry]
         if why is not None and why.startswith("does not compile"):
             raise InvalidPatternError(f"pattern list {list_name!r} line {line_no}: {entry!r} {why}")
     return [e for _, e in listed]
