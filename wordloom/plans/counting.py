@@ -301,6 +301,15 @@ def documents_top_terms(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K
     return terms.corpus_top_terms(docs, "text", settings, k)
 
 
+def documents_top_terms_by_doc(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
+                               stop_list: str = "stop_small") -> DataFrame:
+    """``(doc_id, rank, word, cnt)``: the k most frequent kept words of every row
+    of the ``documents`` table (many small groups), with the short stop list."""
+    settings = default_settings(spark, tables_dir, stop_list)
+    docs = read_table(spark, tables_dir, "documents")
+    return terms.group_top_terms(docs, ["doc_id"], "text", settings, k)
+
+
 def source_top_terms(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
                      stop_list: str = "stop_small") -> DataFrame:
     """``(source, rank, word, cnt)`` per source of the ``documents`` table."""

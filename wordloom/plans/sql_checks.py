@@ -181,6 +181,14 @@ DOCUMENTS_TOP_TERMS = (
     f"SELECT {_RANK} AS rank, word, CAST(cnt AS BIGINT) AS cnt FROM counts ORDER BY cnt DESC, word LIMIT 100"
 )
 
+DOCUMENTS_TOP_TERMS_BY_DOC = (
+    "WITH " + _stop("stop_small", "stop") + ",\n"
+    "kept AS (" + _kept("documents", "doc_id") + "),\n"
+    "counts AS (SELECT doc_id, word, count(*) AS cnt FROM kept GROUP BY doc_id, word)\n"
+    "SELECT * FROM (SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY cnt DESC, word) "
+    "AS BIGINT) AS rank, word, CAST(cnt AS BIGINT) AS cnt FROM counts) r WHERE rank <= 100"
+)
+
 SOURCE_TOP_TERMS = (
     "WITH " + _stop("stop_small", "stop") + ",\n"
     "kept AS (" + _kept("documents", "source") + "),\n"
@@ -410,6 +418,7 @@ BY_NAME = {
     "top_terms_by_author": TOP_TERMS_BY_AUTHOR,
     "documents_top_terms": DOCUMENTS_TOP_TERMS,
     "source_top_terms": SOURCE_TOP_TERMS,
+    "documents_top_terms_by_doc": DOCUMENTS_TOP_TERMS_BY_DOC,
     "zipf_exponent": ZIPF_EXPONENT,
     "rank_changes_vs_stored": RANK_CHANGES_VS_STORED,
     "vocabulary_growth": VOCABULARY_GROWTH,
