@@ -19,6 +19,7 @@ from wordloom.streaming.lines import LINE_COLUMNS, apply_line_batch
 from wordloom.streaming.state import VersionedState
 
 SNAPSHOT_COLUMNS = ["path", "byte_offset", "file_modified_at", "line_id", "text"]
+_DAY_US = 86_400_000_000
 
 
 def day_batches(lines: DataFrame, days_per_batch: int = 1) -> list[tuple[int, int]]:
@@ -42,7 +43,6 @@ def apply_in_day_batches(spark: SparkSession, lines: DataFrame, target_dir: str,
     state = VersionedState(spark, target_dir)
     done = set(state.committed_versions())
     applied = 0
-    day = F.unix_date(utc_day("ingested_at"))
     for first, last in day_batches(lines, days_per_batch):
         if last in done:
             continue
@@ -50,7 +50,11 @@ def apply_in_day_batches(spark: SparkSession, lines: DataFrame, target_dir: str,
             break
         prev = state.latest_before(last)
         prev_lines = state.read(prev, "lines") if prev is not None else None
-        batch = lines.where(day.between(first, last)).select(*LINE_COLUMNS)
+        # a plain range on the column, so the scan skips row groups (or day
+        # partitions) outside the batch
+        start = F.timestamp_micros(F.lit(first * _DAY_US))
+        end = F.timestamp_micros(F.lit((last + 1) * _DAY_US))
+        batch = lines.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end)).select(*LINE_COLUMNS)
         target, _ = apply_line_batch(prev_lines, None, batch, None)
         state.write(last, "lines", target)
         state.commit(last)
