@@ -53,3 +53,10 @@ def test_quarantine_tables_written(spark, folder, tmp_path):
     quality.lexicon_validation(spark, folder, str(tmp_path / "lex"))
     flagged = spark.read.parquet(str(tmp_path / "lex"))
     assert flagged.count() > 0 and flagged.where("reason IS NULL").count() == 0
+
+
+def test_token_total_is_a_side_metric_of_the_counting_job(spark, folder, tmp_path):
+    metrics = {}
+    counts = jobs.corpus_counts_job(spark, folder, str(tmp_path / "counts"), metrics)
+    total = counting.token_total(spark, folder).collect()[0].n_tokens
+    assert metrics["n_tokens"] == total == counts.agg({"cnt": "sum"}).collect()[0][0]

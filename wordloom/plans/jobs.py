@@ -14,7 +14,7 @@ the previous outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from wordloom.operators import counts as C
 from wordloom.operators import ranking as R
@@ -38,13 +38,20 @@ def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
 # The four jobs
 
 
-def corpus_counts_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def corpus_counts_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      metrics: dict | None = None) -> DataFrame:
     """Count every kept word of the current corpus and write the counts folder.
 
+    The number of kept tokens is observed while the counts are written (no
+    second pass) and stored in ``metrics["n_tokens"]`` when a dict is given.
     Returns the written folder read back as ``(word, cnt)``.
     """
     out = _out(spark, out_dir, "corpus-counts")
-    W.write_counts(C.term_counts(current_words(spark, tables_dir)), out)
+    observation = Observation("kept_tokens")
+    words = C.observe_token_total(current_words(spark, tables_dir), observation)
+    W.write_counts(C.term_counts(words), out)
+    if metrics is not None:
+        metrics["n_tokens"] = int(observation.get.get("n_tokens", 0) or 0)
     return RD.read_counts_folder(spark, out)
 
 
