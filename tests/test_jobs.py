@@ -53,6 +53,8 @@ def test_quarantine_tables_written(spark, folder, tmp_path):
     quality.lexicon_validation(spark, folder, str(tmp_path / "lex"))
     flagged = spark.read.parquet(str(tmp_path / "lex"))
     assert flagged.count() > 0 and flagged.where("reason IS NULL").count() == 0
+    bad = flagged.where("reason = 'invalid_pattern'").collect()
+    assert bad and all(r.entry and r.detail for r in bad)
 
 
 def test_token_total_is_a_side_metric_of_the_counting_job(spark, folder, tmp_path):

@@ -30,16 +30,19 @@ def write_quarantine(flagged: DataFrame, path: str) -> None:
     flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(path)
 
 
-def _quarantine(spark: SparkSession, result: DataFrame, quarantine_dir: str | None, name: str) -> DataFrame:
+def _quarantine(spark: SparkSession, checked: DataFrame, quarantine_dir: str | None, name: str,
+                columns: list[str]) -> DataFrame:
     """Compute the checked rows once (checkpointed to the shared folder), write
-    the flagged ones to the quarantine table and return all of them."""
-    checked = result.checkpoint(eager=True)
+    the flagged ones, with all their columns, to the quarantine table and
+    return ``columns`` of every checked row."""
+    checked = checked.checkpoint(eager=True)
     write_quarantine(checked, quarantine_dir or scratch_dir(spark, f"quarantine-{name}"))
-    return checked
+    return checked.select(*columns)
 
 
 def _pattern_findings(spark: SparkSession, entries: DataFrame, invalid_if_empty_match: bool) -> DataFrame:
-    """``(entry, bad)`` for every distinct non-blank pattern entry of the lexicon."""
+    """``(entry, bad, detail)`` for every distinct non-blank pattern entry of the
+    lexicon; ``detail`` says why a bad pattern cannot be used."""
     pats = (
         entries.where((F.col("kind") == PATTERN) & F.col("entry").isNotNull() & ~is_blank("entry"))
         .select("entry")
@@ -52,8 +55,8 @@ def _pattern_findings(spark: SparkSession, entries: DataFrame, invalid_if_empty_
     findings = []
     for p, why in checked.items():
         bad = why is not None and (invalid_if_empty_match or why.startswith("does not compile"))
-        findings.append((p, bad))
-    return spark.createDataFrame(findings, "entry string, bad boolean")
+        findings.append((p, bad, why if bad else None))
+    return spark.createDataFrame(findings, "entry string, bad boolean, detail string")
 
 
 def lexicon_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -79,8 +82,8 @@ def lexicon_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str
         .when((F.col("kind") == STOP_WORD) & (e != F.lower(e)), "not_folded")
         .when((F.col("kind") == STOP_WORD) & e.rlike(r"[^\p{L}'-]"), "odd_character")
     )
-    result = joined.select("entry_id", "list_name", "line_no", reason.alias("reason"))
-    return _quarantine(spark, result, quarantine_dir, "lexicon")
+    checked = joined.select("entry_id", "list_name", "kind", "line_no", "entry", reason.alias("reason"), "detail")
+    return _quarantine(spark, checked, quarantine_dir, "lexicon", ["entry_id", "list_name", "line_no", "reason"])
 
 
 def stored_counts_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -90,8 +93,8 @@ def stored_counts_validation(spark: SparkSession, tables_dir: str, quarantine_di
     known = corpus_lines(spark, tables_dir).select("path").unionByName(
         read_table(spark, tables_dir, "works").select("path")
     )
-    result = validate_stored(stored, known)
-    return _quarantine(spark, result, quarantine_dir, "stored-counts")
+    checked = validate_stored(stored, known)
+    return _quarantine(spark, checked, quarantine_dir, "stored-counts", ["count_id", "reason"])
 
 
 VALID_SCOPES = ("corpus", "collection", "work", "lang")
@@ -149,8 +152,7 @@ def validated_requests(spark: SparkSession, requests: DataFrame, entries: DataFr
 def report_request_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """``(request_id, reason)`` for each distinct report request."""
     reqs = validated_requests(spark, read_table(spark, tables_dir, "report_requests"), lexicon(spark, tables_dir))
-    result = reqs.select("request_id", "reason")
-    return _quarantine(spark, result, quarantine_dir, "report-requests")
+    return _quarantine(spark, reqs, quarantine_dir, "report-requests", ["request_id", "reason"])
 
 
 class ConsistencyError(AssertionError):

@@ -63,14 +63,6 @@ def _bounded_collect(df: DataFrame, limit: int, what: str) -> list:
     return rows
 
 
-def list_kinds(entries: DataFrame, list_name: str) -> set[str]:
-    """Kinds present for a list name (empty when the list does not exist)."""
-    return {
-        r.kind
-        for r in entries.where(F.col("list_name") == list_name).select("kind").distinct().collect()
-    }
-
-
 def stop_words(entries: DataFrame, list_name: str, limit: int = MAX_STOP_WORDS_INLINE) -> list[str]:
     """The non-blank stop words of a list, as written (no trimming or folding).
 
