@@ -1,10 +1,12 @@
 """Committed versions of the tables a streaming job keeps between micro-batches.
 
 Micro-batch ``n`` reads the latest committed version before ``n`` and writes
-version ``n`` (``<root>/v=<n>/<table>``), then writes a commit marker.  A
-version without a marker is ignored, so a batch that failed half-way is simply
-recomputed, and a replayed batch rewrites its own version: the result depends
-only on the input, not on how often a batch ran.
+version ``n`` (``<root>/v=<n>/<table>``), then writes a commit marker
+(``<root>/v=<n>/commit``).  A version without a marker is ignored, so a batch
+that failed half-way is simply recomputed, and a replayed batch rewrites its
+own version: the result depends only on the input, not on how often a batch
+ran.  Markers are written and listed through Spark, so the state lives on
+whatever file system the session uses (HDFS, object stores, local disks).
 """
 
 from __future__ import annotations
@@ -12,9 +14,10 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_MARKER = "_COMMITTED"
-_VERSION = re.compile(r"^v=(\d+)$")
+_MARKER = "commit"
+_VERSION = re.compile(r"/v=(\d+)/" + _MARKER + "/")
 
 
 class VersionedState:
@@ -22,26 +25,19 @@ class VersionedState:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _fs(self):
-        from pyarrow import fs as pafs
-
-        uri = self.root if "://" in self.root else "file://" + self.root.removeprefix("file:")
-        return pafs.FileSystem.from_uri(uri)
-
     def committed_versions(self) -> list[int]:
-        from pyarrow import fs as pafs
-
-        filesystem, base = self._fs()
         try:
-            entries = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-        except FileNotFoundError:
-            return []
-        found = []
-        for info in entries:
-            m = _VERSION.match(info.base_name)
-            if m and filesystem.get_file_info(f"{info.path}/{_MARKER}").type == pafs.FileType.File:
-                found.append(int(m.group(1)))
-        return sorted(found)
+            files = (
+                self.spark.read.text(f"{self.root}/v=*/{_MARKER}")
+                .select(F.col("_metadata.file_path").alias("p"))
+                .distinct()
+                .collect()
+            )
+        except Exception as exc:  # no version written yet: the glob matches nothing
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+        return sorted({int(m.group(1)) for r in files if (m := _VERSION.search(r.p))})
 
     def latest_before(self, batch_id: int | None) -> int | None:
         versions = [v for v in self.committed_versions() if batch_id is None or v < batch_id]
@@ -57,6 +53,5 @@ class VersionedState:
         df.write.mode("overwrite").parquet(self.path(version, table))
 
     def commit(self, version: int) -> None:
-        filesystem, base = self._fs()
-        with filesystem.open_output_stream(f"{base}/v={version}/{_MARKER}") as out:
-            out.write(b"")
+        marker = self.spark.createDataFrame([(str(version),)], "value string")
+        marker.coalesce(1).write.mode("overwrite").text(self.path(version, _MARKER))
