@@ -5,12 +5,12 @@ byte offset, new line id), edited (a later ``file_modified_at``) or retried
 (whole rows repeated, line id included).  The *current corpus* keeps, for each
 path, only the lines of its latest version, each byte offset once.
 
-Scale notes: the latest version per path is a map-side combined aggregate with
-one row per path, joined back with a semi join that adaptive execution
-broadcasts when the measured per-path table is small and otherwise runs as a
-skew-aware shuffle join.  De-duplicating byte offsets shuffles on
-(path, version, byte offset), a fine-grained key, so one huge file spreads
-over all tasks.
+Scale notes: outdated versions are found from the distinct (path, version)
+pairs alone and removed with a broadcast anti join (size-checked), so the
+line text is shuffled exactly once, to de-duplicate byte offsets on
+(path, version, byte offset) — a fine-grained key, so one huge file spreads
+over all tasks, and copies of a line are collapsed map-side before that
+shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.paths import derive_doc_id, file_name
+from wordloom.operators.joins import broadcast_if_small
 
 LINE_KEY = ["path", "file_modified_at", "byte_offset"]
 
@@ -28,9 +29,34 @@ def latest_versions(lines: DataFrame) -> DataFrame:
     return lines.groupBy("path").agg(F.max("file_modified_at").alias("file_modified_at"))
 
 
+# Upper bound on the number of outdated (path, version) pairs shipped to every task.
+MAX_STALE_BROADCAST = 2_000_000
+
+
+def stale_versions(lines: DataFrame) -> DataFrame:
+    """``(path, file_modified_at)`` of every version older than its path's latest.
+
+    Built from the distinct (path, version) pairs only; a path has few versions,
+    so the per-path window never meets a large group.
+    """
+    versions = lines.select("path", "file_modified_at").distinct()
+    latest = F.max("file_modified_at").over(Window.partitionBy("path"))
+    return (
+        versions.withColumn("_latest", latest)
+        .where(F.col("file_modified_at") < F.col("_latest"))
+        .select("path", "file_modified_at")
+    )
+
+
 def latest_version_lines(lines: DataFrame) -> DataFrame:
-    """Rows of each path's latest version (copies and re-deliveries still included)."""
-    return lines.join(latest_versions(lines), ["path", "file_modified_at"], "left_semi")
+    """Rows of each path's latest version (copies and re-deliveries still included).
+
+    Only outdated versions have to be removed, and they are few next to the
+    lines; they are broadcast (after a size check) into an anti join, so the
+    text is not shuffled here.  Beyond the bound Spark plans a shuffle join.
+    """
+    stale = broadcast_if_small(stale_versions(lines), MAX_STALE_BROADCAST)
+    return lines.join(stale, ["path", "file_modified_at"], "left_anti")
 
 
 def one_per_line(lines: DataFrame, key=LINE_KEY) -> DataFrame:
