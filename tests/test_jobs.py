@@ -62,3 +62,14 @@ def test_token_total_is_a_side_metric_of_the_counting_job(spark, folder, tmp_pat
     counts = jobs.corpus_counts_job(spark, folder, str(tmp_path / "counts"), metrics)
     total = counting.token_total(spark, folder).collect()[0].n_tokens
     assert metrics["n_tokens"] == total == counts.agg({"cnt": "sum"}).collect()[0][0]
+
+
+def test_both_top_terms_writes_both_reports(spark, folder, tmp_path):
+    out = str(tmp_path / "both")
+    rows = counting.both_top_terms(spark, folder, out_dir=out).collect()
+    corpus = [f for f in os.listdir(f"{out}/corpus_report") if f.startswith("part-")]
+    assert len(corpus) == 1
+    lines = open(f"{out}/corpus_report/{corpus[0]}", encoding="utf-8").read().splitlines()
+    assert len(lines) == sum(1 for r in rows if r.scope == "corpus")
+    works = {d.split("=", 1)[1] for d in os.listdir(f"{out}/work_reports") if d.startswith("work=")}
+    assert len(works) == len({r.work for r in rows if r.scope == "work"})

@@ -9,6 +9,8 @@ no non-blank entry of the ``stop_en`` list.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,8 @@ from wordloom.settings import DEFAULT_K, CleaningSettings
 from wordloom.sources.lexicon import stop_words, usable_patterns
 from wordloom.sources.tables import read_table
 
+LOG = logging.getLogger("wordloom")
+
 # --------------------------------------------------------------------------
 # Line-level text steps (one row per distinct line id)
 
@@ -216,10 +220,24 @@ def work_top_terms(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) ->
     return terms.group_top_terms(with_work(current_lines(spark, tables_dir)), ["work"], "text", settings, k)
 
 
-def both_top_terms(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """``(scope, work, rank, word, cnt)``: corpus and per-work lists from one read."""
+def both_top_terms(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, out_dir: str | None = None,
+                   sep: str = ", ") -> DataFrame:
+    """``(scope, work, rank, word, cnt)``: corpus and per-work lists from one read.
+
+    Both reports are written as the word-count run writes them:
+    ``<out_dir>/corpus_report/`` (one file) and ``<out_dir>/work_reports/work=<name>/``.
+    """
+    from wordloom.settings import scratch_dir
+    from wordloom.sinks.reports import write_ranked, write_ranked_by
+
     settings = default_settings(spark, tables_dir)
-    return terms.both_top_terms(with_work(current_lines(spark, tables_dir)), "work", "text", settings, k)
+    both = terms.both_top_terms(with_work(current_lines(spark, tables_dir)), "work", "text", settings, k)
+    root = (out_dir or scratch_dir(spark, "both-top-terms")).rstrip("/")
+    write_ranked(both.where(F.col("scope") == "corpus").select("rank", "word", "cnt"), f"{root}/corpus_report", sep)
+    write_ranked_by(
+        both.where(F.col("scope") == "work").select("work", "rank", "word", "cnt"), "work", f"{root}/work_reports", sep
+    )
+    return both
 
 
 def case_sensitive_top_terms(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
@@ -238,7 +256,7 @@ def custom_pattern_top_terms(spark: SparkSession, tables_dir: str, pattern_list:
     problems: list = [] if report is None else report
     patterns = usable_patterns(spark, lexicon(spark, tables_dir), pattern_list, problems)
     for line_no, entry, why in problems:
-        print(f"pattern list {pattern_list!r} line {line_no}: {entry!r} skipped, {why}")
+        LOG.warning("pattern list %r line %d: %r skipped, %s", pattern_list, line_no, entry, why)
     base = default_settings(spark, tables_dir)
     settings = CleaningSettings(stop_words=base.stop_words, patterns=tuple(patterns))
     return terms.corpus_top_terms(current_lines(spark, tables_dir), "text", settings, k)
