@@ -100,3 +100,13 @@ def test_snapshot_upsert_resumes_and_matches(spark, folder, tmp_path):
     want = duckdb_rows(folder, SQL.CURRENT_CORPUS_LINES)
     assert normalized(got) == normalized(want), diff(got, want)
     assert normalized(again) == normalized(got)
+
+
+def test_bounded_dedupe_matches_when_copies_arrive_in_time(spark, folder, staged, tmp_path):
+    stream = S.line_stream(spark, staged, "corpus_lines_*.parquet")
+    q = S.start_line_ingest(stream, f"{tmp_path}/lines", f"{tmp_path}/bad", f"{tmp_path}/ck", late_tolerance="400 days")
+    q.awaitTermination()
+    got = S.read_ingested_lines(spark, f"{tmp_path}/lines")
+    assert got.count() == got.select("line_id").distinct().count()
+    lines = spark.read.parquet(f"{folder}/corpus_lines.parquet")
+    assert got.count() == lines.dropDuplicates(["line_id"]).where(~S.is_malformed()).count()

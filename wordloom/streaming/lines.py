@@ -52,6 +52,20 @@ def line_stream(spark: SparkSession, source_dir: str, file_glob: str | None = No
     return reader.parquet(source_dir).select(*LINE_COLUMNS)
 
 
+def unique_lines(stream: DataFrame, late_tolerance: str | None = None) -> DataFrame:
+    """Each line id once.
+
+    Without ``late_tolerance`` every line id ever seen is remembered in the
+    state store, so a copy arriving at any time is dropped.  With a tolerance
+    such as ``"2 days"`` the state is bounded by a watermark on ``ingested_at``:
+    copies are dropped while they arrive within the tolerance of the newest
+    ingestion time seen, and older state is evicted.
+    """
+    if late_tolerance is None:
+        return stream.dropDuplicates(["line_id"])
+    return stream.withWatermark("ingested_at", late_tolerance).dropDuplicatesWithinWatermark(["line_id"])
+
+
 def is_malformed() -> F.Column:
     """A negative byte offset, or a file modified after the line was ingested."""
     return (F.col("byte_offset") < 0) | (F.col("file_modified_at") > F.col("ingested_at"))
@@ -62,9 +76,9 @@ def is_malformed() -> F.Column:
 
 
 def start_line_ingest(stream: DataFrame, lines_dir: str, quarantine_dir: str, checkpoint_dir: str,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, late_tolerance: str | None = None) -> StreamingQuery:
     """Append each line id once to ``lines_dir``; malformed rows go to ``quarantine_dir``."""
-    unique = stream.dropDuplicates(["line_id"])
+    unique = unique_lines(stream, late_tolerance)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -175,15 +189,17 @@ def read_running_table(spark: SparkSession, state_dir: str, name: str) -> DataFr
 
 
 def start_windowed_counts(stream: DataFrame, settings: CleaningSettings, updates_dir: str, checkpoint_dir: str,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None, late_tolerance: str | None = None) -> StreamingQuery:
     """Kept-word counts per UTC day of ``ingested_at``, one row per (day, word).
 
     Copies of a line id are removed with streaming de-duplication; counts are
     a streaming aggregation emitted in update mode, each micro-batch's updates
-    written to ``batch_id=<n>`` (replays overwrite the same folder).  Rows are
-    never dropped as late: a day's count keeps updating whenever its rows come.
+    written to ``batch_id=<n>`` (replays overwrite the same folder).  By
+    default rows are never dropped as late: a day's count keeps updating
+    whenever its rows come; ``late_tolerance`` bounds the de-duplication state
+    instead (see :func:`unique_lines`).
     """
-    unique = stream.dropDuplicates(["line_id"])
+    unique = unique_lines(stream, late_tolerance)
     day_start = F.timestamp_micros(
         F.floor(F.unix_micros("ingested_at") / F.lit(86_400_000_000)) * F.lit(86_400_000_000)
     )
