@@ -10,10 +10,10 @@ Four continuous jobs are provided:
   a replayed batch after a failure rewrites the same files (exactly once).
 - :func:`start_running_counts`: running corpus and per-work word counts of the
   corpus seen so far, where a newer version of a file replaces the older one
-  (its counts are retracted), plus the current top-k report.  Each
-  micro-batch derives a new committed state version from the previous one and
-  the batch; a replayed batch recomputes the same version, so restarts give
-  the same tables.
+  (its counts are retracted), plus the current top-k report.  State tables are
+  partitioned by a hash bucket of the work and a micro-batch rewrites only the
+  buckets it touches; applying a batch is idempotent, so restarts and replays
+  give the same tables.
 - :func:`start_windowed_counts`: kept-word counts per UTC day of ingestion,
   emitted in update mode as rows arrive and kept as an upsert log.
 
@@ -36,7 +36,6 @@ from wordloom.operators.tokens import kept_words
 from wordloom.settings import CleaningSettings
 from wordloom.sinks.reports import write_ranked
 from wordloom.sources.tables import CORPUS_LINES_SCHEMA
-from wordloom.streaming.state import VersionedState
 
 LINE_COLUMNS = ["line_id", "path", "file_modified_at", "byte_offset", "text", "ingested_at"]
 
@@ -141,47 +140,117 @@ def apply_line_batch(prev_lines: DataFrame | None, prev_counts: DataFrame | None
     return lines, counts
 
 
+DEFAULT_BUCKETS = 64
+
+
+def _bucket(n_buckets: int) -> F.Column:
+    """State bucket of a line or count row: a hash of its work (file name), so a
+    work's paths share a bucket and per-work counts stay within one bucket."""
+    return F.pmod(F.xxhash64(file_name("path")), F.lit(int(n_buckets))).cast("int")
+
+
+def _read_buckets(spark: SparkSession, path: str, buckets: list[int], schema: str) -> DataFrame | None:
+    try:
+        df = spark.read.schema(schema + ", bucket int").parquet(path)
+    except Exception as exc:  # nothing written yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    return df.where(F.col("bucket").isin(buckets)).drop("bucket")
+
+
+def _replace_buckets(df: DataFrame, path: str) -> None:
+    """Rewrite only the buckets present in ``df`` (dynamic partition overwrite)."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+
+
+_LINES_SCHEMA = "line_id bigint, path string, file_modified_at timestamp, byte_offset bigint, text string, " \
+                "ingested_at timestamp"
+_PATH_COUNTS_SCHEMA = "path string, word string, cnt bigint"
+_WORK_COUNTS_SCHEMA = "work string, word string, cnt bigint"
+_WORDS_SCHEMA = "word string, cnt bigint"
+
+
 def start_running_counts(stream: DataFrame, settings: CleaningSettings, state_dir: str, checkpoint_dir: str,
-                         report_dir: str | None = None, k: int = 100,
+                         report_dir: str | None = None, k: int = 100, n_buckets: int = DEFAULT_BUCKETS,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Keep corpus counts, per-work counts and (optionally) the top-k report current."""
+    """Keep corpus counts, per-work counts and (optionally) the top-k report current.
+
+    State lives under ``state_dir`` in tables partitioned by a hash bucket of
+    the work: ``lines``, ``path_counts``, ``work_counts`` and ``bucket_words``
+    (per-bucket word sums).  A micro-batch reads and rewrites only the buckets
+    of the works it touches; corpus counts are the sum of ``bucket_words``.
+    Applying a batch twice gives the same state, so a batch replayed after a
+    failure leaves the tables as a single application would.
+    """
     spark = stream.sparkSession
-    state = VersionedState(spark, state_dir)
+    root = state_dir.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prev = state.latest_before(batch_id)
-        prev_lines = state.read(prev, "lines") if prev is not None else None
-        prev_counts = state.read(prev, "path_counts") if prev is not None else None
-        lines, counts = apply_line_batch(prev_lines, prev_counts, batch.select(*LINE_COLUMNS), settings)
-        state.write(batch_id, "lines", lines)
-        state.write(batch_id, "path_counts", counts)
-        stored = state.read(batch_id, "path_counts")
-        corpus = stored.groupBy("word").agg(F.sum("cnt").cast("bigint").alias("cnt")).where("cnt > 0")
-        works = (
-            stored.groupBy(file_name("path").alias("work"), "word")
-            .agg(F.sum("cnt").cast("bigint").alias("cnt"))
-            .where("cnt > 0")
+        batch = batch.select(*LINE_COLUMNS).withColumn("bucket", _bucket(n_buckets)).persist()
+        buckets = sorted(r.bucket for r in batch.select("bucket").distinct().collect())  # at most n_buckets
+        if not buckets:
+            batch.unpersist()
+            return
+        prev_lines = _read_buckets(spark, f"{root}/lines", buckets, _LINES_SCHEMA)
+        prev_counts = _read_buckets(spark, f"{root}/path_counts", buckets, _PATH_COUNTS_SCHEMA)
+        if prev_counts is not None:
+            prev_counts = prev_counts.where(F.col("word").isNotNull())
+        lines, counts = apply_line_batch(prev_lines, prev_counts, batch.drop("bucket"), settings)
+        # cut the lineage to the files about to be replaced
+        lines = lines.withColumn("bucket", _bucket(n_buckets)).checkpoint(eager=True)
+        counts = counts.withColumn("bucket", _bucket(n_buckets)).checkpoint(eager=True)
+        # one empty row per touched bucket, so that a bucket whose counts all
+        # vanished is still rewritten
+        marks = spark.createDataFrame([(b,) for b in buckets], "bucket int")
+        empty_paths = marks.select(F.lit(None).cast("string").alias("path"),
+                                   F.lit(None).cast("string").alias("word"),
+                                   F.lit(0).cast("bigint").alias("cnt"), "bucket")
+        works = counts.groupBy("bucket", file_name("path").alias("work"), "word").agg(
+            F.sum("cnt").cast("bigint").alias("cnt")
         )
-        state.write(batch_id, "corpus_counts", corpus)
-        state.write(batch_id, "work_counts", works)
+        words = counts.groupBy("bucket", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+        _replace_buckets(lines, f"{root}/lines")
+        _replace_buckets(counts.select("path", "word", "cnt", "bucket").unionByName(empty_paths),
+                         f"{root}/path_counts")
+        _replace_buckets(works.unionByName(empty_paths.withColumnRenamed("path", "work")), f"{root}/work_counts")
+        _replace_buckets(words.unionByName(empty_paths.drop("path")), f"{root}/bucket_words")
+        batch.unpersist()
         if report_dir:
-            ranked = top_k(state.read(batch_id, "corpus_counts"), k)
-            state.write(batch_id, "top_terms", ranked)
-            write_ranked(state.read(batch_id, "top_terms"), report_dir)
-        state.commit(batch_id)
+            write_ranked(top_k(read_running_table(spark, root, "corpus_counts"), k), report_dir)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_running_table(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    """The latest committed version of a running table (``corpus_counts``,
-    ``work_counts``, ``path_counts``, ``lines`` or ``top_terms``)."""
-    state = VersionedState(spark, state_dir)
-    version = state.latest_before(None)
-    if version is None:
-        raise FileNotFoundError(f"no committed state under {state_dir}")
-    return state.read(version, name)
+def read_running_table(spark: SparkSession, state_dir: str, name: str, k: int = 100) -> DataFrame:
+    """A running table: ``corpus_counts``, ``work_counts``, ``path_counts``,
+    ``lines`` or ``top_terms`` (the current top-k)."""
+    root = state_dir.rstrip("/")
+    if name == "lines":
+        return spark.read.schema(_LINES_SCHEMA + ", bucket int").parquet(f"{root}/lines").drop("bucket")
+    if name == "path_counts":
+        df = spark.read.schema(_PATH_COUNTS_SCHEMA + ", bucket int").parquet(f"{root}/path_counts")
+        return df.where(F.col("word").isNotNull() & (F.col("cnt") > 0)).drop("bucket")
+    if name == "work_counts":
+        df = spark.read.schema(_WORK_COUNTS_SCHEMA + ", bucket int").parquet(f"{root}/work_counts")
+        return df.where(F.col("word").isNotNull() & (F.col("cnt") > 0)).drop("bucket")
+    if name == "corpus_counts":
+        df = spark.read.schema(_WORDS_SCHEMA + ", bucket int").parquet(f"{root}/bucket_words")
+        return (
+            df.where(F.col("word").isNotNull())
+            .groupBy("word")
+            .agg(F.sum("cnt").cast("bigint").alias("cnt"))
+            .where(F.col("cnt") > 0)
+        )
+    if name == "top_terms":
+        return top_k(read_running_table(spark, root, "corpus_counts"), k)
+    raise ValueError(f"unknown running table {name!r}")
 
 
 # --------------------------------------------------------------------------
