@@ -143,13 +143,13 @@ def apply_line_batch(prev_lines: DataFrame | None, prev_counts: DataFrame | None
 DEFAULT_BUCKETS = 64
 
 
-def _bucket(n_buckets: int) -> F.Column:
+def state_bucket(n_buckets: int) -> F.Column:
     """State bucket of a line or count row: a hash of its work (file name), so a
     work's paths share a bucket and per-work counts stay within one bucket."""
     return F.pmod(F.xxhash64(file_name("path")), F.lit(int(n_buckets))).cast("int")
 
 
-def _read_buckets(spark: SparkSession, path: str, buckets: list[int], schema: str) -> DataFrame | None:
+def read_buckets(spark: SparkSession, path: str, buckets: list[int], schema: str) -> DataFrame | None:
     try:
         df = spark.read.schema(schema + ", bucket int").parquet(path)
     except Exception as exc:  # nothing written yet
@@ -159,7 +159,7 @@ def _read_buckets(spark: SparkSession, path: str, buckets: list[int], schema: st
     return df.where(F.col("bucket").isin(buckets)).drop("bucket")
 
 
-def _replace_buckets(df: DataFrame, path: str) -> None:
+def replace_buckets(df: DataFrame, path: str) -> None:
     """Rewrite only the buckets present in ``df`` (dynamic partition overwrite)."""
     (
         df.write.mode("overwrite")
@@ -169,7 +169,7 @@ def _replace_buckets(df: DataFrame, path: str) -> None:
     )
 
 
-_LINES_SCHEMA = "line_id bigint, path string, file_modified_at timestamp, byte_offset bigint, text string, " \
+LINES_SCHEMA = "line_id bigint, path string, file_modified_at timestamp, byte_offset bigint, text string, " \
                 "ingested_at timestamp"
 _PATH_COUNTS_SCHEMA = "path string, word string, cnt bigint"
 _WORK_COUNTS_SCHEMA = "work string, word string, cnt bigint"
@@ -192,19 +192,19 @@ def start_running_counts(stream: DataFrame, settings: CleaningSettings, state_di
     root = state_dir.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*LINE_COLUMNS).withColumn("bucket", _bucket(n_buckets)).persist()
+        batch = batch.select(*LINE_COLUMNS).withColumn("bucket", state_bucket(n_buckets)).persist()
         buckets = sorted(r.bucket for r in batch.select("bucket").distinct().collect())  # at most n_buckets
         if not buckets:
             batch.unpersist()
             return
-        prev_lines = _read_buckets(spark, f"{root}/lines", buckets, _LINES_SCHEMA)
-        prev_counts = _read_buckets(spark, f"{root}/path_counts", buckets, _PATH_COUNTS_SCHEMA)
+        prev_lines = read_buckets(spark, f"{root}/lines", buckets, LINES_SCHEMA)
+        prev_counts = read_buckets(spark, f"{root}/path_counts", buckets, _PATH_COUNTS_SCHEMA)
         if prev_counts is not None:
             prev_counts = prev_counts.where(F.col("word").isNotNull())
         lines, counts = apply_line_batch(prev_lines, prev_counts, batch.drop("bucket"), settings)
         # cut the lineage to the files about to be replaced
-        lines = lines.withColumn("bucket", _bucket(n_buckets)).checkpoint(eager=True)
-        counts = counts.withColumn("bucket", _bucket(n_buckets)).checkpoint(eager=True)
+        lines = lines.withColumn("bucket", state_bucket(n_buckets)).checkpoint(eager=True)
+        counts = counts.withColumn("bucket", state_bucket(n_buckets)).checkpoint(eager=True)
         # one empty row per touched bucket, so that a bucket whose counts all
         # vanished is still rewritten
         marks = spark.createDataFrame([(b,) for b in buckets], "bucket int")
@@ -215,11 +215,11 @@ def start_running_counts(stream: DataFrame, settings: CleaningSettings, state_di
             F.sum("cnt").cast("bigint").alias("cnt")
         )
         words = counts.groupBy("bucket", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-        _replace_buckets(lines, f"{root}/lines")
-        _replace_buckets(counts.select("path", "word", "cnt", "bucket").unionByName(empty_paths),
+        replace_buckets(lines, f"{root}/lines")
+        replace_buckets(counts.select("path", "word", "cnt", "bucket").unionByName(empty_paths),
                          f"{root}/path_counts")
-        _replace_buckets(works.unionByName(empty_paths.withColumnRenamed("path", "work")), f"{root}/work_counts")
-        _replace_buckets(words.unionByName(empty_paths.drop("path")), f"{root}/bucket_words")
+        replace_buckets(works.unionByName(empty_paths.withColumnRenamed("path", "work")), f"{root}/work_counts")
+        replace_buckets(words.unionByName(empty_paths.drop("path")), f"{root}/bucket_words")
         batch.unpersist()
         if report_dir:
             write_ranked(top_k(read_running_table(spark, root, "corpus_counts"), k), report_dir)
@@ -233,7 +233,7 @@ def read_running_table(spark: SparkSession, state_dir: str, name: str, k: int =
     ``lines`` or ``top_terms`` (the current top-k)."""
     root = state_dir.rstrip("/")
     if name == "lines":
-        return spark.read.schema(_LINES_SCHEMA + ", bucket int").parquet(f"{root}/lines").drop("bucket")
+        return spark.read.schema(LINES_SCHEMA + ", bucket int").parquet(f"{root}/lines").drop("bucket")
     if name == "path_counts":
         df = spark.read.schema(_PATH_COUNTS_SCHEMA + ", bucket int").parquet(f"{root}/path_counts")
         return df.where(F.col("word").isNotNull() & (F.col("cnt") > 0)).drop("bucket")

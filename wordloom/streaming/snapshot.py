@@ -3,10 +3,13 @@
 Ingested lines are applied in batches of whole UTC days of ``ingested_at``, in
 order, to a target that starts empty.  A batch replaces a path's lines when it
 holds a version of the path at least as new as the target's; older versions
-change nothing.  After every batch the target is written as a new committed
-version named after the batch, which also records that the batch is applied:
-a restart skips committed batches and resumes at the first one missing, and
-re-applying a batch rewrites the same version.
+change nothing.
+
+The target (``<target>/lines``) is partitioned by a hash bucket of the work and
+each batch rewrites only the buckets it touches.  After a batch is written, a
+marker ``<target>/applied/day=<last day>`` records it; a restart skips recorded
+batches and resumes at the first one missing.  Applying a batch a second time
+(after a failure between the write and its marker) gives the same target.
 """
 
 from __future__ import annotations
@@ -15,8 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.plans.common import utc_day
-from wordloom.streaming.lines import LINE_COLUMNS, apply_line_batch
-from wordloom.streaming.state import VersionedState
+from wordloom.streaming.lines import (
+    DEFAULT_BUCKETS,
+    LINE_COLUMNS,
+    LINES_SCHEMA,
+    state_bucket,
+    read_buckets,
+    replace_buckets,
+    apply_line_batch,
+)
 
 SNAPSHOT_COLUMNS = ["path", "byte_offset", "file_modified_at", "line_id", "text"]
 _DAY_US = 86_400_000_000
@@ -27,40 +37,57 @@ def day_batches(lines: DataFrame, days_per_batch: int = 1) -> list[tuple[int, in
     days = sorted(
         r.d for r in lines.select(F.unix_date(utc_day("ingested_at")).alias("d")).distinct().collect()
     )  # one row per ingestion day: a small, bounded list
-    out = []
-    for i in range(0, len(days), max(1, int(days_per_batch))):
-        chunk = days[i:i + max(1, int(days_per_batch))]
-        out.append((chunk[0], chunk[-1]))
-    return out
+    step = max(1, int(days_per_batch))
+    return [(days[i:i + step][0], days[i:i + step][-1]) for i in range(0, len(days), step)]
+
+
+def applied_batches(spark: SparkSession, target_dir: str) -> set[int]:
+    """Last days of the batches already applied to the target."""
+    try:
+        marks = spark.read.schema("value string, day int").text(f"{target_dir.rstrip('/')}/applied")
+        return {r.day for r in marks.select("day").distinct().collect()}
+    except Exception as exc:  # no batch applied yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return set()
+        raise
 
 
 def apply_in_day_batches(spark: SparkSession, lines: DataFrame, target_dir: str,
-                         days_per_batch: int = 1, stop_after: int | None = None) -> DataFrame:
+                         days_per_batch: int = 1, stop_after: int | None = None,
+                         n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Apply ``lines`` to the target under ``target_dir`` and return the target.
 
     ``stop_after`` applies at most that many new batches (a controlled stop).
     """
-    state = VersionedState(spark, target_dir)
-    done = set(state.committed_versions())
+    root = target_dir.rstrip("/")
+    done = applied_batches(spark, root)
     applied = 0
     for first, last in day_batches(lines, days_per_batch):
         if last in done:
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        prev = state.latest_before(last)
-        prev_lines = state.read(prev, "lines") if prev is not None else None
         # a plain range on the column, so the scan skips row groups (or day
         # partitions) outside the batch
         start = F.timestamp_micros(F.lit(first * _DAY_US))
         end = F.timestamp_micros(F.lit((last + 1) * _DAY_US))
         batch = lines.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end)).select(*LINE_COLUMNS)
-        target, _ = apply_line_batch(prev_lines, None, batch, None)
-        state.write(last, "lines", target)
-        state.commit(last)
+        batch = batch.withColumn("bucket", state_bucket(n_buckets)).persist()
+        buckets = sorted(r.bucket for r in batch.select("bucket").distinct().collect())  # at most n_buckets
+        prev = read_buckets(spark, f"{root}/lines", buckets, LINES_SCHEMA)
+        target, _ = apply_line_batch(prev, None, batch.drop("bucket"), None)
+        target = target.withColumn("bucket", state_bucket(n_buckets)).checkpoint(eager=True)
+        replace_buckets(target, f"{root}/lines")
+        spark.createDataFrame([(str(last),)], "value string").coalesce(1).write.mode("overwrite").text(
+            f"{root}/applied/day={last}"
+        )
+        batch.unpersist()
         applied += 1
-    latest = state.latest_before(None)
-    if latest is None:
-        return spark.createDataFrame([], "path string, byte_offset bigint, file_modified_at timestamp, "
-                                         "line_id bigint, text string")
-    return state.read(latest, "lines").select(*SNAPSHOT_COLUMNS)
+    try:
+        current = spark.read.schema(LINES_SCHEMA + ", bucket int").parquet(f"{root}/lines")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], "path string, byte_offset bigint, file_modified_at timestamp, "
+                                             "line_id bigint, text string")
+        raise
+    return current.select(*SNAPSHOT_COLUMNS)
