@@ -64,8 +64,10 @@ def windowed_term_counts(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def corpus_snapshot_upsert(spark: SparkSession, tables_dir: str, target_dir: str | None = None,
-                           days_per_batch: int = 1) -> DataFrame:
-    """The current-corpus table after applying all ingested lines day by day."""
+                           days_per_batch: int = 7) -> DataFrame:
+    """The current-corpus table after applying all ingested lines in batches of
+    whole UTC days (a week per batch by default; any batch size gives the same
+    target)."""
     from wordloom.sources.tables import read_table
     from wordloom.streaming.snapshot import apply_in_day_batches
 
