@@ -117,11 +117,19 @@ def rank_requests(spark: SparkSession, tables_dir: str, valid_rows: list, lex: D
             )
         ).alias("key"),
     ).select("cfg", "word", "cnt", "key.scope", "key.value").where(F.col("value").isNotNull())
-    scoped = keyed.groupBy("cfg", "scope", "value", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
     wanted = reqs.select(
         "request_id", F.col("cfg").alias("_rcfg"), F.col("scope").alias("_rscope"),
         F.coalesce("scope_value", F.lit("")).alias("_rvalue"), "min_length", "stop_list",
     )
+    # keep only scope values some request asks for, before anything is shuffled
+    targets = wanted.select("_rcfg", "_rscope", "_rvalue").distinct()
+    keyed = keyed.join(
+        F.broadcast(targets),  # at most one row per request
+        (F.col("cfg") == F.col("_rcfg")) & (F.col("scope") == F.col("_rscope"))
+        & (F.col("value") == F.col("_rvalue")),
+        "left_semi",
+    )
+    scoped = keyed.groupBy("cfg", "scope", "value", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
     # requests are configuration (bounded by MAX_REQUESTS): broadcast them
     matched = scoped.join(
         F.broadcast(wanted),
