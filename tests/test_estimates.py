@@ -73,3 +73,12 @@ def test_work_length_quantiles(spark, folder, exact):
         not_larger = sum(1 for v in values if v <= r.n_tokens)
         assert smaller <= r.q * n + 0.01 * n
         assert not_larger >= r.q * n - 0.01 * n
+
+
+def test_sampled_counts_accuracy_on_frequent_words(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    exact = {r.word: r.cnt for r in counting.term_counts(spark, folder).where("cnt >= 20000").collect()}
+    sampled = {r.word: r.cnt_estimate for r in estimates.sampled_term_counts(spark, folder, 0.1, 42).collect()}
+    for word, n in exact.items():
+        assert word in sampled
+        assert abs(sampled[word] - n) <= 0.1 * n, (word, n, sampled[word])
