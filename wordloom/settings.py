@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -41,7 +41,6 @@ class CleaningSettings:
     strip_punctuation: bool = True
     strip_digits: bool = True
     min_length: int = DEFAULT_MIN_LENGTH
-    extra: dict = field(default_factory=dict, compare=False)
 
     def __post_init__(self):
         if self.min_length is None or int(self.min_length) < 1:
