@@ -73,3 +73,13 @@ def test_both_top_terms_writes_both_reports(spark, folder, tmp_path):
     assert len(lines) == sum(1 for r in rows if r.scope == "corpus")
     works = {d.split("=", 1)[1] for d in os.listdir(f"{out}/work_reports") if d.startswith("work=")}
     assert len(works) == len({r.work for r in rows if r.scope == "work"})
+
+
+def test_work_ranking_job_with_overall_cap(spark, data_root, tmp_path):
+    from tests.rows import diff, duckdb_rows, normalized, spark_rows
+    from wordloom.plans import sql_checks
+
+    tables = os.path.join(data_root, "sf0.01")
+    got = spark_rows(jobs.work_ranking_job(spark, tables, out_dir=str(tmp_path / "reports"), max_rows=4000))
+    want = duckdb_rows(tables, sql_checks.CAP_TOTAL_ROWS)
+    assert normalized(got) == normalized(want), diff(got, want)
