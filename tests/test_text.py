@@ -183,3 +183,17 @@ def test_plans_use_top_k_operators_and_no_python(spark, data_root):
     assert "WindowGroupLimit" in per_work
     for plan in (corpus, per_work):
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_token_only_fusion_splits_like_the_full_cleaning(spark):
+    from wordloom.functions.text import token_separators_to_space, token_steps
+
+    patterns = ["\\!", "\\,", "\\'", "\\[[^\\]]*\\]", "\\.", "[0-9]+"]
+    assert token_steps(patterns)[-1] == ("translate", ".0123456789")
+    settings = CleaningSettings(patterns=tuple(patterns), strip_punctuation=False, strip_digits=False)
+    texts = ["A1b22c, [x y] d.e!", "it's 007\tok\r", "[unclosed 12 ab", None, ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    fused = F.filter(F.split(token_separators_to_space("t", settings), " "), lambda x: x != F.lit(""))
+    full = F.filter(F.split(clean_text("t", settings), "[ \\t\\n\\r\\f]+"), lambda x: x != F.lit(""))
+    rows = df.select(fused.alias("a"), full.alias("b")).collect()
+    assert all(r.a == r.b for r in rows)

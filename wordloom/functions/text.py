@@ -7,6 +7,7 @@ executors and never call Python per row.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -77,15 +78,53 @@ def compile_patterns(patterns: Iterable[str]) -> list[tuple[str, str]]:
     return steps
 
 
-def strip_patterns(text, patterns: Iterable[str]) -> Column:
-    """Blank out every match of each Java regular expression, in the order given.
+_SIMPLE_CLASS_RUN = re.compile(r"^\[((?:[0-9A-Za-z]-[0-9A-Za-z]|[0-9A-Za-z])+)\]\+$")
 
-    Each pattern sees the result of the previous one and the whole value as its
-    subject, so ``^`` and ``$`` anchor at the start and end of the line.
-    Runs of single-character patterns are fused (see :func:`compile_patterns`).
+
+def class_run_characters(pattern: str) -> str | None:
+    """The characters of a pattern like ``[0-9]+`` or ``[a-cx]+`` (a run of one
+    plain character class), or None for any other pattern."""
+    m = _SIMPLE_CLASS_RUN.match(pattern)
+    if not m:
+        return None
+    body, chars, i = m.group(1), [], 0
+    while i < len(body):
+        if i + 2 < len(body) and body[i + 1] == "-":
+            lo, hi = body[i], body[i + 2]
+            if ord(lo) > ord(hi):
+                return None
+            chars.extend(chr(c) for c in range(ord(lo), ord(hi) + 1))
+            i += 3
+        else:
+            chars.append(body[i])
+            i += 1
+    return "".join(dict.fromkeys(chars))
+
+
+def token_steps(patterns: Iterable[str]) -> list[tuple[str, str]]:
+    """:func:`compile_patterns` for callers that only split the result into tokens.
+
+    A run-of-class pattern after the last other regular expression (such as the
+    usual trailing ``[0-9]+``) turns each run into one space; turning each of
+    its characters into a space instead splits the text at the same places, so
+    it joins the character ``translate``.
     """
-    c = _col(text)
-    for kind, arg in compile_patterns(patterns):
+    steps = compile_patterns(patterns)
+    out: list[tuple[str, str]] = []
+    for i, (kind, arg) in enumerate(steps):
+        later_regex = any(k == "regex" for k, _ in steps[i + 1:])
+        chars = class_run_characters(arg) if kind == "regex" and not later_regex else None
+        if chars is not None and " " not in chars:
+            kind, arg = "translate", chars
+        if kind == "translate" and out and out[-1][0] == "translate":
+            out[-1] = ("translate", out[-1][1] + "".join(c for c in arg if c not in out[-1][1]))
+        else:
+            out.append((kind, arg))
+    return out
+
+
+def _apply_steps(c: Column, steps: list[tuple[str, str]]) -> Column:
+    for kind, arg in steps:
         if kind == "translate":
             c = F.translate(c, arg, " " * len(arg))
         else:
@@ -93,6 +132,16 @@ def strip_patterns(text, patterns: Iterable[str]) -> Column:
     return c
 
 
+def strip_patterns(text, patterns: Iterable[str]) -> Column:
+    """Blank out every match of each Java regular expression, in the order given.
+
+    Each pattern sees the result of the previous one and the whole value as its
+    subject, so ``^`` and ``$`` anchor at the start and end of the line.
+    Runs of single-character patterns are fused (see :func:`compile_patterns`).
+    """
+    return _apply_steps(_col(text), compile_patterns(patterns))
+
+
 def clean_text(text, settings: CleaningSettings) -> Column:
     """Full cleaning before splitting: case, user patterns, punctuation, digits.
 
@@ -116,14 +165,17 @@ def token_separators_to_space(text, settings: CleaningSettings) -> Column:
     are all mapped to a space by one ``translate``; the result can then be split
     on a single space without a regular expression.
     """
-    c = fold_case(text, settings.case_sensitive)
-    c = strip_patterns(c, settings.patterns)
     drop = TOKEN_SEPARATORS[1:]
     if settings.strip_punctuation:
         drop += ASCII_PUNCTUATION
     if settings.strip_digits:
         drop += ASCII_DIGITS
-    return F.translate(c, drop, " " * len(drop))
+    steps = token_steps(settings.patterns)
+    if steps and steps[-1][0] == "translate":
+        steps[-1] = ("translate", steps[-1][1] + "".join(ch for ch in drop if ch not in steps[-1][1]))
+    else:
+        steps.append(("translate", drop))
+    return _apply_steps(fold_case(text, settings.case_sensitive), steps)
 
 
 def is_blank(entry) -> Column:

@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.paths import folder_name
-from wordloom.functions.text import fold_case, is_blank, strip_patterns
+from wordloom.functions.text import is_blank, token_separators_to_space
 from wordloom.operators.corpus import latest_catalogue_entry
 from wordloom.operators.joins import broadcast_if_small
 from wordloom.plans.common import current_lines, lexicon
 from wordloom.plans.quality import validated_requests, write_quarantine
-from wordloom.settings import TOKEN_SPLIT_REGEX, scratch_dir
+from wordloom.settings import CleaningSettings, scratch_dir
 from wordloom.sinks.reports import report_line
 from wordloom.sources.lexicon import STOP_WORD, pattern_entries
 from wordloom.sources.tables import read_table
@@ -38,6 +38,14 @@ from wordloom.sources.tables import read_table
 MAX_REQUESTS = 10_000
 
 
+def _token_settings(case_sensitive: bool, patterns: list[str]) -> CleaningSettings:
+    """Cleaning of a request: case, then the pattern list alone (no built-in
+    punctuation or digit removal); the length and stop-word filters are the
+    request's own and applied later."""
+    return CleaningSettings(case_sensitive=case_sensitive, patterns=tuple(patterns),
+                            strip_punctuation=False, strip_digits=False)
+
+
 def served_report_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                            quarantine_dir: str | None = None) -> DataFrame:
     """``(request_id, rank, word, cnt)`` for every valid request.
@@ -74,7 +82,7 @@ def rank_requests(spark: SparkSession, tables_dir: str, valid_rows: list, lex: D
     arrays = [
         F.struct(
             F.lit(i).alias("cfg"),
-            F.split(strip_patterns(fold_case("text", cs), patterns[pl]), TOKEN_SPLIT_REGEX).alias("toks"),
+            F.split(token_separators_to_space("text", _token_settings(cs, patterns[pl])), " ").alias("toks"),
         )
         for (cs, pl), i in cfg_id.items()
     ]
