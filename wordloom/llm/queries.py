@@ -6,12 +6,54 @@ per document or page.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wordloom.llm import pieces, quality, token_counts, toxicity, warc
+from wordloom.llm.lineage import shared_folder
 from wordloom.llm.near_duplicates import near_duplicates
 from wordloom.sources.tables import read_table
 
 
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), width=4)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """All pages written as WARC archives and read back, without their payloads.
+
+    The archives go to ``folder``, or to a new one below the checkpoint folder.
+    """
+    folder = folder or f"{shared_folder(spark)}/archives-{uuid.uuid4()}"
+    warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
+    return (warc.read_archives(spark, folder, with_payload=False).where("problem is null")
+            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+
+
+def piece_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as digests."""
+    return pieces.piece_digests(read_table(spark, tables_dir, "documents"),
+                                _tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document, and which ones exceed a context of 2,048."""
+    return token_counts.count_tokens(read_table(spark, tables_dir, "documents"),
+                                     _tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels."""
+    return toxicity.toxicity_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from three quarters of the labels."""
+    return quality.quality_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
