@@ -9,9 +9,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wordloom.llm import pieces, quality, token_counts, toxicity, warc
+from wordloom.llm import outliers, pieces, quality, secrets, token_counts, toxicity, warc
 from wordloom.llm.lineage import shared_folder
 from wordloom.llm.near_duplicates import near_duplicates
 from wordloom.sources.tables import read_table
@@ -32,7 +33,7 @@ def archived_pages(spark: SparkSession, tables_dir: str, folder: str | None = No
     The archives go to ``folder``, or to a new one below the checkpoint folder.
     """
     folder = folder or f"{shared_folder(spark)}/archives-{uuid.uuid4()}"
-    warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
+    warc.write_archives(read_table(spark, tables_dir, "pages"), folder, compression="gzip")
     return (warc.read_archives(spark, folder, with_payload=False).where("problem is null")
             .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
 
@@ -57,3 +58,21 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from three quarters of the labels."""
     return quality.quality_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of every document and whether they are usual for its language and source."""
+    return outliers.robust_outliers(read_table(spark, tables_dir, "documents")).drop("distance")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of secrets in every document: counts and a digest of known forms, and all spans."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents")).select("doc_id", "secrets")
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind, *_ in secrets.KNOWN]
+    return found.select("doc_id", *counts, F.sha2(secrets.spans_text(known), 256).alias("base_sha256"),
+                        secrets.spans_text(F.col("secrets")).alias("spans"))
