@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import outliers, pieces, quality, secrets, token_counts, toxicity, warc
+from wordloom.llm import decontamination, outliers, pieces, quality, secret_scan, token_counts, toxicity, url_trust, warc
 from wordloom.llm.lineage import shared_folder
 from wordloom.llm.near_duplicates import near_duplicates
 from wordloom.sources.tables import read_table
@@ -67,12 +67,27 @@ def document_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places of secrets in every document: counts and a digest of known forms, and all spans."""
-    found = secrets.find_secrets(read_table(spark, tables_dir, "documents")).select("doc_id", "secrets")
+    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents")).select("doc_id", "secrets")
     known = F.filter("secrets", lambda s: s["kind"] != "random")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    counts = [count(kind) for kind, *_ in secrets.KNOWN]
-    return found.select("doc_id", *counts, F.sha2(secrets.spans_text(known), 256).alias("base_sha256"),
-                        secrets.spans_text(F.col("secrets")).alias("spans"))
+    counts = [count(kind) for kind, *_ in secret_scan.KNOWN]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.spans_text(known), 256).alias("base_sha256"),
+                        secret_scan.spans_text(F.col("secrets")).alias("spans"))
+
+
+#: Rules of the URL filter: host, path and verdict.
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
+             ("net/es/", "block"), ("net/fr/", "block")]
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's url."""
+    return url_trust.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the items."""
+    return decontamination.contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
