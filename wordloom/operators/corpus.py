@@ -6,7 +6,7 @@ byte offset, new line id), edited (a later ``file_modified_at``) or retried
 path, only the lines of its latest version, each byte offset once.
 
 Scale notes: outdated versions are found from the distinct (path, version)
-pairs alone and removed with a broadcast anti join (size-checked), so the
+pairs alone and removed with an anti join on a table of known size, so the
 line text is shuffled exactly once, to de-duplicate byte offsets on
 (path, version, byte offset) — a fine-grained key, so one huge file spreads
 over all tasks, and copies of a line are collapsed map-side before that
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.paths import derive_doc_id, file_name
-from wordloom.operators.joins import broadcast_if_small
+from wordloom.operators.joins import with_known_size
 
 LINE_KEY = ["path", "file_modified_at", "byte_offset"]
 
@@ -29,10 +29,6 @@ def latest_versions(lines: DataFrame) -> DataFrame:
     return lines.groupBy("path").agg(F.max("file_modified_at").alias("file_modified_at"))
 
 
-# Upper bound on the number of outdated (path, version) pairs shipped to every task.
-MAX_STALE_BROADCAST = 2_000_000
-
-
 def stale_versions(lines: DataFrame) -> DataFrame:
     """``(path, file_modified_at)`` of every version older than its path's latest.
 
@@ -52,10 +48,10 @@ def latest_version_lines(lines: DataFrame) -> DataFrame:
     """Rows of each path's latest version (copies and re-deliveries still included).
 
     Only outdated versions have to be removed, and they are few next to the
-    lines; they are broadcast (after a size check) into an anti join, so the
-    text is not shuffled here.  Beyond the bound Spark plans a shuffle join.
+    lines, so Spark ships them into an anti join and the text is not shuffled
+    here; only if they outgrow the broadcast threshold does it plan a shuffle join.
     """
-    stale = broadcast_if_small(stale_versions(lines), MAX_STALE_BROADCAST)
+    stale = with_known_size(stale_versions(lines))
     return lines.join(stale, ["path", "file_modified_at"], "left_anti")
 
 

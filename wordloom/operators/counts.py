@@ -131,6 +131,7 @@ def tf_idf_by(group_counts: DataFrame, key: str) -> DataFrame:
     N is a single number computed first; the per-word group frequency is a
     map-side combined aggregate joined back on the word.
     """
+    group_counts = group_counts.checkpoint()  # read three times below
     n_groups = group_counts.select(F.count_distinct(key).alias("n")).collect()[0].n
     dfreq = group_counts.groupBy("word").agg(F.count("*").alias("_df"))
     return group_counts.join(dfreq, "word").select(

@@ -6,7 +6,8 @@
   (tokens seen) / (capacity + 1); summaries of different tasks merge by adding
   counts, so the merged error stays below T / (capacity + 1) for T tokens in
   all.  Each task keeps at most ``capacity`` counters and the shuffle carries at
-  most ``capacity`` rows per task, whatever the vocabulary size;
+  most ``capacity`` rows per task, whatever the vocabulary size; words tied at the
+  cut keep a count of 0 while there is room, so equally frequent words aren't lost;
 - sampled counts: lines kept by a hash of their key and a seed, so the sample
   does not depend on partitioning and is the same for the same seed;
 - quantiles: ``percentile_approx`` (Greenwald–Khanna) over one value per work.
@@ -15,6 +16,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +43,9 @@ def _misra_gries(capacity: int):
                 counters[w] = counters.get(w, 0) + int(c)
             if len(counters) > capacity:
                 cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {w: c - cut for w, c in counters.items() if c > cut}
+                above = {w: c - cut for w, c in counters.items() if c > cut}
+                tied = (w for w, c in counters.items() if c == cut)
+                counters = above | dict.fromkeys(islice(tied, capacity - len(above)), 0)
         yield pd.DataFrame(
             {
                 "word": pd.Series(list(counters.keys()), dtype="object"),

@@ -1,20 +1,17 @@
-"""Broadcasting small sides only after their size is checked."""
+"""Letting Spark choose joins from sizes it knows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
 
+def with_known_size(df: DataFrame) -> DataFrame:
+    """``df`` computed and kept, so that its size in bytes is known exactly.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``
-    unchanged, so that Spark plans a shuffle join (with adaptive skew handling)
-    instead of shipping an unbounded table to every executor.
-
-    The check counts at most ``max_rows + 1`` rows of ``df``.
+    Spark then ships it to every task when it is below
+    ``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a shuffle join,
+    whose skewed partitions it splits.  For small results of large aggregates.
     """
-    if df.limit(int(max_rows) + 1).count() <= int(max_rows):
-        return F.broadcast(df)
+    df = df.persist()
+    df.count()
     return df

@@ -284,14 +284,14 @@ def top_terms_by_lang(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K)
     lex = lexicon(spark, tables_dir)
     works = read_table(spark, tables_dir, "works")
     langs = latest_catalogue_entry(works).select("path", F.lower("lang").alias("lang")).where("lang IS NOT NULL")
-    # one row per catalogued path; adaptive execution broadcasts it when small
-    lines = current_lines(spark, tables_dir).join(langs, "path")
-    words = kept_words(lines, ["lang"], "text", CleaningSettings())
+    # counted per path first, so that the join meets a row per word and not the text
+    counts = C.term_counts_by(kept_words(current_lines(spark, tables_dir), ["path"], "text", CleaningSettings()), ["path"])
+    words = counts.join(langs, "path")
     is_stop = F.lit(False)
     for lang, list_name in LANG_STOP_LISTS.items():
         stops = stop_words(lex, list_name)
         is_stop = F.when(F.col("lang") == lang, F.col("word").isin(stops)).otherwise(is_stop)
-    counts = C.term_counts_by(words.where(~is_stop), ["lang"])
+    counts = words.where(~is_stop).groupBy("lang", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
     return R.top_k_by(counts, ["lang"], k)
 
 
@@ -302,13 +302,14 @@ def top_terms_by_author(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K
     A path belongs to the author of its latest catalogue row (latest
     ``registered_at``, then highest ``work_id``); paths without a catalogue row
     are left out.  The per-path author table has one row per catalogued path
-    and is joined to the lines before tokenizing.
+    and is joined to the counts per path, not to the text.
     """
     settings = default_settings(spark, tables_dir)
     works = read_table(spark, tables_dir, "works")
     authors = latest_catalogue_entry(works).select("path", "author_key")
-    lines = current_lines(spark, tables_dir).join(authors, "path")
-    return terms.group_top_terms(lines, ["author_key"], "text", settings, k)
+    counts = C.term_counts_by(kept_words(current_lines(spark, tables_dir), ["path"], "text", settings), ["path"])
+    summed = counts.join(authors, "path").groupBy("author_key", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    return R.top_k_by(summed, ["author_key"], k)
 
 
 def documents_top_terms(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K,
@@ -375,3 +376,12 @@ def rank_changes_vs_stored(spark: SparkSession, tables_dir: str, k: int = DEFAUL
         (F.col("rank_before") - F.col("rank_now")).alias("change"),
     )
 
+
+def work_top_terms_skew_report(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """``(work, list_size, n_tokens, corpus_share)``: how long each work's top list is
+    and which share of all kept tokens the work has, to spot works that dominate."""
+    counts = C.term_counts_by(current_words(spark, tables_dir, ["work"]), ["work"])
+    works = counts.groupBy("work").agg(F.least(F.count("*"), F.lit(k)).alias("list_size"),
+                                       F.sum("cnt").cast("bigint").alias("n_tokens")).checkpoint()
+    total = works.agg(F.sum("n_tokens").alias("n")).first().n
+    return works.withColumn("corpus_share", F.col("n_tokens") / F.lit(total))

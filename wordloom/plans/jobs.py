@@ -14,7 +14,10 @@ the previous outputs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wordloom.operators import counts as C
 from wordloom.operators import ranking as R
@@ -24,6 +27,7 @@ from wordloom.plans.common import current_lines, current_words, lexicon, with_wo
 from wordloom.settings import DEFAULT_K, CleaningSettings, scratch_dir
 from wordloom.sinks import reports as W
 from wordloom.sources import reports as RD
+from wordloom.sources.files import read_rule_list, text_scan, with_file_name
 from wordloom.sources.lexicon import stop_words, strict_patterns
 from wordloom.sources.tables import read_table
 
@@ -110,7 +114,8 @@ def work_ranking_job(spark: SparkSession, tables_dir: str, counts_table: str | N
 
 def word_count_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                    stop_list: str = "stop_en", pattern_list: str = "punct", case_sensitive: bool = False,
-                   min_length: int = 3, k: int = DEFAULT_K, sep: str = ", ") -> DataFrame:
+                   min_length: int = 3, k: int = DEFAULT_K, sep: str = ", ",
+                   compression: str | None = None, max_rows: int | None = None) -> DataFrame:
     """Corpus counts, the corpus top-k report, per-work counts and per-work reports.
 
     Arguments, the rule lists and every pattern are checked before the corpus is
@@ -121,27 +126,72 @@ def word_count_run(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     ``work_counts/`` (typed table) and ``work_reports/work=<name>/``.
     Returns the corpus report rows ``(rank, word, cnt)``.
     """
-    if k is None or int(k) < 1:
-        raise ValueError(f"k must be a positive integer, got {k!r}")
-    if min_length is None or int(min_length) < 1:
-        raise ValueError(f"min_length must be at least 1, got {min_length!r}")
-    lex = lexicon(spark, tables_dir)
-    stops = stop_words(lex, stop_list)  # raises when the list is missing
-    patterns = strict_patterns(spark, lex, pattern_list) if pattern_list else []  # raises when invalid
-    settings = CleaningSettings(
-        case_sensitive=case_sensitive, stop_words=tuple(stops), patterns=tuple(patterns),
+    _check_arguments(k, min_length, max_rows, compression)
+    settings = _rule_settings(spark, lexicon(spark, tables_dir), stop_list, pattern_list, case_sensitive, min_length)
+    root = _out(spark, out_dir, "word-count-run")
+    _write_run(with_work(current_lines(spark, tables_dir)), settings, root, k, sep, compression, max_rows)
+    rows, _ = RD.read_ranked_report(spark, f"{root}/corpus_report", sep)
+    return rows.select("rank", "word", "cnt")
+
+
+def text_files_run(spark: SparkSession, paths: str | list[str], stop_file: str | None, pattern_file: str | None,
+                   out_dir: str | None = None, case_sensitive: bool = False, min_length: int = 3,
+                   k: int = DEFAULT_K, sep: str = ", ", compression: str | None = None,
+                   max_rows: int | None = None) -> DataFrame:
+    """The whole run over folders of text files and rule files.
+
+    Every text file is a work, named after the file; files with equal names form one.
+    A file given twice is read once.  Arguments, rule files and patterns are checked
+    before any text is read.  ``compression`` applies to all reports, and ``max_rows``
+    keeps that many rows over the lists of all works.  Outputs are those of
+    :func:`word_count_run`.  Returns ``(scope, work, rank, word, cnt)`` of the reports,
+    scope 'corpus' with a null work first.
+    """
+    _check_arguments(k, min_length, max_rows, compression)
+    lists = [read_rule_list(spark, path, kind) for path, kind in ((stop_file, "stop_word"), (pattern_file, "pattern")) if path]
+    names = [entries.first()["list_name"] if path else None for path, entries in zip(filter(None, (stop_file, pattern_file)), lists)]
+    stop_list = names[0] if stop_file else None
+    pattern_list = names[-1] if pattern_file else None
+    entries = reduce(DataFrame.union, lists) if lists else None
+    settings = _rule_settings(spark, entries, stop_list, pattern_list, case_sensitive, min_length)
+    root = _out(spark, out_dir, "text-files-run")
+    lines = with_file_name(spark, paths, restore_bom=False).withColumnRenamed("file_name", "work")
+    _write_run(lines, settings, root, k, sep, compression, max_rows)
+    corpus, _ = RD.read_ranked_report(spark, f"{root}/corpus_report", sep)
+    reports = RD.read_report_lines(spark, f"{root}/work_reports", "work").withColumnRenamed("line", "value")
+    works, _ = RD.parse_ranked_lines(reports, sep)
+    return (corpus.select(F.lit("corpus").alias("scope"), F.lit(None).cast("string").alias("work"), "rank", "word", "cnt")
+            .union(works.select(F.lit("work"), "work", "rank", "word", "cnt")))
+
+
+def _check_arguments(k: int, min_length: int, max_rows: int | None, compression: str | None) -> None:
+    for name, value in (("k", k), ("min_length", min_length), ("max_rows", 1 if max_rows is None else max_rows)):
+        if value is None or int(value) < 1:
+            raise ValueError(f"{name} must be a positive integer, got {value!r}")
+    W.check_codec(compression)
+
+
+def _rule_settings(spark: SparkSession, entries: DataFrame | None, stop_list: str | None, pattern_list: str | None,
+                   case_sensitive: bool, min_length: int) -> CleaningSettings:
+    """Cleaning by rule lists alone; a missing list or an invalid pattern raises."""
+    return CleaningSettings(
+        case_sensitive=case_sensitive, stop_words=tuple(stop_words(entries, stop_list)) if stop_list else (),
+        patterns=tuple(strict_patterns(spark, entries, pattern_list)) if pattern_list else (),
         strip_punctuation=False, strip_digits=False, min_length=min_length,
     )
-    root = _out(spark, out_dir, "word-count-run")
-    words = kept_words(with_work(current_lines(spark, tables_dir)), ["work"], "text", settings)
-    W.write_counts_table(C.term_counts_by(words, ["work"]), f"{root}/work_counts")
+
+
+def _write_run(lines: DataFrame, settings: CleaningSettings, root: str, k: int, sep: str,
+               compression: str | None, max_rows: int | None) -> None:
+    """Write all four outputs from one read of ``lines``, which have ``work`` and ``text``."""
+    spark = lines.sparkSession
+    W.write_counts_table(C.term_counts_by(kept_words(lines, ["work"], "text", settings), ["work"]), f"{root}/work_counts")
     stored = RD.read_counts_table(spark, f"{root}/work_counts", WORK_COUNTS_SCHEMA)
     W.write_counts(C.rollup_counts(stored), f"{root}/corpus_counts")
     corpus = R.top_k(RD.read_counts_folder(spark, f"{root}/corpus_counts"), k)
-    W.write_ranked(corpus, f"{root}/corpus_report", sep)
-    W.write_ranked_by(R.top_k_by(stored, ["work"], k), "work", f"{root}/work_reports", sep)
-    rows, _ = RD.read_ranked_report(spark, f"{root}/corpus_report", sep)
-    return rows.select("rank", "word", "cnt")
+    W.write_ranked(corpus, f"{root}/corpus_report", sep, compression)
+    ranked = R.cap_total_rows(R.top_k_by(stored, ["work"], k), max_rows, ["work"])
+    W.write_ranked_by(ranked, "work", f"{root}/work_reports", sep, compression)
 
 
 # --------------------------------------------------------------------------
@@ -172,7 +222,7 @@ def write_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Write all corpus counts as ``word<TAB>cnt`` lines; return the lines read back."""
     out = _out(spark, out_dir, "counts-text")
     W.write_counts(C.term_counts(current_words(spark, tables_dir)), out)
-    return spark.read.schema("line string").option("lineSep", "\n").text(out)
+    return text_scan(spark, out).withColumnRenamed("text", "line")
 
 
 def counts_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ travel to the executors as a small broadcast table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import is_blank
@@ -22,8 +22,6 @@ from wordloom.settings import scratch_dir
 from wordloom.sources.lexicon import PATTERN, STOP_WORD, check_patterns
 from wordloom.sources.tables import read_table
 
-MAX_RULE_ENTRIES = 100_000
-
 
 def write_quarantine(flagged: DataFrame, path: str) -> None:
     """Write the rows that carry a reason to ``path`` (replacing what was there)."""
@@ -46,11 +44,8 @@ def _pattern_findings(spark: SparkSession, entries: DataFrame, invalid_if_empty_
     pats = (
         entries.where((F.col("kind") == PATTERN) & F.col("entry").isNotNull() & ~is_blank("entry"))
         .select("entry")
-        .limit(MAX_RULE_ENTRIES + 1)
         .collect()
     )
-    if len(pats) > MAX_RULE_ENTRIES:
-        raise ValueError("too many pattern entries to validate")
     checked = check_patterns(spark, sorted({r.entry for r in pats}))
     findings = []
     for p, why in checked.items():
@@ -71,7 +66,7 @@ def lexicon_validation(spark: SparkSession, tables_dir: str, quarantine_dir: str
     findings = _pattern_findings(spark, entries, invalid_if_empty_match=True)
     first = Window.partitionBy("list_name", "entry").orderBy("line_no", "entry_id")
     ranked = entries.withColumn("_first", F.min("line_no").over(first))
-    joined = ranked.join(F.broadcast(findings), "entry", "left")  # bounded in _pattern_findings
+    joined = ranked.join(F.broadcast(findings), "entry", "left")
     e = F.col("entry")
     reason = (
         F.when(is_blank(e), "blank")
@@ -113,19 +108,17 @@ def validated_requests(spark: SparkSession, requests: DataFrame, entries: DataFr
         F.coalesce("min_length", F.lit(3)).alias("_min_length"),
         F.coalesce("pattern_list", F.lit("punct")).alias("_pattern_list"),
     )
-    if entries.limit(MAX_RULE_ENTRIES + 1).count() > MAX_RULE_ENTRIES:
-        raise ValueError(f"the rule lists hold more than {MAX_RULE_ENTRIES} entries")
     kinds = entries.select("list_name", "kind").distinct()
     stop_lists = kinds.where(F.col("kind") == STOP_WORD).select(F.col("list_name").alias("_stop_name"))
     pattern_lists = kinds.where(F.col("kind") == PATTERN).select(F.col("list_name").alias("_pat_name"))
     findings = _pattern_findings(spark, entries, invalid_if_empty_match=False)
     bad_lists = (
         entries.where(F.col("kind") == PATTERN)
-        .join(F.broadcast(findings.where("bad")), "entry")  # bounded in _pattern_findings
+        .join(F.broadcast(findings.where("bad")), "entry")
         .select(F.col("list_name").alias("_bad_name"))
         .distinct()
     )
-    # one row per rule list, and the rule lists were bounded above
+    # one row per rule list
     j = (
         reqs.join(F.broadcast(stop_lists), F.col("stop_list") == F.col("_stop_name"), "left")
         .join(F.broadcast(pattern_lists), F.col("_pattern_list") == F.col("_pat_name"), "left")
@@ -162,24 +155,28 @@ class ConsistencyError(AssertionError):
 def counts_consistency_check(spark: SparkSession, tables_dir: str, fail: bool = True) -> DataFrame:
     """Three laws over the current corpus: counts sum to the token total, per-work
     counts sum to corpus counts, and the last frequency rank equals the
-    vocabulary size.  Raises :class:`ConsistencyError` when one fails."""
-    words = current_words(spark, tables_dir)
-    counts = C.term_counts(words)
-    total = C.token_total(words).collect()[0].n_tokens
-    counts_sum = counts.agg(F.coalesce(F.sum("cnt"), F.lit(0)).alias("s")).collect()[0].s
-    by_work = C.term_counts_by(current_words(spark, tables_dir, ["work"]), ["work"])
+    vocabulary size.  The corpus is read once.  Raises :class:`ConsistencyError`
+    when one fails."""
+    observation = Observation("kept_tokens")
+    words = C.observe_token_total(current_words(spark, tables_dir, ["work"]), observation)
+    both = words.groupingSets([["work", "word"], ["word"]], "work", "word").agg(
+        F.count("*").cast("bigint").alias("cnt"), F.grouping("work").alias("over_all")).checkpoint()
+    counts = both.where("over_all = 1").select("word", "cnt")
+    return check_counts(int(observation.get.get("n_tokens", 0) or 0), counts,
+                        both.where("over_all = 0").select("work", "word", "cnt"), R.sort_by_frequency(counts), fail)
+
+
+def check_counts(total: int, counts: DataFrame, by_work: DataFrame, ranked: DataFrame, fail: bool = True) -> DataFrame:
+    """The laws of :func:`counts_consistency_check` for given counts and ranks."""
+    spark = counts.sparkSession
+    sizes = counts.agg(F.coalesce(F.sum("cnt"), F.lit(0)).alias("s"), F.count_distinct("word").alias("n")).first()
     summed = C.rollup_counts(by_work).withColumnRenamed("cnt", "_summed")
-    differing = (
-        counts.join(summed, "word", "full_outer")
-        .where(F.col("cnt").isNull() | F.col("_summed").isNull() | (F.col("cnt") != F.col("_summed")))
-        .count()
-    )
-    ranked = R.sort_by_frequency(counts)
-    stats = ranked.agg(F.coalesce(F.max("rank"), F.lit(0)).alias("m"), F.count("*").alias("n")).collect()[0]
+    differing = counts.join(summed, "word", "full_outer").where(~F.col("cnt").eqNullSafe(F.col("_summed"))).count()
+    last = ranked.agg(F.coalesce(F.max("rank"), F.lit(0)).alias("m")).first().m
     rows = [
-        ("counts_sum_vs_total", int(counts_sum), int(total)),
+        ("counts_sum_vs_total", int(sizes.s), total),
         ("work_counts_vs_counts", int(differing), 0),
-        ("ranks_vs_vocabulary", int(stats.m), int(stats.n)),
+        ("ranks_vs_vocabulary", int(last), int(sizes.n)),
     ]
     result = spark.createDataFrame(
         [(c, left, right, left == right) for c, left, right in rows],

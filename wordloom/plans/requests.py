@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from wordloom.functions.paths import folder_name
 from wordloom.functions.text import is_blank, token_separators_to_space
 from wordloom.operators.corpus import latest_catalogue_entry
-from wordloom.operators.joins import broadcast_if_small
 from wordloom.plans.common import current_lines, lexicon
 from wordloom.plans.quality import validated_requests, write_quarantine
 from wordloom.settings import CleaningSettings, scratch_dir
@@ -35,8 +34,6 @@ from wordloom.sinks.reports import report_line
 from wordloom.sources.lexicon import STOP_WORD, pattern_entries
 from wordloom.sources.tables import read_table
 
-MAX_REQUESTS = 10_000
-
 
 def _token_settings(case_sensitive: bool, patterns: list[str]) -> CleaningSettings:
     """Cleaning of a request: case, then the pattern list alone (no built-in
@@ -58,9 +55,7 @@ def served_report_requests(spark: SparkSession, tables_dir: str, out_dir: str |
     checked = validated_requests(spark, read_table(spark, tables_dir, "report_requests"), lex)
     checked = checked.checkpoint(eager=True)
     write_quarantine(checked, quarantine_dir or scratch_dir(spark, "quarantine-requests"))
-    valid_rows = checked.where(F.col("reason").isNull()).limit(MAX_REQUESTS + 1).collect()
-    if len(valid_rows) > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} report requests in one batch")
+    valid_rows = checked.where(F.col("reason").isNull()).collect()
     if not valid_rows:
         return spark.createDataFrame([], "request_id bigint, rank bigint, word string, cnt bigint")
 
@@ -138,7 +133,7 @@ def rank_requests(spark: SparkSession, tables_dir: str, valid_rows: list, lex: D
         "left_semi",
     )
     scoped = keyed.groupBy("cfg", "scope", "value", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-    # requests are configuration (bounded by MAX_REQUESTS): broadcast them
+    # requests are configuration of fixed size
     matched = scoped.join(
         F.broadcast(wanted),
         (F.col("cfg") == F.col("_rcfg")) & (F.col("scope") == F.col("_rscope"))
@@ -152,7 +147,7 @@ def rank_requests(spark: SparkSession, tables_dir: str, valid_rows: list, lex: D
     )
     # one row per (request, word): each request matches exactly one scope value
     totals = matched.where(F.length("word") >= F.col("min_length")).join(
-        broadcast_if_small(stops),
+        stops,
         (F.col("stop_list") == F.col("_list")) & (F.col("word") == F.col("_entry")),
         "left_anti",
     ).select("request_id", "word", "cnt")
@@ -165,7 +160,7 @@ def rank_requests(spark: SparkSession, tables_dir: str, valid_rows: list, lex: D
     return (
         totals.withColumn("rank", F.row_number().over(w).cast("bigint"))
         .where(F.col("rank") <= F.lit(k_max))
-        .join(F.broadcast(limits), "request_id")  # one row per request, at most MAX_REQUESTS
+        .join(F.broadcast(limits), "request_id")  # one row per request
         .where(F.col("rank") <= F.col("_limit"))
         .select("request_id", "rank", "word", "cnt")
     )
@@ -175,7 +170,7 @@ def _write_reports(spark: SparkSession, ranked: DataFrame, valid: DataFrame, out
     """One report file per request, with its own separator, grouped by codec."""
     root = (out_dir or scratch_dir(spark, "request-reports")).rstrip("/")
     settings = valid.select("request_id", "sep", F.coalesce("compression", F.lit("none")).alias("codec"))
-    # one row per valid request, at most MAX_REQUESTS
+    # one row per valid request
     lines = ranked.join(F.broadcast(settings), "request_id").select(
         "request_id", "rank", "codec", report_line(sep=F.col("sep")).alias("value")
     )

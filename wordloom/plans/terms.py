@@ -24,37 +24,32 @@ from wordloom.operators.tokens import kept_words, split_lines
 from wordloom.settings import DEFAULT_K, CleaningSettings
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the input has fewer
-    partitions than cores (a file written as a single row group is read by one
-    task).  Inputs that are already split — any large table — pass unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def _lines(df: DataFrame, text: str, multiline: bool) -> DataFrame:
-    df = spread(df)
+def _lines(df: DataFrame, text: str, multiline: bool, num_partitions: int | None) -> DataFrame:
+    if num_partitions:
+        df = df.repartition(num_partitions)
     return split_lines(df, text, text) if multiline else df
 
 
 def corpus_top_terms(df: DataFrame, text: str = "text", settings: CleaningSettings = CleaningSettings(),
-                     k: int = DEFAULT_K, multiline: bool = False) -> DataFrame:
+                     k: int = DEFAULT_K, multiline: bool = False, num_partitions: int | None = None) -> DataFrame:
     """``(rank, word, cnt)``: the k most frequent kept words of ``df[text]``.
 
+    ``num_partitions`` deals the rows out anew first, which pays for a single large
+    file that can't be split; otherwise the text isn't shuffled.
+
     With ``multiline`` (and user patterns) the text is split into lines first so
     that ``^`` and ``$`` in patterns see one line at a time.
     """
-    src = _lines(df.select(text), text, multiline and bool(settings.patterns))
+    src = _lines(df.select(text), text, multiline and bool(settings.patterns), num_partitions)
     return top_k(term_counts(kept_words(src, (), text, settings)), k)
 
 
 def group_top_terms(df: DataFrame, keys: Sequence[str], text: str = "text",
                     settings: CleaningSettings = CleaningSettings(), k: int = DEFAULT_K,
-                    max_rows: int | None = None, multiline: bool = False) -> DataFrame:
+                    max_rows: int | None = None, multiline: bool = False,
+                    num_partitions: int | None = None) -> DataFrame:
     """``(*keys, rank, word, cnt)``: the k most frequent kept words of each group."""
-    src = _lines(df.select(*keys, text), text, multiline and bool(settings.patterns))
+    src = _lines(df.select(*keys, text), text, multiline and bool(settings.patterns), num_partitions)
     counts = term_counts_by(kept_words(src, keys, text, settings), keys)
     return cap_total_rows(top_k_by(counts, keys, k), max_rows, keys)
 

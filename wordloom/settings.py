@@ -22,8 +22,6 @@ DEFAULT_PATTERN_LIST = "punct"
 
 # Rule lists are configuration: they are compiled into the query plan as
 # literals, so their size is bounded and checked when they are loaded.
-MAX_STOP_WORDS_INLINE = 50_000
-MAX_PATTERNS = 1_000
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 SUPPORTED_CODECS = (None, "gzip")
 
 
-def _check_codec(compression: str | None) -> str:
+def check_codec(compression: str | None) -> str:
     if compression not in SUPPORTED_CODECS:
         raise ValueError(f"unsupported compression {compression!r}; use one of {SUPPORTED_CODECS}")
     return compression or "none"
@@ -36,7 +36,7 @@ def write_ranked(ranked: DataFrame, path: str, sep: str = ", ", compression: str
     A ranked list is a top-k result (at most k rows), so gathering it into one
     partition is bounded by k.
     """
-    codec = _check_codec(compression)
+    codec = check_codec(compression)
     lines = ranked.select("rank", report_line(sep=sep).alias("value"))
     (
         lines.repartition(1)
@@ -57,7 +57,7 @@ def write_ranked_by(ranked: DataFrame, key: str, path: str, sep: str | Column =
     each task, so every group's file is written in rank order by one task.  A
     group holds at most k rows.
     """
-    codec = _check_codec(compression)
+    codec = check_codec(compression)
     lines = ranked.select(key, "rank", report_line(sep=sep).alias("value"))
     (
         lines.repartition(key)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordloom.functions.text import is_blank
-from wordloom.settings import MAX_PATTERNS, MAX_STOP_WORDS_INLINE
 
 STOP_WORD = "stop_word"
 PATTERN = "pattern"
@@ -56,34 +55,24 @@ def load_lexicon(entries: DataFrame, list_names: Sequence[str] | None = None) ->
     return df.where(F.col("entry").isNotNull() & ~is_blank("entry")).distinct()
 
 
-def _bounded_collect(df: DataFrame, limit: int, what: str) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} entries; pass it as a table instead")
-    return rows
-
-
-def stop_words(entries: DataFrame, list_name: str, limit: int = MAX_STOP_WORDS_INLINE) -> list[str]:
+def stop_words(entries: DataFrame, list_name: str) -> list[str]:
     """The non-blank stop words of a list, as written (no trimming or folding).
 
     Raises :class:`MissingListError` when the list has no ``stop_word`` rows.
-    The list is read with one filtered scan (no shuffle) and bounded by ``limit``.
+    The list is read with one filtered scan.
     """
     df = entries.where((F.col("list_name") == list_name) & (F.col("kind") == STOP_WORD)).select("entry")
-    rows = _bounded_collect(df, 4 * limit, f"stop list {list_name!r}")
+    rows = df.distinct().collect()
     if not rows:
         raise MissingListError(f"stop list {list_name!r} not found")
-    words = sorted({r.entry for r in rows if r.entry is not None and r.entry.strip(" \t") != ""})
-    if len(words) > limit:
-        raise ValueError(f"stop list {list_name!r} has more than {limit} entries")
-    return words
+    return sorted(r.entry for r in rows if r.entry is not None and r.entry.strip(" \t") != "")
 
 
 def pattern_entries(entries: DataFrame, list_name: str) -> list[tuple[int, str]]:
     """(line_no, entry) of a pattern list in line order, blank entries dropped,
     a repeated entry kept at its first line.  Raises when the list is missing."""
     df = entries.where((F.col("list_name") == list_name) & (F.col("kind") == PATTERN))
-    rows = _bounded_collect(df.select("line_no", "entry"), MAX_PATTERNS * 4, f"pattern list {list_name!r}")
+    rows = df.select("line_no", "entry").collect()
     if not rows:
         raise MissingListError(f"pattern list {list_name!r} not found")
     seen: dict[str, int] = {}
@@ -162,8 +151,6 @@ def usable_patterns(
             out.append(entry)
         elif report is not None:
             report.append((line_no, entry, why))
-    if len(out) > MAX_PATTERNS:
-        raise ValueError(f"pattern list {list_name!r} has more than {MAX_PATTERNS} usable patterns")
     return out
 
 

@@ -7,8 +7,9 @@ change nothing.
 
 The target (``<target>/lines``) is partitioned by a hash bucket of the work and
 each batch rewrites only the buckets it touches.  After a batch is written, a
-marker ``<target>/applied/day=<last day>`` records it; a restart skips recorded
-batches and resumes at the first one missing.  Applying a batch a second time
+marker ``<target>/applied/day=<last day>`` records its first day and number of
+rows; a restart skips recorded batches, and a batch that has gained rows since is
+applied again.  Applying a batch a second time
 (after a failure between the write and its marker) gives the same target.
 """
 
@@ -32,20 +33,22 @@ SNAPSHOT_COLUMNS = ["path", "byte_offset", "file_modified_at", "line_id", "text"
 _DAY_US = 86_400_000_000
 
 
-def day_batches(lines: DataFrame, days_per_batch: int = 1) -> list[tuple[int, int]]:
-    """``(first_day, last_day)`` ranges (days since 1970-01-01) covering the input, in order."""
+def day_batches(lines: DataFrame, days_per_batch: int = 1) -> list[tuple[int, int, int]]:
+    """``(first_day, last_day, rows)`` of each batch, in order; days count from 1970-01-01."""
     days = sorted(
-        r.d for r in lines.select(F.unix_date(utc_day("ingested_at")).alias("d")).distinct().collect()
+        (r.d, r.n) for r in lines.groupBy(F.unix_date(utc_day("ingested_at")).alias("d")).agg(F.count("*").alias("n")).collect()
+        if r.d is not None
     )  # one row per ingestion day: a small, bounded list
     step = max(1, int(days_per_batch))
-    return [(days[i:i + step][0], days[i:i + step][-1]) for i in range(0, len(days), step)]
+    parts = [days[i:i + step] for i in range(0, len(days), step)]
+    return [(part[0][0], part[-1][0], sum(n for _, n in part)) for part in parts]
 
 
-def applied_batches(spark: SparkSession, target_dir: str) -> set[int]:
-    """Last days of the batches already applied to the target."""
+def applied_batches(spark: SparkSession, target_dir: str) -> set[tuple[int, str]]:
+    """Last day and ``first day:rows`` of the batches already applied to the target."""
     try:
         marks = spark.read.schema("value string, day int").text(f"{target_dir.rstrip('/')}/applied")
-        return {r.day for r in marks.select("day").distinct().collect()}
+        return {(r.day, r.value) for r in marks.select("day", "value").distinct().collect()}
     except Exception as exc:  # no batch applied yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return set()
@@ -62,8 +65,8 @@ def apply_in_day_batches(spark: SparkSession, lines: DataFrame, target_dir: str,
     root = target_dir.rstrip("/")
     done = applied_batches(spark, root)
     applied = 0
-    for first, last in day_batches(lines, days_per_batch):
-        if last in done:
+    for first, last, rows in day_batches(lines, days_per_batch):
+        if (last, f"{first}:{rows}") in done:
             continue
         if stop_after is not None and applied >= stop_after:
             break
@@ -78,7 +81,7 @@ def apply_in_day_batches(spark: SparkSession, lines: DataFrame, target_dir: str,
         target, _ = apply_line_batch(prev, None, batch.drop("bucket"), None)
         target = target.withColumn("bucket", state_bucket(n_buckets)).checkpoint(eager=True)
         replace_buckets(target, f"{root}/lines")
-        spark.createDataFrame([(str(last),)], "value string").coalesce(1).write.mode("overwrite").text(
+        spark.createDataFrame([(f"{first}:{rows}",)], "value string").coalesce(1).write.mode("overwrite").text(
             f"{root}/applied/day={last}"
         )
         batch.unpersist()
