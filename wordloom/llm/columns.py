@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: The ASCII white space that parts words.
@@ -30,3 +30,11 @@ def windows(tokens: Column, width: int, make: Callable[[Column], Column]) -> Col
 def count_of(text: Column, characters: str) -> Column:
     """How many characters of ``text`` are among ``characters``."""
     return F.char_length(text) - F.char_length(F.translate(text, characters, ""))
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

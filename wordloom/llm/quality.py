@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm.boosting import BoostedTrees, Calibration
@@ -19,6 +19,8 @@ from wordloom.llm.toxicity import fit_calibrated
 
 #: Fitting reads at most this many labelled documents.
 SAMPLE_ROWS = 10_000
+#: Texts with at least this score are predicted to be good.
+THRESHOLD = 0.7
 
 _SENTENCE_END = re.compile(r"[.!?](?=\s|$)")
 STATISTICS = ("log_words", "word_length", "long_words", "distinct_words", "top_word", "repeats_before",
@@ -73,20 +75,15 @@ def train_quality(documents: DataFrame, labels: DataFrame, folds: int = 4, held_
     return fit_quality([(r["text"], r["label"]) for r in sorted(rows, key=lambda r: (r["id"], r["text"]))])
 
 
-def score_quality(documents: DataFrame, model: QualityModel, text_col: str = "text", threshold: float = 0.7) -> DataFrame:
-    """``documents`` with ``score`` and ``predicted``, which is 1 from ``threshold`` on.
-
-    Every whole text is scored; a null text counts as empty.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def quality_score(text: str | Column, model: QualityModel, spark: SparkSession) -> Column:
+    """The model's score of every whole text; a null text counts as empty."""
+    shared = spark.sparkContext.broadcast(model)
 
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             yield pa.array(shared.value.score(t.as_py() or "" for t in column), pa.float64())
 
-    scored = F.arrow_udf(score, "double", F.ArrowUDFType.SCALAR_ITER)
-    return (documents.withColumn("score", scored(text_col))
-            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+    return F.arrow_udf(score, "double", F.ArrowUDFType.SCALAR_ITER)(text)
 
 
 def quality_report(documents: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -> DataFrame:
@@ -95,5 +92,7 @@ def quality_report(documents: DataFrame, labels: DataFrame, folds: int = 4, held
     Labels of the held-out fold are never used, so they can judge the scores.
     """
     model = train_quality(documents, labels, folds, held_out)
-    return score_quality(documents, model).select(
-        "doc_id", F.coalesce(in_fold("doc_id", folds, held_out), F.lit(False)).alias("held_out"), "score", "predicted")
+    return documents.select(
+        "doc_id", F.coalesce(in_fold("doc_id", folds, held_out), F.lit(False)).alias("held_out"),
+        quality_score("text", model, documents.sparkSession).alias("score"),
+    ).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm.boosting import BoostedTrees, Calibration, fit_isotonic, fit_trees
@@ -22,6 +22,8 @@ from wordloom.llm.labelled import in_fold, labelled_sample
 SAMPLE_ROWS = 10_000
 #: The lexicon keeps at most this many beginnings of words.
 LEXICON_ENTRIES = 5_000
+#: Texts with at least this score are predicted to be toxic.
+THRESHOLD = 0.7
 
 _WORD = re.compile(r"[^\W\d_]+")
 _MIXED = re.compile(r"[^\W\d_]+[0-9@$!*]+[^\W_]+")
@@ -182,22 +184,16 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, folds: int = 3, held
     return fit_toxicity([(r["text"], r["label"]) for r in sorted(rows, key=lambda r: (r["id"], r["text"]))])
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text",
-                   threshold: float = 0.7) -> DataFrame:
-    """``documents`` with ``score`` and ``predicted``, which is 1 from ``threshold`` on.
-
-    Every whole text is scored; a null text counts as empty.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def toxicity_score(text: str | Column, model: ToxicityModel, spark: SparkSession) -> Column:
+    """The model's score of every whole text; a null text counts as empty."""
+    shared = spark.sparkContext.broadcast(model)
 
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         features = Features(shared.value.lexicon)
         for column in columns:
             yield pa.array(shared.value.score((t.as_py() or "" for t in column), features), pa.float64())
 
-    scored = F.arrow_udf(score, "double", F.ArrowUDFType.SCALAR_ITER)
-    return (documents.withColumn("score", scored(text_col))
-            .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+    return F.arrow_udf(score, "double", F.ArrowUDFType.SCALAR_ITER)(text)
 
 
 def toxicity_report(documents: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1) -> DataFrame:
@@ -206,5 +202,7 @@ def toxicity_report(documents: DataFrame, labels: DataFrame, folds: int = 3, hel
     Labels of the held-out fold are never used, so they can judge the scores.
     """
     model = train_toxicity(documents, labels, folds, held_out)
-    return score_toxicity(documents, model).select(
-        "doc_id", F.coalesce(in_fold("doc_id", folds, held_out), F.lit(False)).alias("held_out"), "score", "predicted")
+    return documents.select(
+        "doc_id", F.coalesce(in_fold("doc_id", folds, held_out), F.lit(False)).alias("held_out"),
+        toxicity_score("text", model, documents.sparkSession).alias("score"),
+    ).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -76,7 +76,7 @@ class Found(NamedTuple):
     problem: str | None
 
 
-_VERSION = re.compile(rb"(?:(?<=\n)|\A)WARC/1\.[01]\r\n")
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER = b"\x1f\x8b\x08"
 
 
@@ -85,12 +85,12 @@ def _parse(data: bytes, start: int) -> Found:
     def bad(problem: str) -> Found:
         return Found(start, start, {}, b"", problem)
 
-    if not (version := _VERSION.match(data, start)) and not data.startswith((b"WARC/1.0\r\n", b"WARC/1.1\r\n"), start):
+    if not (version := _VERSION.match(data, start)):
         return bad("no version line")
     head = data.find(b"\r\n\r\n", start)
     if head < 0:
         return bad("header without end")
-    lines = data[version.end() if version else start + 10:head].decode("utf-8", "replace").split("\r\n")
+    lines = data[version.end():head].decode("utf-8", "replace").split("\r\n")
     fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     if not re.fullmatch(r"\d{1,18}", fields.get("content-length", ""), re.ASCII):
         return bad("no content length")
