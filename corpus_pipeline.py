@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm import decontamination, near_duplicates, pieces, secret_scan, toxicity
+from wordloom.llm.columns import unused
 from wordloom.llm.lineage import shared_folder
 from wordloom.sources.tables import read_table
 
@@ -24,7 +25,7 @@ from wordloom.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without those that the toxicity model rejects."""
     model = toxicity.train_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(*docs.columns)
+    return docs.where(toxicity.toxicity_score("text", model, spark) < toxicity.THRESHOLD)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,11 +49,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets in their texts replaced by a mark."""
-    found = secret_scan.find_secrets(docs)
-    masked = found.withColumn("text", secret_scan.mask_secrets(F.col("text"), F.col("secrets")))
+    spans = unused(docs, "spans")
+    found = docs.withColumn(spans, secret_scan.all_spans(F.col("text"), secret_scan.random_limits(docs)))
+    masked = found.withColumn("text", secret_scan.mask_secrets(F.col("text"), F.col(spans)))
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.when(F.size("secrets") > 0, F.char_length("text").cast(docs.schema["n_chars"].dataType))
-                                   .otherwise(F.col("n_chars")))
+        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        masked = masked.withColumn("n_chars", F.when(F.size(spans) > 0, length).otherwise(F.col("n_chars")))
     return masked.select(*docs.columns)
 
 
