@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE_MARK = "▁".encode()
-_REPLACEMENT = "�".encode()
+#: Texts are encoded in runs of this many, as lists of ids take much more memory than arrays.
+_TEXTS_AT_ONCE = 256
 
 
 class CharacterMap:
@@ -189,10 +190,14 @@ def encode_pieces(text: str | Column, model_path: str) -> Column:
 
     def encode(column: pa.Array) -> pa.Array:
         codec = _codec(model)
-        texts = [t or "" for t in column.to_pylist()]
-        encoded = codec.encode(texts)
-        offsets = pa.array(np.cumsum([0, *map(len, encoded)]), pa.int32())
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(v, pa.int32())) for v in (_flat(encoded), *codec.spans(texts, encoded))]
+        lengths, parts = [0], [(np.zeros(0, np.int32),) * 3]
+        for start in range(0, len(column), _TEXTS_AT_ONCE):
+            texts = [t or "" for t in column.slice(start, _TEXTS_AT_ONCE).to_pylist()]
+            encoded = codec.encode(texts)
+            lengths += map(len, encoded)
+            parts.append((_flat(encoded), *(s.astype(np.int32) for s in codec.spans(texts, encoded))))
+        offsets = pa.array(np.cumsum(lengths), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(v))) for v in zip(*parts, strict=True)]
         return pa.StructArray.from_arrays(lists, ["ids", "starts", "ends"])
 
     return F.arrow_udf(_arrow_batches(encode), _ENCODED, F.ArrowUDFType.SCALAR_ITER)(text)
@@ -226,8 +231,8 @@ def piece_digests(documents: DataFrame, model_path: str, id_col: str = "doc_id",
         codec = _codec(model)
         for batch in batches:
             rows = []
-            for start in range(0, batch.num_rows, 256):
-                texts = [t or "" for t in batch.column(1).slice(start, 256).to_pylist()]
+            for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                texts = [t or "" for t in batch.column(1).slice(start, _TEXTS_AT_ONCE).to_pylist()]
                 encoded = codec.encode(texts)
                 decoded = codec.processor.decode(encoded, num_threads=1)
                 starts, ends = codec.spans(texts, encoded)
