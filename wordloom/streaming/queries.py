@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.plans.common import default_settings
 from wordloom.settings import scratch_dir
-from wordloom.sources.tables import table_path
 from wordloom.streaming import lines as S
 
 
 def _stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    # a pattern, because a stream takes no single file as its path; it fits a file and a folder of part files
-    return S.line_stream(spark, table_path(tables_dir, "corpus_lines") + "*", max_files_per_trigger=max_files_per_trigger)
+    # the pattern fits one file, a folder of part files and files that arrive beside each other
+    return S.line_stream(spark, f"{tables_dir.rstrip('/')}/corpus_lines*.parquet", max_files_per_trigger=max_files_per_trigger)
 
 
 def streaming_line_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
