@@ -11,7 +11,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from wordloom.plans.requests import served_report_requests
+from wordloom.plans.requests import report_request_reports, served_report_requests
 
 SCOPES = {"corpus", "collection", "work", "lang"}
 
@@ -81,3 +81,15 @@ def test_served_requests_match_brute_force(spark, data_root, tmp_path, name):
     }
     assert {f"request_id={k}" for k, v in want.items() if v} <= written
     assert (tmp_path / "quarantine").exists()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_files_hold_every_ranked_row_with_its_separator(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    seps = dict(pd.read_parquet(f"{tables}/report_requests.parquet")[["request_id", "sep"]].itertuples(index=False))
+    texts: dict[int, str] = {}
+    for row in served_report_requests(spark, tables).orderBy("request_id", "rank").collect():
+        texts[row.request_id] = texts.get(row.request_id, "") + f"{row.rank}: {row.word}{seps[row.request_id]}{row.cnt}\n"
+    expected = {(i, n, line) for i, text in texts.items() for n, line in enumerate(text[:-1].split("\n"), 1)}
+    found = [tuple(r) for r in report_request_reports(spark, tables).collect()]
+    assert len(found) == len(expected) and set(found) == expected

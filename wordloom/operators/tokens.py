@@ -131,6 +131,19 @@ def kept_positioned_words(lines: DataFrame, keys: Sequence[str], text: str = "te
     return toks.where(cond)
 
 
+def neighbouring_words(lines: DataFrame, text: str = "text",
+                       settings: CleaningSettings = CleaningSettings()) -> DataFrame:
+    """``(first, second)`` for every two kept tokens that follow each other in a line."""
+    pieces = F.filter(F.split(clean_text(text, settings), TOKEN_SPLIT_REGEX), lambda x: x != F.lit(""))
+    tokens = lines.select(pieces.alias("tokens"))
+    pairs = F.arrays_zip(F.col("tokens").alias("first"), F.slice("tokens", 2, F.greatest(F.size("tokens"), F.lit(0))).alias("second"))
+    found = tokens.select(F.inline(pairs)).where(F.col("second").isNotNull())
+    for side in ("first", "second"):
+        found = found.where(min_length_filter(F.col(side), settings.min_length)
+                            & stop_word_filter(F.col(side), settings.stop_words))
+    return found
+
+
 def split_lines(docs: DataFrame, text: str = "text", out: str = "text") -> DataFrame:
     """One row per line of a multi-line text column (LF, CRLF or lone CR end a line),
     so that patterns with ``^`` and ``$`` see one line at a time."""

@@ -187,3 +187,17 @@ def _write_reports(spark: SparkSession, ranked: DataFrame, valid: DataFrame, out
             .text(f"{root}/compression={codec}")
         )
 
+
+def report_request_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``(request_id, line_no, line)``: every served request's report file, read back.
+
+    The files are those of :func:`served_report_requests`.  A task holds one report at a
+    time, which has at most the rows its request asks for.  Only LF ends a line.
+    """
+    root = (out_dir or scratch_dir(spark, "request-reports")).rstrip("/")
+    if served_report_requests(spark, tables_dir, root).isEmpty():
+        return spark.createDataFrame([], "request_id bigint, line_no bigint, line string")
+    files = spark.read.schema("value string, compression string, request_id bigint").text(root, wholetext=True)
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)
+    return files.select("request_id", F.posexplode(lines).alias("pos", "line")).select(
+        "request_id", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

@@ -268,6 +268,39 @@ CORPUS_TOKENS = (
     "SELECT * FROM toks WHERE length(word) >= 3 AND word NOT IN (SELECT entry FROM stop)"
 )
 
+# -- passages and past rankings ------------------------------------------------
+
+WORD_INDEX = (
+    "SELECT word, path, byte_offset, list(pos ORDER BY pos) AS positions FROM (" + CORPUS_TOKENS
+    + ") t GROUP BY word, path, byte_offset"
+)
+
+CORPUS_COLLOCATIONS = (
+    "WITH toks AS (" + CORPUS_TOKENS + "),\n"
+    "pairs AS (SELECT a.word AS first, b.word AS second, count(*)::DOUBLE AS o FROM toks a JOIN toks b "
+    "ON a.path = b.path AND a.byte_offset = b.byte_offset AND b.pos = a.pos + 1 GROUP BY ALL),\n"
+    "sums AS (SELECT *, sum(o) OVER (PARTITION BY first) AS r, sum(o) OVER (PARTITION BY second) AS c, "
+    "sum(o) OVER () AS n FROM pairs),\n"
+    "cells AS (SELECT first, second, o AS cnt, r * c / n AS chance, unnest([o, r - o, c - o, n - r - c + o]) AS seen, "
+    "unnest([r * c / n, r * (n - c) / n, (n - r) * c / n, (n - r) * (n - c) / n]) AS expected FROM sums),\n"
+    "scores AS (SELECT first, second, cnt, round(2 * sum(CASE WHEN seen > 0 THEN seen * ln(seen / expected) ELSE 0 END), 6) "
+    "AS score FROM cells WHERE cnt > chance GROUP BY first, second, cnt)\n"
+    "SELECT row_number() OVER (ORDER BY score DESC, first, second) AS rank, first, second, cnt::BIGINT AS cnt, score "
+    "FROM scores ORDER BY rank LIMIT 100"
+)
+
+REPORT_HISTORY = (
+    "WITH months AS (SELECT unnest(generate_series(date_trunc('month', min(ingested_at)::TIMESTAMP), "
+    "date_trunc('month', max(ingested_at)::TIMESTAMP), INTERVAL 1 MONTH)) AS month FROM corpus_lines),\n"
+    "seen AS (SELECT m.month, c.* FROM months m JOIN corpus_lines c ON c.ingested_at::TIMESTAMP < m.month + INTERVAL 1 MONTH),\n"
+    "latest AS (SELECT * FROM seen QUALIFY file_modified_at = max(file_modified_at) OVER (PARTITION BY month, path)),\n"
+    "cur AS (SELECT * FROM latest QUALIFY row_number() OVER (PARTITION BY month, path, byte_offset "
+    "ORDER BY ingested_at DESC, line_id DESC) = 1),\n" + _stop("stop_en", "stop") + ",\n"
+    "counts AS (SELECT month, word, count(*) AS cnt FROM (" + _kept("cur", "month") + ") k GROUP BY month, word)\n"
+    "SELECT month::DATE AS month, row_number() OVER (PARTITION BY month ORDER BY cnt DESC, word) AS rank, word, cnt "
+    "FROM counts QUALIFY rank <= 100"
+)
+
 # -- ingestion profiles ----------------------------------------------------------
 
 CURRENT_CORPUS_LINES = "WITH" + _CURRENT + " SELECT * FROM cur"
