@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.plans.common import utc_day
+from wordloom.settings import scratch_dir
 from wordloom.streaming.lines import (
     DEFAULT_BUCKETS,
     LINE_COLUMNS,
@@ -55,6 +56,22 @@ def applied_batches(spark: SparkSession, target_dir: str) -> set[tuple[int, str]
         raise
 
 
+def _dealt_by_day(lines: DataFrame, batches: list[tuple[int, int, int]]) -> DataFrame:
+    """The lines of ``batches``, stored once in a folder per day.
+
+    The input holds days in any order, so every batch would otherwise scan all of it.
+    Ranges over day and line id split large days between tasks and give small ones few files.
+    """
+    spark = lines.sparkSession
+    folder = scratch_dir(spark, "lines-by-day")
+    # a plain range on the column, so the scan skips row groups before and after the batches
+    start, end = (F.timestamp_micros(F.lit(day * _DAY_US)) for day in (batches[0][0], batches[-1][1] + 1))
+    (lines.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
+     .select(*LINE_COLUMNS, F.unix_date(utc_day("ingested_at")).alias("day"))
+     .repartitionByRange("day", "line_id").write.partitionBy("day").parquet(folder))
+    return spark.read.schema(LINES_SCHEMA + ", day int").parquet(folder)
+
+
 def apply_in_day_batches(spark: SparkSession, lines: DataFrame, target_dir: str,
                          days_per_batch: int = 1, stop_after: int | None = None,
                          n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -64,17 +81,10 @@ def apply_in_day_batches(spark: SparkSession, lines: DataFrame, target_dir: str,
     """
     root = target_dir.rstrip("/")
     done = applied_batches(spark, root)
-    applied = 0
-    for first, last, rows in day_batches(lines, days_per_batch):
-        if (last, f"{first}:{rows}") in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        # a plain range on the column, so the scan skips row groups (or day
-        # partitions) outside the batch
-        start = F.timestamp_micros(F.lit(first * _DAY_US))
-        end = F.timestamp_micros(F.lit((last + 1) * _DAY_US))
-        batch = lines.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end)).select(*LINE_COLUMNS)
+    pending = [b for b in day_batches(lines, days_per_batch) if (b[1], f"{b[0]}:{b[2]}") not in done][:stop_after]
+    by_day = _dealt_by_day(lines, pending) if pending else None
+    for first, last, rows in pending:
+        batch = by_day.where(F.col("day").between(first, last)).select(*LINE_COLUMNS)
         batch = batch.withColumn("bucket", state_bucket(n_buckets)).persist()
         buckets = sorted(r.bucket for r in batch.select("bucket").distinct().collect())  # at most n_buckets
         prev = read_buckets(spark, f"{root}/lines", buckets, LINES_SCHEMA)
@@ -85,7 +95,6 @@ def apply_in_day_batches(spark: SparkSession, lines: DataFrame, target_dir: str,
             f"{root}/applied/day={last}"
         )
         batch.unpersist()
-        applied += 1
     try:
         current = spark.read.schema(LINES_SCHEMA + ", bucket int").parquet(f"{root}/lines")
     except Exception as exc:
