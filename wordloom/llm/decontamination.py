@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wordloom.llm.columns import let, windows
 from wordloom.llm.lineage import cut
+from wordloom.operators.joins import with_known_size
 
 NUMBER, NAME, UNIT = "0", "@", "%"
 _MARKS = ".,;:!?\"'()[]{}“”„«»‘’…*_`"
@@ -79,7 +80,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     Windows of documents meet those of the benchmark in one hash join, which ships the
     benchmark to the documents as long as Spark finds it small.  Values are looked up
-    only in documents that have enough windows of an item with placeholders.
+    only in documents that have enough windows of an item with placeholders; those pairs
+    are shipped to the texts likewise.
     """
     texts = documents.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"))
@@ -92,8 +94,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     met = runs.join(items, "hash").groupBy("doc", "version", "item", "hash").agg(
         F.min("at").alias("at"), F.first("values").alias("values"))
     held = F.when(F.size("values") > 0, F.struct("at", "values"))
-    pairs = cut(met.groupBy("doc", "version", "item").agg(F.count("*").alias("matched"), F.collect_list(held).alias("held"))
-                .join(sizes, F.col("item") == F.col("sized")).where(F.col("matched") >= share * F.col("n_windows")))
+    pairs = with_known_size(cut(met.groupBy("doc", "version", "item").agg(F.count("*").alias("matched"), F.collect_list(held).alias("held"))
+                .join(sizes, F.col("item") == F.col("sized")).where(F.col("matched") >= share * F.col("n_windows"))))
     exact = pairs.where(F.size("held") == 0).withColumn("same_values", F.lit(True))
     filled = _with_equal_slots(texts, pairs.where(F.size("held") > 0), width)
     return (exact.select(*filled.columns).union(filled).groupBy(F.col("doc").alias(id_col), F.col("item").alias(item_col))
