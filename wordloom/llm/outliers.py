@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wordloom.llm.columns import SPACES, count_of, let, windows, words
 from wordloom.llm.lineage import cut
+from wordloom.operators.joins import with_known_size
 
 SYMBOLS = "#*$%&|<>"
 #: Transformed statistics, each with the spread below which differences don't matter.
@@ -94,23 +95,25 @@ def _with_group(rows: DataFrame, names: list[str], least: int) -> DataFrame:
     levels = sizes.join(sizes.groupBy(names[0]).agg(F.sum("n0").alias("n1")), names[0])
     key = F.when(F.col("n0") >= least, F.concat_ws("\x1f", F.lit("2"), *names)).when(
         F.col("n1") >= least, F.concat_ws("\x1f", F.lit("1"), names[0])).otherwise("0")
-    return rows.join(levels.select(*names, key.alias("key")), names)
+    return rows.join(with_known_size(levels.select(*names, key.alias("key"))), names)
 
 
 def _estimate(rows: DataFrame, share: float, steps: int) -> DataFrame:
     """One row per key with means and the Cholesky factor of the covariance.
 
     The first distances come from medians; each step keeps the ``share`` of documents
-    that lie closest and estimates anew from them.
+    that lie closest and estimates anew from them.  Tables with a row per key are joined
+    with their size known, so that Spark ships them to the documents and a key with very
+    many documents stays spread over all tasks.
     """
     names = list(FLOORS)
     medians = rows.groupBy("key").agg(*(F.percentile_approx(n, 0.5, 1000).cast("double").alias(f"m_{n}") for n in names))
-    shape = medians.select("*", *_cholesky(lambda i, j: F.lit(0.0)))
+    shape = with_known_size(medians.select("*", *_cholesky(lambda i, j: F.lit(0.0))))
     for _ in range(steps):
         near = _with_distance(rows, shape)
-        limit = near.groupBy("key").agg(F.percentile_approx("distance", share, 1000).alias("limit"))
+        limit = with_known_size(near.groupBy("key").agg(F.percentile_approx("distance", share, 1000).alias("limit")))
         core = near.join(limit, "key").where("distance <= limit")
-        shape = cut(_moments(core))
+        shape = with_known_size(cut(_moments(core)))
     return shape
 
 
