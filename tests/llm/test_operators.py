@@ -83,6 +83,18 @@ def test_leaks_are_found_with_other_numbers_but_not_with_other_meaning(spark):
     assert sorted((r.doc_id, r.item_id, r.same_values) for r in found) == [(0, 1, True), (1, 1, False)]
 
 
+def test_copies_are_found_beside_marks_and_sentences_of_the_same_form(spark):
+    items = ["we gave 3 apples to Peter, who : gave 4 apples to * Maria and then 3 pears to Peter and 4 to Maria again",
+             "so the old clerk wrote that 3 red boats and 5 blue boats left the port before 3 red boats came back"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    earlier = "that 8 red boats and 8 blue boats left the port"
+    texts = [items[0], f"* {items[0]}", f"« : » {items[0].replace('Peter,', 'Peter')}", f"{earlier} . {items[1]}",
+             f"{earlier} . {items[1].replace('3', '7')}", items[1].replace("3 red boats came", "4 red boats came")]
+    found = decontamination.contaminated(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.same_values) for r in found) == [
+        (0, 0, True), (1, 0, True), (2, 0, True), (3, 1, True), (4, 1, False)]
+
+
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_archives_return_every_page(spark, scratch, compression):
     html = [None, "", "<p>é</p>", "<p>é</p>", "WARC/1.0\r\n\r\n", "x" * 5000, "<p>é</p>"]

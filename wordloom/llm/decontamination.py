@@ -55,16 +55,22 @@ def template_windows(text: Column, width: int) -> Column:
     return F.when(text.rlike(r"\S"), let(_tokens(template(text)), runs))
 
 
-def held_values(text: Column, starts: Column, width: int) -> Column:
-    """For each of ``starts`` the words of the text behind the placeholders of that run."""
-    def values(parts: Column) -> Column:
-        def held(start: Column) -> Column:
-            raw = F.slice(parts["raw"], start + 1, width)
-            return F.filter(F.transform(F.slice(parts["words"], start + 1, width), lambda w, k: F.when(
-                w.isin(NUMBER, NAME, UNIT), F.lower(F.get(raw, k)))), lambda v: v.isNotNull())
-        return F.transform(starts, held)
+def _values(text: Column) -> Column:
+    """The words of a text in small letters, without the marks around them.
 
-    return let(F.struct(_tokens(template(text)).alias("words"), _tokens(text).alias("raw")), values)
+    Words made only of marks are left out, as in :func:`template`, so places agree.
+    """
+    marks = "[" + "".join("\\" + m for m in _MARKS) + "]+"
+    return _tokens(F.lower(F.regexp_replace(text, rf"(?<!\S){marks}|{marks}(?!\S)", "")))
+
+
+def _slots(text: Column, start: Column, width: int) -> Column:
+    """``(k, value)`` of the placeholders in the run that begins at ``start``."""
+    def held(parts: Column) -> Column:
+        return F.filter(F.transform(F.slice(parts["words"], start + 1, width), lambda w, k: F.when(
+            w.isin(NUMBER, NAME, UNIT), F.struct(k.alias("k"), F.get(parts["values"], start + k).alias("value")))), lambda v: v.isNotNull())
+
+    return let(F.struct(_tokens(template(text)).alias("words"), _values(text).alias("values")), held)
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -73,7 +79,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     A document contains an item if it has at least ``share`` of the item's distinct
     template windows and the placeholders agree: each number, name or unit of the item
-    stands for one in the document throughout, and the other way round.  Returns
+    stands for one in the document throughout, and the other way round.  Where windows
+    occur several times, it is enough that they agree in one place.  Returns
     ``(id, item, matched, n_windows, same_values)``, one row per pair; ``same_values``
     is false for questions with other values.  Null and blank texts, and rows with a
     null id, are in no pair; repeated rows count once.
@@ -86,30 +93,61 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     texts = documents.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"))
     wanted = benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
-    items = (wanted.select("item", "text", F.posexplode(template_windows(F.col("text"), width)).alias("at", "hash"))
-             .select("item", "hash", F.get(held_values(F.col("text"), F.array("at"), width), F.lit(0)).alias("values"))
-             .groupBy("item", "hash").agg(F.first("values").alias("values")))
-    sizes = items.groupBy(F.col("item").alias("sized")).agg(F.count("*").alias("n_windows"))
-    runs = texts.select("doc", "version", F.posexplode(template_windows(F.col("text"), width)).alias("at", "hash"))
-    met = runs.join(items, "hash").groupBy("doc", "version", "item", "hash").agg(
-        F.min("at").alias("at"), F.first("values").alias("values"))
-    held = F.when(F.size("values") > 0, F.struct("at", "values"))
-    pairs = with_known_size(cut(met.groupBy("doc", "version", "item").agg(F.count("*").alias("matched"), F.collect_list(held).alias("held"))
+    items = cut(wanted.select("item", "text", F.posexplode(template_windows(F.col("text"), width)).alias("at", "hash"))
+                .select("item", "hash", "at", _slots(F.col("text"), F.col("at"), width).alias("slots")))
+    sizes = items.groupBy(F.col("item").alias("sized")).agg(
+        F.count_distinct("hash").alias("n_windows"), F.max(F.size("slots") > 0).alias("open"))
+    runs = texts.select("doc", "version", F.explode(template_windows(F.col("text"), width)).alias("hash"))
+    met = runs.join(items.select("item", "hash").distinct(), "hash").groupBy("doc", "version", "item", "hash").agg(F.lit(1).alias("one"))
+    pairs = with_known_size(cut(met.groupBy("doc", "version", "item").agg(F.count("*").alias("matched"))
                 .join(sizes, F.col("item") == F.col("sized")).where(F.col("matched") >= share * F.col("n_windows"))))
-    exact = pairs.where(F.size("held") == 0).withColumn("same_values", F.lit(True))
-    filled = _with_equal_slots(texts, pairs.where(F.size("held") > 0), width)
+    exact = pairs.where(~F.col("open")).withColumn("same_values", F.lit(True))
+    places = items.groupBy("item").agg(F.collect_set(F.struct("at", "hash", "slots")).alias("places"))
+    filled = _with_equal_slots(texts, with_known_size(pairs.where("open").join(places, "item")), width, share)
     return (exact.select(*filled.columns).union(filled).groupBy(F.col("doc").alias(id_col), F.col("item").alias(item_col))
             .agg(F.max("matched").alias("matched"), F.max("n_windows").alias("n_windows"), F.max("same_values").alias("same_values")))
 
 
-def _with_equal_slots(texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """The pairs whose placeholders map one to one, and whether all values are equal."""
-    own = held_values(F.col("text"), F.transform("held", lambda h: h["at"]), width)
-    slots = F.flatten(F.zip_with("held", own, lambda h, v: F.arrays_zip(h["values"].alias("item"), v.alias("doc"))))
-    found = pairs.join(texts, ["doc", "version"]).select("doc", "item", "matched", "n_windows", F.array_distinct(slots).alias("slots"))
-
-    def distinct(side: str) -> Column:
-        return F.size(F.array_distinct(F.transform("slots", lambda s: s[side])))
+def _with_equal_slots(texts: DataFrame, pairs: DataFrame, width: int, share: float) -> DataFrame:
+    """The pairs whose placeholders map one to one, and whether all values are equal.
 
-    return (found.where((distinct("item") == F.size("slots")) & (distinct("doc") == F.size("slots")))
-            .select("doc", "item", "matched", "n_windows", F.forall("slots", lambda s: s["item"] == s["doc"]).alias("same_values")))
+    A copy keeps its distance from the item's places.  So for each distance at which a
+    window occurs, every window is read where it lies closest to that distance.  The
+    values have to agree in all windows, or in those near by if they are enough.
+    """
+    wanted = F.transform("places", lambda w: w["hash"])
+    hits = let(template_windows(F.col("text"), width), lambda hashes: F.filter(
+        F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))), lambda h: F.array_contains(wanted, h["hash"])))
+    met = let(hits, lambda found: F.filter(F.transform("places", lambda w: F.struct(
+        w["at"].alias("at"), w["hash"].alias("hash"), w["slots"].alias("slots"),
+        F.transform(F.filter(found, lambda h: h["hash"] == w["hash"]), lambda h: h["at"] - w["at"]).alias("shifts"))),
+        lambda w: F.size(w["shifts"]) > 0))
+
+    def readings(parts: Column) -> Column:
+        def placed(shift: Column) -> Column:
+            def closest(w: Column) -> Column:
+                best = F.array_min(F.transform(w["shifts"], lambda s: F.struct(F.abs(s - shift).alias("away"), s.alias("shift"))))
+                return let(best, lambda b: F.struct(w["hash"].alias("hash"), b["away"].alias("away"), F.transform(w["slots"], lambda v: F.struct(
+                    v["value"].alias("item"), F.get(parts["values"], w["at"] + b["shift"] + v["k"]).alias("doc"))).alias("slots")))
+
+            return let(F.transform(parts["met"], closest), lambda all_: F.array(all_, F.filter(all_, lambda w: w["away"] <= F.size("places"))))
+
+        enough = F.flatten(F.transform(F.array_distinct(F.flatten(F.transform(parts["met"], lambda w: w["shifts"]))), placed))
+        return F.filter(F.transform(enough, lambda ws: F.when(
+            F.size(F.array_distinct(F.transform(ws, lambda w: w["hash"]))) >= share * F.col("n_windows"),
+            _agreement(F.array_distinct(F.flatten(F.transform(ws, lambda w: w["slots"])))))), lambda same: same.isNotNull())
+
+    found = pairs.join(texts, ["doc", "version"]).select("doc", "item", "matched", "n_windows", let(
+        F.struct(met.alias("met"), _values(F.col("text")).alias("values")), readings).alias("same"))
+    return found.where(F.size("same") > 0).select("doc", "item", "matched", "n_windows", F.array_max("same").alias("same_values"))
+
+
+def _agreement(slots: Column) -> Column:
+    """Whether all values are equal; null if they don't map one to one."""
+    def judged(pairs: Column) -> Column:
+        def apart(side: str) -> Column:
+            return F.size(F.array_distinct(F.transform(pairs, lambda s: s[side]))) == F.size(pairs)
+
+        return F.when(apart("item") & apart("doc"), F.forall(pairs, lambda s: s["item"] == s["doc"]))
+
+    return let(slots, judged)
