@@ -95,6 +95,15 @@ def test_copies_are_found_beside_marks_and_sentences_of_the_same_form(spark):
         (0, 0, True), (1, 0, True), (2, 0, True), (3, 1, True), (4, 1, False)]
 
 
+def test_copies_with_other_names_at_sentence_starts_or_in_small_letters_are_found(spark):
+    item = "Peter has 5 apples and gives 2 to Maria. Maria eats one of them. Peter buys 7 more, how many does Peter have?"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    other = item.replace("Peter", "Anton").replace("Maria", "Berta")
+    texts = [other, item.lower(), other.replace("does Anton", "does Berta"), f"A question: {item}"]
+    found = decontamination.contaminated(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.same_values) for r in found) == [(0, False), (1, True), (3, True)]
+
+
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_archives_return_every_page(spark, scratch, compression):
     html = [None, "", "<p>é</p>", "<p>é</p>", "WARC/1.0\r\n\r\n", "x" * 5000, "<p>é</p>"]

@@ -20,13 +20,18 @@ _UNITS = ("mm|cm|dm|m|km|in|ft|yd|mi|mg|g|kg|t|lb|oz|ml|cl|l|s|sec|min|h|hr|hour
           "usd|eur|gbp|kmh|mph|kw|kwh|w|v|a|hz|c|f|k")
 
 
-def template(text: Column) -> Column:
+#: Capitalised words inside a sentence, and anywhere.
+_INSIDE = r"(?<=[\p{L}\p{N},;]\s)\p{Lu}[\p{Ll}\p{M}'-]+"
+_ANYWHERE = r"(?<![\p{L}\p{M}\p{N}'-])\p{Lu}[\p{Ll}\p{M}'-]+"
+
+
+def template(text: Column, names: str | None = _INSIDE) -> Column:
     """The words of a text in small letters, with placeholders for numbers, names and units.
 
-    Names are capitalised words inside a sentence.  The text keeps its spaces, so the
-    result has a word for every word of the text.
+    Names are what the pattern ``names`` finds.  The text keeps its spaces, so the
+    result has a word for every word of the text that isn't made only of marks.
     """
-    named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;]\s)\p{Lu}[\p{Ll}\p{M}'-]+", NAME)
+    named = F.regexp_replace(text, names, NAME) if names else text
     plain = F.lower(F.translate(named, _MARKS, ""))
 
     def numbered(words: Column) -> Column:
@@ -42,9 +47,12 @@ def _tokens(text: Column) -> Column:
 
 
 def template_windows(text: Column, width: int) -> Column:
-    """A hash for every run of ``width`` template words, in order.
+    """``(at, hash, run)`` for every run of ``width`` template words.
 
-    A shorter text has one run with all its words; one without words has none.
+    A word that begins a sentence may be a name, and a copy may be in small letters.
+    So each run is read in up to three ways: with placeholders for capitalised words
+    inside sentences, for all capitalised words, and for none.  Ways that don't differ
+    count once; ``run`` is the hash of the first way.  A shorter text has one run with all its words; one without words has none.
     """
     def runs(words: Column) -> Column:
         def run(i: Column) -> Column:
@@ -52,7 +60,17 @@ def template_windows(text: Column, width: int) -> Column:
 
         return F.when(F.size(words) >= width, windows(words, width, run)).otherwise(F.array(run(F.lit(0))))
 
-    return F.when(text.rlike(r"\S"), let(_tokens(template(text)), runs))
+    def ways(inside: Column) -> Column:
+        def placed(hashes: Column) -> Column:
+            return F.transform(hashes, lambda h, i: F.struct(i.alias("at"), h.alias("hash"), F.get(inside, i).alias("run")))
+
+        def other(names: str | None) -> Column:
+            return F.filter(placed(let(_tokens(template(text, names)), runs)), lambda w: w["hash"] != w["run"])
+
+        more = F.concat(placed(inside), other(_ANYWHERE), other(None))
+        return F.when(text.rlike(r"\p{Lu}"), more).otherwise(placed(inside))
+
+    return F.when(text.rlike(r"\S"), let(let(_tokens(template(text)), runs), ways))
 
 
 def _values(text: Column) -> Column:
@@ -65,12 +83,24 @@ def _values(text: Column) -> Column:
 
 
 def _slots(text: Column, start: Column, width: int) -> Column:
-    """``(k, value)`` of the placeholders in the run that begins at ``start``."""
+    """``(k, value, bound)`` of the placeholders in the run that begins at ``start``.
+
+    Capitalised words that stand only at the beginning of sentences may be names or not;
+    they aren't ``bound`` to stand for the same word throughout.
+    """
     def held(parts: Column) -> Column:
-        return F.filter(F.transform(F.slice(parts["words"], start + 1, width), lambda w, k: F.when(
-            w.isin(NUMBER, NAME, UNIT), F.struct(k.alias("k"), F.get(parts["values"], start + k).alias("value")))), lambda v: v.isNotNull())
+        def slot(w: Column, k: Column) -> Column:
+            value = F.get(parts["values"], start + k)
+            bound = F.get(parts["inside"], start + k).isin(NUMBER, NAME, UNIT) | F.array_contains(parts["names"], value)
+            return F.when(w.isin(NUMBER, NAME, UNIT), F.struct(k.alias("k"), value.alias("value"), bound.alias("bound")))
+
+        return F.filter(F.transform(F.slice(parts["words"], start + 1, width), slot), lambda v: v.isNotNull())
+
+    def named(parts: Column) -> Column:
+        names = F.filter(parts["values"], lambda v, i: F.get(parts["inside"], i) == NAME)
+        return let(F.struct(parts["words"].alias("words"), parts["inside"].alias("inside"), parts["values"].alias("values"), names.alias("names")), held)
 
-    return let(F.struct(_tokens(template(text)).alias("words"), _values(text).alias("values")), held)
+    return let(F.struct(_tokens(template(text, _ANYWHERE)).alias("words"), _tokens(template(text)).alias("inside"), _values(text).alias("values")), named)
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -93,60 +123,60 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     texts = documents.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"))
     wanted = benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
-    items = cut(wanted.select("item", "text", F.posexplode(template_windows(F.col("text"), width)).alias("at", "hash"))
-                .select("item", "hash", "at", _slots(F.col("text"), F.col("at"), width).alias("slots")))
+    items = cut(wanted.select("item", "text", F.explode(template_windows(F.col("text"), width)).alias("w"))
+                .select("item", "w.*", _slots(F.col("text"), F.col("w.at"), width).alias("slots")))
     sizes = items.groupBy(F.col("item").alias("sized")).agg(
-        F.count_distinct("hash").alias("n_windows"), F.max(F.size("slots") > 0).alias("open"))
-    runs = texts.select("doc", "version", F.explode(template_windows(F.col("text"), width)).alias("hash"))
-    met = runs.join(items.select("item", "hash").distinct(), "hash").groupBy("doc", "version", "item", "hash").agg(F.lit(1).alias("one"))
+        F.count_distinct("run").alias("n_windows"), F.max(F.size("slots") > 0).alias("open"))
+    runs = texts.select("doc", "version", F.explode(F.transform(template_windows(F.col("text"), width), lambda w: w["hash"])).alias("hash"))
+    met = runs.join(items.select("item", "hash", "run").distinct(), "hash").groupBy("doc", "version", "item", "run").agg(F.lit(1).alias("one"))
     pairs = with_known_size(cut(met.groupBy("doc", "version", "item").agg(F.count("*").alias("matched"))
                 .join(sizes, F.col("item") == F.col("sized")).where(F.col("matched") >= share * F.col("n_windows"))))
     exact = pairs.where(~F.col("open")).withColumn("same_values", F.lit(True))
-    places = items.groupBy("item").agg(F.collect_set(F.struct("at", "hash", "slots")).alias("places"))
-    filled = _with_equal_slots(texts, with_known_size(pairs.where("open").join(places, "item")), width, share)
+    places = with_known_size(items.groupBy("item", "at", "run", "slots").agg(F.collect_set("hash").alias("hashes"))
+                             .groupBy("item").agg(F.collect_list(F.struct("at", "run", "hashes", "slots")).alias("places")))
+    filled = _with_equal_slots(pairs.where("open").join(texts, ["doc", "version"]).join(places, "item"), width, share)
     return (exact.select(*filled.columns).union(filled).groupBy(F.col("doc").alias(id_col), F.col("item").alias(item_col))
             .agg(F.max("matched").alias("matched"), F.max("n_windows").alias("n_windows"), F.max("same_values").alias("same_values")))
 
 
-def _with_equal_slots(texts: DataFrame, pairs: DataFrame, width: int, share: float) -> DataFrame:
+def _with_equal_slots(pairs: DataFrame, width: int, share: float) -> DataFrame:
     """The pairs whose placeholders map one to one, and whether all values are equal.
 
     A copy keeps its distance from the item's places.  So for each distance at which a
     window occurs, every window is read where it lies closest to that distance.  The
     values have to agree in all windows, or in those near by if they are enough.
     """
-    wanted = F.transform("places", lambda w: w["hash"])
-    hits = let(template_windows(F.col("text"), width), lambda hashes: F.filter(
-        F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))), lambda h: F.array_contains(wanted, h["hash"])))
+    hits = let(F.flatten(F.transform("places", lambda w: w["hashes"])), lambda wanted: F.filter(
+        template_windows(F.col("text"), width), lambda h: F.array_contains(wanted, h["hash"])))
     met = let(hits, lambda found: F.filter(F.transform("places", lambda w: F.struct(
-        w["at"].alias("at"), w["hash"].alias("hash"), w["slots"].alias("slots"),
-        F.transform(F.filter(found, lambda h: h["hash"] == w["hash"]), lambda h: h["at"] - w["at"]).alias("shifts"))),
+        w["at"].alias("at"), w["run"].alias("run"), w["slots"].alias("slots"), F.array_distinct(F.transform(
+            F.filter(found, lambda h: F.array_contains(w["hashes"], h["hash"])), lambda h: h["at"] - w["at"])).alias("shifts"))),
         lambda w: F.size(w["shifts"]) > 0))
 
     def readings(parts: Column) -> Column:
         def placed(shift: Column) -> Column:
             def closest(w: Column) -> Column:
                 best = F.array_min(F.transform(w["shifts"], lambda s: F.struct(F.abs(s - shift).alias("away"), s.alias("shift"))))
-                return let(best, lambda b: F.struct(w["hash"].alias("hash"), b["away"].alias("away"), F.transform(w["slots"], lambda v: F.struct(
-                    v["value"].alias("item"), F.get(parts["values"], w["at"] + b["shift"] + v["k"]).alias("doc"))).alias("slots")))
+                return let(best, lambda b: F.struct(w["run"].alias("run"), b["away"].alias("away"), F.transform(w["slots"], lambda v: F.struct(
+                    v["bound"].alias("bound"), v["value"].alias("item"), F.get(parts["values"], w["at"] + b["shift"] + v["k"]).alias("doc"))).alias("slots")))
 
             return let(F.transform(parts["met"], closest), lambda all_: F.array(all_, F.filter(all_, lambda w: w["away"] <= F.size("places"))))
 
         enough = F.flatten(F.transform(F.array_distinct(F.flatten(F.transform(parts["met"], lambda w: w["shifts"]))), placed))
         return F.filter(F.transform(enough, lambda ws: F.when(
-            F.size(F.array_distinct(F.transform(ws, lambda w: w["hash"]))) >= share * F.col("n_windows"),
+            F.size(F.array_distinct(F.transform(ws, lambda w: w["run"]))) >= share * F.col("n_windows"),
             _agreement(F.array_distinct(F.flatten(F.transform(ws, lambda w: w["slots"])))))), lambda same: same.isNotNull())
 
-    found = pairs.join(texts, ["doc", "version"]).select("doc", "item", "matched", "n_windows", let(
+    found = pairs.select("doc", "item", "matched", "n_windows", let(
         F.struct(met.alias("met"), _values(F.col("text")).alias("values")), readings).alias("same"))
     return found.where(F.size("same") > 0).select("doc", "item", "matched", "n_windows", F.array_max("same").alias("same_values"))
 
 
 def _agreement(slots: Column) -> Column:
-    """Whether all values are equal; null if they don't map one to one."""
+    """Whether all values are equal; null if the bound ones don't map one to one."""
     def judged(pairs: Column) -> Column:
         def apart(side: str) -> Column:
-            return F.size(F.array_distinct(F.transform(pairs, lambda s: s[side]))) == F.size(pairs)
+            return let(F.filter(pairs, lambda s: s["bound"]), lambda b: F.size(F.array_distinct(F.transform(b, lambda s: s[side]))) == F.size(b))
 
         return F.when(apart("item") & apart("doc"), F.forall(pairs, lambda s: s["item"] == s["doc"]))
 
