@@ -159,6 +159,19 @@ def test_statistics_equal_brute_force_and_junk_is_rejected(spark):
     assert all(r.kept for r in found[:150]) and not any(r.kept for r in found[150:153])
 
 
+def test_outliers_are_rejected_when_they_are_a_third_of_their_group(spark):
+    chance = random.Random(11)
+
+    def prose(symbols):
+        words = ["".join(chance.choices("abcdefgh", k=chance.randint(2, 8))) for _ in range(chance.randint(60, 300))]
+        return " ".join(w + "#" * chance.randint(1, 5) if chance.random() < symbols else w for w in words)
+
+    texts = [prose(0.0) for _ in range(200)] + [prose(chance.uniform(0.5, 1.0)) for _ in range(100)]
+    found = outliers.robust_outliers(documents(spark, texts)).orderBy("doc_id").collect()
+    assert not any(r.base_failed for r in found)
+    assert all(r.kept for r in found[:200]) and not any(r.kept for r in found[200:])
+
+
 def test_url_rules_and_spread_of_distrust(spark):
     link = '<a href="http://{}/x">'.format
     pages = [(1, "http://A.Example.com/en/1?q", ""), (2, "http://www.example.com/en/", ""), (3, "x://b.com/", ""), (4, None, None),

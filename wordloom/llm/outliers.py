@@ -1,12 +1,14 @@
 """Rejecting documents whose statistics lie far from their language and source.
 
 Centres and covariances are minimum-covariance-determinant estimates: they rest on
-the half or more of a group's documents that lie closest together, so junk doesn't
-shift what counts as usual.  All steps are DataFrame expressions.
+the half of a group's documents that lie closest together, so junk doesn't shift what
+counts as usual.  All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,7 +67,7 @@ def _vector() -> list[Column]:
 
 
 def robust_outliers(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    groups: tuple[str, ...] = ("lang", "source"), least_group: int = 100, share: float = 0.75,
+                    groups: tuple[str, ...] = ("lang", "source"), least_group: int = 100, share: float = 0.5,
                     steps: int = 3, cutoff: float = CUTOFF) -> DataFrame:
     """Statistics of every document, whether simple limits fail it, and whether it is kept.
 
@@ -109,32 +111,45 @@ def _estimate(rows: DataFrame, share: float, steps: int) -> DataFrame:
     names = list(FLOORS)
     medians = rows.groupBy("key").agg(*(F.percentile_approx(n, 0.5, 1000).cast("double").alias(f"m_{n}") for n in names))
     shape = with_known_size(medians.select("*", *_cholesky(lambda i, j: F.lit(0.0))))
+    factor = _widening(share)
     for _ in range(steps):
         near = _with_distance(rows, shape)
         limit = with_known_size(near.groupBy("key").agg(F.percentile_approx("distance", share, 1000).alias("limit")))
         core = near.join(limit, "key").where("distance <= limit")
-        shape = with_known_size(cut(_moments(core)))
+        shape = with_known_size(cut(_moments(core, factor)))
     return shape
 
 
-def _moments(rows: DataFrame) -> DataFrame:
+def _widening(share: float) -> float:
+    """What covariances of the closest ``share`` of normal rows are multiplied with.
+
+    They leave out the tails: the factor is the share over the chi-squared distribution
+    with two more degrees of freedom at the distance that holds the share.
+    """
+    def below(x: float, more: float = 0.0) -> float:
+        return math.erf(math.sqrt(x / 2)) - math.sqrt(2 * x / math.pi) * math.exp(-x / 2) * (1 + x / 3 + more * x * x / 15)
+
+    low, high = 0.0, 100.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if below(middle) < share else (low, middle)
+    return share / below(high, 1.0)
+
+
+def _moments(rows: DataFrame, factor: float) -> DataFrame:
     names = list(FLOORS)
     pairs = [(a, b) for k, a in enumerate(names) for b in names[:k + 1]]
     sums = rows.groupBy("key").agg(*(F.avg(n).alias(f"m_{n}") for n in names),
                                    *(F.covar_pop(a, b).alias(f"c_{a}_{b}") for a, b in pairs))
-    return sums.select("key", *(f"m_{n}" for n in names), *_cholesky(lambda i, j: F.col(f"c_{names[i]}_{names[j]}")))
+    return sums.select("key", *(f"m_{n}" for n in names), *_cholesky(lambda i, j: factor * F.col(f"c_{names[i]}_{names[j]}")))
 
 
 def _cholesky(covariance) -> list[Column]:
-    """Columns ``l_i_j`` of the lower factor; the floors keep the covariance invertible.
-
-    Covariances of the closest documents are widened by the usual half, as they leave
-    out the tails.
-    """
+    """Columns ``l_i_j`` of the lower factor; the floors keep the covariance invertible."""
     factor: dict[tuple[int, int], Column] = {}
     for i, floor in enumerate(FLOORS.values()):
         for j in range(i + 1):
-            value = 1.5 * covariance(i, j) + (floor**2 if i == j else 0.0)
+            value = covariance(i, j) + (floor**2 if i == j else 0.0)
             for k in range(j):
                 value = value - factor[i, k] * factor[j, k]
             factor[i, j] = F.sqrt(F.greatest(value, F.lit(1e-9))) if i == j else value / factor[j, j]
