@@ -268,3 +268,15 @@ def test_random_strings_are_told_from_ordinary_ones(spark):
     found = secret_scan.find_secrets(documents(spark, [f"x {s} y" for s in strings + ordinary])).orderBy("doc_id").collect()
     hits = [[s.kind for s in r.secrets] == ["random"] for r in found]
     assert sum(hits[:60]) >= 45 and not any(hits[60:])
+
+
+def test_limits_for_random_strings_ignore_copies_and_lone_strings_are_found(spark):
+    # the strings are made up
+    chance = random.Random(12)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    strings = [f"x {''.join(chance.choices(letters, k=40))}a1 y" for _ in range(200)]
+    limits = secret_scan.random_limits(documents(spark, strings))
+    for copied in strings[:6]:
+        assert secret_scan.random_limits(documents(spark, strings + [copied] * 2000)) == limits
+    lone = [f"x {''.join(chance.choices(letters, k=k))}a1 y" for k in (22, 30, 44, 62, 88, 124, 176, 250)]
+    assert sum(len(r.secrets) == 1 for r in secret_scan.find_secrets(documents(spark, lone)).collect()) >= 7

@@ -20,6 +20,8 @@ _ALPHABETS = (("hex", "^[0-9a-fA-F]+$", "0123456789abcdef"), ("base32", "^[A-Z2-
               ("lower36", "^[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
               ("base64", "", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"))
 _BINS = 20
+#: Strings above the lowest bin that it takes to set a limit.
+_ENOUGH = 20
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -94,7 +96,7 @@ def _chance_of_random(token: Column, alphabet: str) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """Long strings of letters and digits with their encoding, length class and chance."""
+    """Long strings of letters and digits with their encoding, length class, hash and chance."""
     def judged(match: Column) -> Column:
         token = F.rtrim(match["text"], F.lit("="))
         kind = F.lit(_ALPHABETS[-1][0])
@@ -104,7 +106,7 @@ def candidates(text: Column) -> Column:
             chance = F.when(token.rlike(form), _chance_of_random(F.lower(token), alphabet)).otherwise(chance)
         size = F.least(F.floor(F.log2(F.char_length(token)) * 2), F.lit(20)).cast("int")
         return F.struct(match["start"].alias("start"), match["end"].alias("end"),
-                        F.concat_ws(":", kind, size.cast("string")).alias("group"), chance.alias("chance"))
+                        F.concat_ws(":", kind, size.cast("string")).alias("group"), F.xxhash64(token).alias("hash"), chance.alias("chance"))
 
     return F.transform(_matches(text, _CANDIDATE), judged)
 
@@ -115,18 +117,39 @@ def random_limits(documents: DataFrame, text_col: str = "text", false_share: flo
     Chances of truly random strings are spread evenly, those of other strings lie near
     0.  The upper half therefore tells how many random strings a group holds, and the
     limit is the lowest at which at most ``false_share`` of the strings above it are in
-    excess of them.  Short strings tell less, so lengths are judged apart.  The result has
-    one entry for each encoding and half octave of length, at most 84.
+    excess of them.  Each distinct string counts once, however often it occurs.  Short
+    strings tell less, so lengths are judged apart; see :func:`_with_neighbours` for those
+    with few strings.  The result has one entry for each encoding and half octave of
+    length, at most 84.
     """
     found = documents.select(F.explode(candidates(F.coalesce(F.col(text_col), F.lit("")))).alias("c"))
-    counted = found.groupBy(F.col("c.group").alias("group"), F.least(F.floor(F.col("c.chance") * _BINS), F.lit(_BINS - 1)).alias("bin")).count()
+    found = found.groupBy("c.group", "c.hash").agg(F.first("c.chance").alias("chance"))
+    counted = found.groupBy("group", F.least(F.floor(F.col("chance") * _BINS), F.lit(_BINS - 1)).alias("bin")).count()
     bins: dict[str, list[int]] = {}
     for row in counted.collect():
         bins.setdefault(row["group"], [0] * _BINS)[row["bin"]] = row["count"]
-    return {group: _limit(counts, false_share) for group, counts in bins.items()}
+    return {group: _limit(_with_neighbours(bins, group), false_share) for group in bins}
+
+
+def _with_neighbours(bins: dict[str, list[int]], group: str) -> list[int]:
+    """Counts of a group, with those of the nearest lengths until they are enough to judge by.
+
+    Only strings above the lowest bin tell where random ones begin.  If an encoding has
+    too few, all encodings count together.
+    """
+    kind, size = group.split(":")
+    away = {g: abs(int(g.split(":")[1]) - int(size)) if g.split(":")[0] == kind else 99 for g in bins}
+    for reach in sorted(set(away.values())):
+        counts = [sum(column) for column in zip(*(bins[g] for g in bins if away[g] <= reach), strict=True)]
+        if sum(counts[1:]) >= _ENOUGH:
+            break
+    return counts
 
 
 def _limit(counts: list[int], false_share: float) -> float:
+    """The limit for these counts; too few to judge by count as random above the lowest bin."""
+    if sum(counts[1:]) < _ENOUGH:
+        return 1 / _BINS
     half = _BINS // 2
     per_bin = sum(counts[half:]) / half
     for low in range(half):
