@@ -7,12 +7,13 @@ per document or page.
 from __future__ import annotations
 
 import os
+import string
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import decontamination, outliers, pieces, quality, secret_scan, token_counts, toxicity, url_trust, warc
+from wordloom.llm import collocations, decontamination, language, merkle, outliers, pieces, quality, secret_scan, token_counts, toxicity, url_trust, warc
 from wordloom.llm.lineage import shared_folder
 from wordloom.llm.near_duplicates import near_duplicates
 from wordloom.sources.tables import read_table
@@ -91,3 +92,37 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the items."""
     return decontamination.contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, checked against rows of which a third were altered.
+
+    Per document its leaf, the subroot of its language, the root, a digest of its path,
+    the root that follows from the row as it is now, and whether both roots are equal.
+    The altered rows have small letters in place of A to Z.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+
+    def leaf(text: Column) -> Column:
+        return merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    original = leaf(F.col("text"))
+    rows = documents.select("doc_id", "lang", original.alias("leaf"), F.when(altered, leaf(small)).alias("altered"))
+    found = merkle.merkle_paths(rows, F.col("lang"), "doc_id")
+    beside = F.concat_ws("", F.transform("path", lambda p: F.concat(p["left"], p["right"])))
+    folded = merkle.fold(F.coalesce("altered", "leaf"), F.col("path"))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"),
+                        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    return language.language_report(read_table(spark, tables_dir, "documents"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 most strongly tied phrases of two or three words in each language."""
+    found = collocations.collocations(read_table(spark, tables_dir, "documents"), F.coalesce("lang", F.lit("und")))
+    return found.withColumnRenamed("grp", "lang")
