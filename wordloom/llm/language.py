@@ -62,8 +62,8 @@ class KnownText:
             kind = self.kinds[column]
             after = self._steps[state * width + kind]
             ends = after == 0
-            # the byte that a phrase can't take in begins the next one
-            count += ends & (column != 0)
+            # a byte that the phrase can't take in begins the next one, also if it is unknown
+            count += (ends | (state == 0)) & (column != 0)
             state = np.where(ends, self._steps[kind], after).astype(np.int64)
         return count
 
@@ -128,7 +128,7 @@ class LanguageModel:
         result = np.zeros((len(texts), len(self.texts)))
         for k, known in enumerate(self.texts):
             counts = np.bincount(owner, known.phrases(columns), len(texts))
-            result[:, k] = (counts + 1) * math.log2(known.size + 2) / np.maximum(sizes, 1)
+            result[:, k] = counts * math.log2(known.size + 2) / np.maximum(sizes, 1)
         return result
 
     def predict(self, texts: list[bytes]) -> tuple[list[str], np.ndarray]:
@@ -141,7 +141,7 @@ class LanguageModel:
         if len(self.languages) == 1:
             return [self.languages[k] for k in best], np.ones(len(texts))
         first, second = np.sort(bits, axis=1)[:, :2].T
-        return [self.languages[k] for k in best], 1 - first / second
+        return [self.languages[k] for k in best], 1 - first / np.where(second > 0, second, 1)
 
 
 def train_languages(documents: DataFrame, folds: int = 5, held_out: int = 0, excerpts: int = EXCERPTS,
