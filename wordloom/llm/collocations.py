@@ -11,6 +11,7 @@ some chunk.  A phrase counts in the chunk in which it begins before those shared
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordloom.llm.lineage import cut
+from wordloom.llm.lineage import cut, shared_folder
 
 #: The mean number of words between the beginnings of two chunks.
 MEAN_WORDS = 12
@@ -76,39 +77,75 @@ def chunk_counts(texts: DataFrame, overlap: int) -> DataFrame:
     return parsed.groupBy("grp", "chunk").agg(F.sum("n").alias("n"))
 
 
-def _phrases(rows: pa.Table, longest: int) -> Iterator[pa.RecordBatch]:
-    """The phrases that begin in each chunk's own words, summed over the rows."""
+class FrequentPhrases:
+    """Which phrases of some length may be frequent, in 8 MB however many there are.
+
+    Every frequent phrase sets one bit.  Others may share it, so a set bit only says that
+    the phrase has to be counted.
+    """
+
+    SLOTS = 2**26
+
+    def __init__(self, known: DataFrame, length: int):
+        words = F.split("phrase", " ")
+        codes = [F.crc32("grp"), *(F.crc32(F.get(words, F.lit(k))) for k in range(length))]
+        slot = sum(code * (2 * k + 1) for k, code in enumerate(codes)) % self.SLOTS
+        rows = (known.where((F.size(words) == length) & (F.col("phrase") != "")).select(slot.alias("slot"))
+                .groupBy((F.col("slot") % (self.SLOTS // 64)).alias("at"))
+                .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.floor(F.col("slot") / (self.SLOTS // 64)).cast("int"))).alias("bits")).toPandas())
+        self.bits = np.zeros(self.SLOTS // 64, np.uint64)
+        self.bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+
+    def __call__(self, codes: list[np.ndarray]) -> np.ndarray:
+        """Whether phrases may be frequent, by the CRC-32 of their group and words."""
+        slot = sum(code * (2 * k + 1) for k, code in enumerate(codes)) % self.SLOTS
+        return (self.bits[slot % (self.SLOTS // 64)] >> (slot // (self.SLOTS // 64)).astype(np.uint64)) & np.uint64(1) > 0
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    return np.fromiter(map(crc32, values.cast(pa.binary()).to_pylist()), np.int64, len(values))
+
+
+def _phrases(rows: pa.Table, overlap: int, lengths: range, frequent: FrequentPhrases | None) -> Iterator[pa.RecordBatch]:
+    """The phrases with one of ``lengths`` that begin in each chunk's own words, summed over the rows.
+
+    With ``frequent``, only those whose first and last words, all but one, may be frequent.
+    """
     lists = pc.split_pattern(rows["chunk"].combine_chunks(), " ")
-    lengths = pc.list_value_length(lists).to_numpy()
+    sizes = pc.list_value_length(lists).to_numpy()
     words = lists.flatten().dictionary_encode()
     ids, vocabulary = words.indices.to_numpy().astype(np.int64), words.dictionary
     groups = rows["grp"].combine_chunks().dictionary_encode()
-    weight = np.repeat(rows["n"].to_numpy(), lengths).astype(np.float64)
+    weight = np.repeat(rows["n"].to_numpy(), sizes).astype(np.float64)
     size = len(vocabulary)
     word = ids != pc.index(vocabulary, _END.decode()).as_py()
-    to_end = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(ids))
-    at = np.flatnonzero(word & (to_end >= longest))
-    key = np.repeat(groups.indices.to_numpy(), lengths)[at].astype(np.int64)
-    group, parts = np.arange(len(groups.dictionary)), []
-    yield _counted(groups.dictionary, np.arange(len(group)), np.bincount(key, weight[at], len(group)), [])
-    for k in range(longest):
-        going_on = word[at + k]
-        at, key = at[going_on], key[going_on]
-        found, key = np.unique(key * size + ids[at + k], return_inverse=True)
-        group, parts = group[found // size], [p[found // size] for p in parts] + [found % size]
-        yield _counted(groups.dictionary, group, np.bincount(key, weight[at], len(found)), [vocabulary.take(pa.array(p)) for p in parts])
-
+    own = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(ids)) > overlap
+    for k in range(max(min(lengths), 1)):
+        own[:len(own) - k] &= word[k:]
+    at = np.flatnonzero(own)
+    group = np.repeat(groups.indices.to_numpy(), sizes).astype(np.int64)
+    if frequent:
+        code, name = _codes(vocabulary)[ids], _codes(groups.dictionary)[group[at]]
+        for first in (0, 1):
+            kept = frequent([name, *(code[at + first + k] for k in range(min(lengths) - 1))])
+            at, name = at[kept], name[kept]
+    key, found, parts = group[at], np.arange(len(groups.dictionary)), []
+    owner = found
+    for length in range(max(lengths) + 1):
+        if length:
+            going_on = word[at + length - 1]
+            at, key = at[going_on], key[going_on]
+            found, key = np.unique(key * size + ids[at + length - 1], return_inverse=True)
+            owner, parts = owner[found // size], [p[found // size] for p in parts] + [found % size]
+        if length in lengths:
+            counts = np.bincount(key, weight[at], len(found)).astype(np.int64)
+            phrase = pc.binary_join_element_wise(*(vocabulary.take(pa.array(p)) for p in parts), " ") if parts else pa.array([""] * len(found), pa.string())
+            yield pa.RecordBatch.from_arrays([groups.dictionary.take(pa.array(owner)), phrase, pa.array(counts)], ["grp", "phrase", "a"])
+
+
+def _counted(parsed: DataFrame, overlap: int, lengths: range, least: int, frequent: FrequentPhrases | None = None) -> DataFrame:
+    shared = parsed.sparkSession.sparkContext.broadcast(frequent)
 
-def _counted(groups: pa.Array, group: np.ndarray, counts: np.ndarray, parts: list[pa.Array]) -> pa.RecordBatch:
-    phrase = pc.binary_join_element_wise(*parts, " ") if parts else pa.array([""] * len(group), pa.string())
-    return pa.RecordBatch.from_arrays([groups.take(pa.array(group)), phrase, pa.array(counts.astype(np.int64))], ["grp", "phrase", "a"])
-
-
-def phrase_counts(texts: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
-    """``(grp, phrase, a)`` of all phrases of up to ``longest`` words that occur ``least`` times.
-
-    The empty phrase stands for the number of words in the group.
-    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         size = 0
@@ -117,13 +154,29 @@ def phrase_counts(texts: DataFrame, longest: int = 3, least: int = 10) -> DataFr
                 held.append(batch.slice(start, 1000))
                 size += held[-1].column(1).nbytes
                 if size > 6 * _HELD_WORDS:
-                    yield from _phrases(pa.Table.from_batches(held), longest)
+                    yield from _phrases(pa.Table.from_batches(held), overlap, lengths, shared.value)
                     held, size = [], 0
         if held:
-            yield from _phrases(pa.Table.from_batches(held), longest)
+            yield from _phrases(pa.Table.from_batches(held), overlap, lengths, shared.value)
 
-    found = chunk_counts(texts, longest - 1).mapInArrow(count, "grp string, phrase string, a long")
-    return found.groupBy("grp", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+    found = parsed.mapInArrow(count, "grp string, phrase string, a long")
+    return cut(found.groupBy("grp", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least))
+
+
+def phrase_counts(texts: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
+    """``(grp, phrase, a)`` of all phrases of up to ``longest`` words that occur ``least`` times.
+
+    The empty phrase stands for the number of words in the group.  A phrase of three or
+    more words can't occur more often than its parts, so it is counted only where these
+    may be frequent.
+    """
+    folder = f"{shared_folder(texts.sparkSession)}/chunks-{uuid.uuid4()}"
+    chunk_counts(texts, longest - 1).write.option("compression", "zstd").parquet(folder)
+    parsed = texts.sparkSession.read.parquet(folder)
+    known = _counted(parsed, longest - 1, range(3), least)
+    for length in range(3, longest + 1):
+        known = known.union(_counted(parsed, longest - 1, range(length, length + 1), least, FrequentPhrases(known, length - 1)))
+    return known
 
 
 def _joined(words: Column, first: Column | int, count: Column) -> Column:
@@ -141,7 +194,7 @@ def collocations(texts: DataFrame, group: Column, longest: int = 3, least: int =
     ranked per group, the more frequent and then the first in byte order ahead if equal.
     Null and empty texts have no words; repeated rows count each.
     """
-    known = cut(phrase_counts(texts.select(group.alias("grp"), F.col(text_col).alias("text")), longest, least))
+    known = phrase_counts(texts.select(group.alias("grp"), F.col(text_col).alias("text")), longest, least)
     words = F.split("phrase", " ")
     many = known.where(F.instr("phrase", " ") > 0).select("grp", "phrase", "a", words.alias("w"), F.size(words).alias("size"))
     cuts = many.select("grp", "phrase", "a", "w", "size", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))
