@@ -197,3 +197,9 @@ def test_token_only_fusion_splits_like_the_full_cleaning(spark):
     full = F.filter(F.split(clean_text("t", settings), "[ \\t\\n\\r\\f]+"), lambda x: x != F.lit(""))
     rows = df.select(fused.alias("a"), full.alias("b")).collect()
     assert all(r.a == r.b for r in rows)
+
+
+def test_anchors_match_at_the_very_end_of_a_line(spark):
+    rows = spark.createDataFrame([("a foo\r",), ("a foo",), ("foo a",)], "text string")
+    assert [r[0] for r in rows.select(strip_patterns("text", ["foo$"])).collect()] == ["a foo\r", "a  ", "foo a"]
+    assert [r[0] for r in rows.select(strip_patterns("text", ["^foo"])).collect()] == ["a foo\r", "a foo", "  a"]

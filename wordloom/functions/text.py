@@ -128,7 +128,8 @@ def _apply_steps(c: Column, steps: list[tuple[str, str]]) -> Column:
         if kind == "translate":
             c = F.translate(c, arg, " " * len(arg))
         else:
-            c = F.regexp_replace(c, arg, " ")
+            # (?d): a final carriage return is part of the line, so "$" doesn't match before it
+            c = F.regexp_replace(c, "(?d)" + arg, " ")
     return c
 
 

@@ -5,12 +5,11 @@ byte offset, new line id), edited (a later ``file_modified_at``) or retried
 (whole rows repeated, line id included).  The *current corpus* keeps, for each
 path, only the lines of its latest version, each byte offset once.
 
-Scale notes: outdated versions are found from the distinct (path, version)
-pairs alone and removed with an anti join on a table of known size, so the
-line text is shuffled exactly once, to de-duplicate byte offsets on
-(path, version, byte offset) — a fine-grained key, so one huge file spreads
-over all tasks, and copies of a line are collapsed map-side before that
-shuffle.
+Scale notes: which rows lose is decided from keys and times alone.  Outdated
+versions are found from the distinct (path, version) pairs, repeated lines from
+(path, version, byte offset) — a fine-grained key, so one huge file spreads over
+all tasks.  Both are small next to the lines and are removed with anti joins on
+tables of known size, so the text of the lines isn't shuffled.
 """
 
 from __future__ import annotations
@@ -61,12 +60,28 @@ def one_per_line(lines: DataFrame, key=LINE_KEY) -> DataFrame:
     return lines.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
 
 
-def current_corpus_lines(lines: DataFrame) -> DataFrame:
+def repeated_rows(lines: DataFrame, row: str) -> DataFrame:
+    """``(line_id, row)`` of the rows that :func:`one_per_line` leaves out.
+
+    ``row`` tells copies with the same ``line_id`` apart.  Only keys and times are
+    shuffled; paths, the longest of them, travel as two hashes.
+    """
+    path = [F.xxhash64("path").alias("_path"), F.xxhash64(F.lit("path"), "path").alias("_path_again")]
+    keys = lines.select(*path, "file_modified_at", "byte_offset", "ingested_at", "line_id", row)
+    w = Window.partitionBy("_path", "_path_again", "file_modified_at", "byte_offset").orderBy(
+        F.desc("ingested_at"), F.desc("line_id"), F.asc(row))
+    return keys.withColumn("_pick", F.row_number().over(w)).where("_pick > 1").select("line_id", row)
+
+
+def current_corpus_lines(lines: DataFrame, row: str | None = None) -> DataFrame:
     """The lines of each path's latest version, one row per (path, byte_offset).
 
-    Columns: path, byte_offset, file_modified_at, line_id, text (null kept).
+    Columns: path, byte_offset, file_modified_at, line_id, text (null kept).  With
+    ``row``, a column that differs between copies of a row, the text is not shuffled,
+    unless so many lines repeat that their keys are too large to ship to every task.
     """
-    cur = one_per_line(latest_version_lines(lines))
+    latest = latest_version_lines(lines)
+    cur = latest.join(with_known_size(repeated_rows(latest, row)), ["line_id", row], "left_anti") if row else one_per_line(latest)
     return cur.select("path", "byte_offset", "file_modified_at", "line_id", "text")
 
 

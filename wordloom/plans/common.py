@@ -17,7 +17,7 @@ from wordloom.operators.corpus import current_corpus_lines, distinct_line_ids
 from wordloom.operators.tokens import kept_words
 from wordloom.settings import DEFAULT_MIN_LENGTH, DEFAULT_STOP_LIST, CleaningSettings
 from wordloom.sources.lexicon import stop_words, strict_patterns
-from wordloom.sources.tables import read_table
+from wordloom.sources.tables import ROW_ADDRESS, read_table
 
 
 def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,8 +29,15 @@ def lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current corpus: (path, byte_offset, file_modified_at, line_id, text)."""
-    return current_corpus_lines(corpus_lines(spark, tables_dir))
+    """The current corpus: (path, byte_offset, file_modified_at, line_id, text).
+
+    The text stays where it is read if the scan keeps all cores busy.  A smaller table is
+    shuffled, which deals its text out to all of them.
+    """
+    lines = corpus_lines(spark, tables_dir)
+    if lines.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return current_corpus_lines(lines)
+    return current_corpus_lines(read_table(spark, tables_dir, "corpus_lines", with_address=True), ROW_ADDRESS)
 
 
 def unique_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

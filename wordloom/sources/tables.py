@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORPUS_LINES_SCHEMA = T.StructType(
@@ -79,15 +80,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+#: Where a row is stored; copies of a row differ in it.
+ROW_ADDRESS = "row_address"
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, with_address: bool = False) -> DataFrame:
     """Read table ``name`` from a folder of Parquet tables.
 
     Known tables are read with their declared column order; Parquet keeps the
     types, so only the column list is pinned here (a column missing from the
-    files is an error rather than a silent null).
+    files is an error rather than a silent null).  ``with_address`` adds a hash of
+    the file and place of every row as ``row_address``.
     """
     df = spark.read.parquet(table_path(tables_dir, name))
     schema = SCHEMAS.get(name)
     if schema is not None:
-        df = df.select(*[f.name for f in schema.fields])
+        address = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(ROW_ADDRESS)
+        df = df.select(*[f.name for f in schema.fields], *([address] if with_address else []))
     return df
