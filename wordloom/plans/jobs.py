@@ -26,9 +26,10 @@ from wordloom.operators.tokens import kept_words
 from wordloom.plans.common import current_lines, current_words, lexicon, with_work
 from wordloom.settings import DEFAULT_K, CleaningSettings, scratch_dir
 from wordloom.sinks import reports as W
+from wordloom.sinks.publishing import current_folder, new_folder, publish
 from wordloom.sources import reports as RD
 from wordloom.sources.files import read_rule_list, text_scan, with_file_name
-from wordloom.sources.lexicon import stop_words, strict_patterns
+from wordloom.sources.lexicon import PATTERN, STOP_WORD, stop_words, strict_patterns, usable_patterns
 from wordloom.sources.tables import read_table
 
 WORK_COUNTS_SCHEMA = "work string, word string, cnt bigint"
@@ -157,6 +158,48 @@ def text_files_run(spark: SparkSession, paths: str | list[str], stop_file: str |
     root = _out(spark, out_dir, "text-files-run")
     lines = with_file_name(spark, paths, restore_bom=False).withColumnRenamed("file_name", "work")
     _write_run(lines, settings, root, k, sep, compression, max_rows)
+    return _read_reports(spark, root, sep)
+
+
+def library_release(spark: SparkSession, paths: str | list[str], stop_files: list[str], pattern_files: list[str],
+                    root: str, case_sensitive: bool = False, min_length: int = 3, k: int = DEFAULT_K, sep: str = ", ",
+                    compression: str | None = None, max_rows: int | None = None) -> DataFrame:
+    """Count and rank folders of text files under any number of rule files, and publish the outputs together.
+
+    Words equal to an entry of any stop file are dropped.  Patterns apply in the order of
+    their files and lines, each once; those that don't compile or match the empty string are
+    left out and listed in ``unusable_patterns/``.  Arguments and rule files are checked
+    before any text is read.  The outputs, those of :func:`text_files_run`, go into a new
+    folder below ``root``.  Readers find it with :func:`read_release` once it is complete;
+    until then, or if the run fails, they see the earlier release.  Returns the new one's
+    reports.
+    """
+    _check_arguments(k, min_length, max_rows, compression)
+    stops = [read_rule_list(spark, path, STOP_WORD) for path in dict.fromkeys(stop_files)]
+    rules = [read_rule_list(spark, path, PATTERN) for path in dict.fromkeys(pattern_files)]
+    entries = [e for listed in stops for e in stop_words(listed, listed.first()["list_name"])]
+    patterns: list[str] = []
+    unusable: list[tuple[str, int, str, str]] = []
+    for listed in rules:
+        name, report = listed.first()["list_name"], []
+        patterns += usable_patterns(spark, listed, name, report)
+        unusable += [(name, line_no, entry, why) for line_no, entry, why in report]
+    settings = CleaningSettings(case_sensitive=case_sensitive, stop_words=tuple(dict.fromkeys(entries)), patterns=tuple(dict.fromkeys(patterns)),
+                                strip_punctuation=False, strip_digits=False, min_length=min_length)
+    folder = new_folder(root)
+    lines = with_file_name(spark, paths, restore_bom=False).withColumnRenamed("file_name", "work")
+    spark.createDataFrame(unusable, "list_name string, line_no int, entry string, reason string").write.parquet(f"{folder}/unusable_patterns")
+    _write_run(lines, settings, folder, k, sep, compression, max_rows)
+    publish(spark, root, folder)
+    return read_release(spark, root, sep)
+
+
+def read_release(spark: SparkSession, root: str, sep: str = ", ") -> DataFrame:
+    """``(scope, work, rank, word, cnt)`` of the reports in the release published last."""
+    return _read_reports(spark, current_folder(spark, root), sep)
+
+
+def _read_reports(spark: SparkSession, root: str, sep: str) -> DataFrame:
     corpus, _ = RD.read_ranked_report(spark, f"{root}/corpus_report", sep)
     reports = RD.read_report_lines(spark, f"{root}/work_reports", "work").withColumnRenamed("line", "value")
     works, _ = RD.parse_ranked_lines(reports, sep)

@@ -301,6 +301,19 @@ REPORT_HISTORY = (
     "FROM counts QUALIFY rank <= 100"
 )
 
+COUNT_CHANGES = (
+    "WITH days AS (SELECT day, lead(day) OVER (ORDER BY day) AS next FROM "
+    "(SELECT DISTINCT CAST(ingested_at::TIMESTAMP AS DATE) AS day FROM corpus_lines)),\n"
+    "seen AS (SELECT d.day, c.* FROM days d JOIN corpus_lines c ON c.ingested_at::TIMESTAMP < d.day + INTERVAL 1 DAY),\n"
+    "latest AS (SELECT * FROM seen QUALIFY file_modified_at = max(file_modified_at) OVER (PARTITION BY day, path)),\n"
+    "cur AS (SELECT * FROM latest QUALIFY row_number() OVER (PARTITION BY day, path, byte_offset "
+    "ORDER BY ingested_at DESC, line_id DESC) = 1),\n" + _stop("stop_en", "stop") + ",\n"
+    "counts AS (SELECT day, word, count(*) AS cnt FROM (" + _kept("cur", "day") + ") k GROUP BY day, word),\n"
+    "steps AS (SELECT day, word, cnt FROM counts UNION ALL "
+    "SELECT next, word, -cnt FROM counts JOIN days USING (day) WHERE next IS NOT NULL)\n"
+    "SELECT day, word, CAST(sum(cnt) AS BIGINT) AS change FROM steps GROUP BY day, word HAVING sum(cnt) <> 0"
+)
+
 # -- ingestion profiles ----------------------------------------------------------
 
 CURRENT_CORPUS_LINES = "WITH" + _CURRENT + " SELECT * FROM cur"

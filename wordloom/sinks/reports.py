@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SUPPORTED_CODECS = (None, "gzip")
+#: Codecs of text files that Spark writes and reads without native libraries.
+SUPPORTED_CODECS = (None, "gzip", "bzip2", "deflate", "lz4", "snappy")
 
 
 def check_codec(compression: str | None) -> str:
