@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.columns import let, windows
-from wordloom.llm.lineage import cut
+from wordloom.llm.columns import SPACES, let, windows
+from wordloom.llm.lineage import cut, stored
 from wordloom.operators.joins import with_known_size
 
 NUMBER, NAME, UNIT = "0", "@", "%"
@@ -43,7 +43,24 @@ def template(text: Column, names: str | None = _INSIDE) -> Column:
 
 
 def _tokens(text: Column) -> Column:
-    return F.split(F.regexp_replace(text, r"^\s+|\s+$", ""), r"\s+", -1)
+    return F.split(F.btrim(text, F.lit(SPACES)), r"\s+", -1)
+
+
+def _run_hashes(words: Column, width: int) -> Column:
+    """A hash of every run of ``width`` words; of all words if there are fewer."""
+    def run(i: Column) -> Column:
+        return F.xxhash64(*(F.get(words, i + k) for k in range(width)))
+
+    return F.when(F.size(words) >= width, windows(words, width, run)).otherwise(F.array(run(F.lit(0))))
+
+
+def window_hashes(text: Column, width: int) -> Column:
+    """The distinct hashes of :func:`template_windows`, without their places."""
+    def way(names: str | None) -> Column:
+        return let(_tokens(template(text, names)), lambda words: _run_hashes(words, width))
+
+    every = F.when(text.rlike(r"\p{Lu}"), F.concat(way(_INSIDE), way(_ANYWHERE), way(None))).otherwise(way(_INSIDE))
+    return F.when(text.rlike(r"\S"), F.array_distinct(every))
 
 
 def template_windows(text: Column, width: int) -> Column:
@@ -55,10 +72,7 @@ def template_windows(text: Column, width: int) -> Column:
     count once; ``run`` is the hash of the first way.  A shorter text has one run with all its words; one without words has none.
     """
     def runs(words: Column) -> Column:
-        def run(i: Column) -> Column:
-            return F.xxhash64(*(F.get(words, i + k) for k in range(width)))
-
-        return F.when(F.size(words) >= width, windows(words, width, run)).otherwise(F.array(run(F.lit(0))))
+        return _run_hashes(words, width)
 
     def ways(inside: Column) -> Column:
         def placed(hashes: Column) -> Column:
@@ -127,10 +141,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                 .select("item", "w.*", _slots(F.col("text"), F.col("w.at"), width).alias("slots")))
     sizes = items.groupBy(F.col("item").alias("sized")).agg(
         F.count_distinct("run").alias("n_windows"), F.max(F.size("slots") > 0).alias("open"))
-    runs = texts.select("doc", "version", F.explode(F.transform(template_windows(F.col("text"), width), lambda w: w["hash"])).alias("hash"))
+    runs = texts.select("doc", "version", F.explode(window_hashes(F.col("text"), width)).alias("hash"))
     met = runs.join(items.select("item", "hash", "run").distinct(), "hash").groupBy("doc", "version", "item", "run").agg(F.lit(1).alias("one"))
-    pairs = with_known_size(cut(met.groupBy("doc", "version", "item").agg(F.count("*").alias("matched"))
-                .join(sizes, F.col("item") == F.col("sized")).where(F.col("matched") >= share * F.col("n_windows"))))
+    pairs = stored(met.groupBy("doc", "version", "item").agg(F.count("*").alias("matched"))
+                   .join(sizes, F.col("item") == F.col("sized")).where(F.col("matched") >= share * F.col("n_windows")))
     exact = pairs.where(~F.col("open")).withColumn("same_values", F.lit(True))
     places = with_known_size(items.groupBy("item", "at", "run", "slots").agg(F.collect_set("hash").alias("hashes"))
                              .groupBy("item").agg(F.collect_list(F.struct("at", "run", "hashes", "slots")).alias("places")))

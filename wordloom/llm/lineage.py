@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,3 +25,14 @@ def cut(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored where every executor can read it again."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table below the checkpoint folder and read again.
+
+    Unlike after :func:`cut`, Spark knows its size and ships it to the tasks of a join if it
+    is small.
+    """
+    folder = f"{shared_folder(df.sparkSession)}/tables-{uuid.uuid4()}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
