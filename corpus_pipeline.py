@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wordloom.llm import decontamination, near_duplicates, pieces, secret_scan, toxicity
 from wordloom.llm.columns import unused
-from wordloom.llm.lineage import shared_folder
+from wordloom.llm.lineage import shared_folder, stored
 from wordloom.sources.tables import read_table
 
 
@@ -31,20 +31,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles.
 
-    Of rows that repeat the kept id one stays; rows without an id all do.
+    Rows that repeat an id count as one document if their texts are equal too, else as
+    several; of equal ones one stays.  Rows without an id and documents without words all stay.
     """
-    groups = near_duplicates.near_duplicates(docs)
-    extra = groups.where(~F.col("kept")).select("doc_id").distinct()
-    kept = docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
-    repeated = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once)
+    key, again = unused(docs, "row_key"), unused(docs, "repeated_id")
+    repeated = stored(docs.where(F.col("doc_id").isNotNull()).groupBy(F.col("doc_id").alias(again)).count().where("count > 1").select(again))
+    # above all ids in use, so that a document with an id of its own stays first
+    own = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    keyed = (docs.join(repeated, F.col("doc_id") == F.col(again), "left")
+             .withColumn(key, F.when(F.col(again).isNotNull(), own).otherwise(F.col("doc_id").cast("long"))))
+    extra = near_duplicates.near_duplicates(keyed, id_col=key).where(~F.col("kept")).select(key).distinct()
+    kept = keyed.join(extra, key, "left_anti").select(*docs.columns, key, again)
+    once = kept.where(F.col(again).isNotNull()).dropDuplicates([key])
+    return kept.where(F.col(again).isNull()).union(once).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without those that contain a benchmark item."""
-    leaks = decontamination.contaminated(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Documents without those that contain a benchmark item.
+
+    Each row is judged by its own text, also if its id is missing or repeated; null texts stay.
+    """
+    key = unused(docs, "row_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    leaks = decontamination.contaminated(keyed, read_table(spark, sf_dir, "benchmark"), id_col=key).select(key).distinct()
+    return keyed.join(leaks, key, "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.test_operators import DOCUMENT, ODD_TEXTS, documents
 from wordloom.llm import queries
@@ -49,6 +51,18 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, scratch):
     assert corpus_pipeline.run(spark, scratch).count() == len(seen["pieces"])
 
 
+def test_rows_that_repeat_an_id_are_judged_by_their_own_text(spark, scratch):
+    item = tables(spark, scratch, documents(spark, ["x"]), [(0, 1, 0)])
+    texts = [" ".join(f"{letter}{k}" for k in range(40)) for letter in "abcd"]
+    rows = [*texts[:3], texts[0], texts[1] + " end", None, None, f"{texts[3]} {item}", texts[3]]
+    docs = documents(spark, rows, [5, 5, 7, 5, 8, 9, 9, 6, 6])
+    kept = corpus_pipeline.keep_one_copy(spark, docs.where(~F.coalesce("text", F.lit("")).contains("river")), scratch)
+    found = sorted((r.doc_id, (r.text or "-")[:2]) for r in kept.collect())
+    assert found == [(5, "a0"), (6, "d0"), (7, "c0"), (8, "b0"), (9, "-")]
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    assert clean.count() == len(rows) - 1 and clean.where("doc_id = 6").first().text == texts[3]
+
+
 def test_every_query_takes_empty_tables(spark, scratch):
     tables(spark, scratch, spark.createDataFrame([], DOCUMENT), [])
     for query in (queries.near_duplicate_documents, queries.benchmark_leaks, queries.archived_pages, queries.document_outliers,
