@@ -1,4 +1,4 @@
-"""A log of what each day changed in the corpus word counts."""
+"""What each day changed in the corpus word counts, and what arrives in bursts."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.operators import bursts
 from wordloom.operators.history import count_changes, line_lifetimes
 from wordloom.operators.joins import with_known_size
 from wordloom.operators.tokens import kept_words
-from wordloom.plans.common import corpus_lines, default_settings, utc_day
+from wordloom.plans.common import corpus_lines, default_settings, unique_lines, utc_day
 from wordloom.settings import scratch_dir
 from wordloom.sinks.publishing import new_folder, publish, published
 
@@ -68,3 +69,13 @@ def count_changes_job(spark: SparkSession, tables_dir: str, log_dir: str | None
     log_dir = log_dir or scratch_dir(spark, "count-changes")
     log_day_changes(spark, tables_dir, log_dir)
     return read_count_changes(spark, log_dir)
+
+
+def word_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(word, first_day, last_day, cnt, weight)``: periods in which a word arrives far more often than usual.
+
+    Days are UTC days of ingestion, and every delivered line counts on the day it arrives.
+    """
+    lines = unique_lines(spark, tables_dir).withColumn("day", utc_day("ingested_at"))
+    words = kept_words(lines, ["day"], "text", default_settings(spark, tables_dir))
+    return bursts.word_bursts(words.groupBy("day", "word").agg(F.count("*").alias("cnt")).checkpoint())
