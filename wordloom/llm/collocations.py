@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from wordloom.llm.lineage import cut, shared_folder
 
 #: The mean number of words between the beginnings of two chunks.
-MEAN_WORDS = 12
+MEAN_WORDS = 24
 #: Different chunks that a task holds before it passes them on.
 _HELD_CHUNKS = 200_000
 #: Words whose phrases a task counts at once.
@@ -160,7 +160,8 @@ def _counted(parsed: DataFrame, overlap: int, lengths: range, least: int, freque
             yield from _phrases(pa.Table.from_batches(held), overlap, lengths, shared.value)
 
     found = parsed.mapInArrow(count, "grp string, phrase string, a long")
-    return cut(found.groupBy("grp", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least))
+    # tasks have summed what they could, so phrases are dealt out before Spark sums again
+    return cut(found.repartition("grp", "phrase").groupBy("grp", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least))
 
 
 def phrase_counts(texts: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
