@@ -1,4 +1,4 @@
-"""What each day changed in the corpus word counts, and what arrives in bursts."""
+"""What each day changed in the corpus word counts, what each file version changed, and what arrives in bursts."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from wordloom.operators import bursts
 from wordloom.operators.history import count_changes, line_lifetimes
 from wordloom.operators.joins import with_known_size
 from wordloom.operators.tokens import kept_words
+from wordloom.operators.versions import line_changes, numbered_versions
 from wordloom.plans.common import corpus_lines, default_settings, unique_lines, utc_day
 from wordloom.settings import scratch_dir
 from wordloom.sinks.publishing import new_folder, publish, published
@@ -79,3 +80,13 @@ def word_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = unique_lines(spark, tables_dir).withColumn("day", utc_day("ingested_at"))
     words = kept_words(lines, ["day"], "text", default_settings(spark, tables_dir))
     return bursts.word_bursts(words.groupBy("day", "word").agg(F.count("*").alias("cnt")).checkpoint())
+
+
+def version_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(path, file_modified_at, change, line_no, text)``: lines that each new version of a file removed or added.
+
+    Line numbers of removed lines are those in the version before.
+    """
+    folder = scratch_dir(spark, "versions")
+    numbered_versions(corpus_lines(spark, tables_dir)).write.parquet(folder)
+    return line_changes(spark.read.parquet(folder))
