@@ -54,17 +54,18 @@ def host_edges(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
-def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, steps: int = 10) -> DataFrame:
+def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """``(host, trust, distrust)`` by two personalised PageRanks from ``seeds``.
 
     Trust follows links from hosts with a positive ``trusted``; distrust runs against
     them from hosts with a positive ``blocked``, for whoever links to a bad host is
-    suspect.  After ``steps`` steps, what is left to move is below ``damping ** steps``.
+    suspect.  Both spread until a step adds no more than the share ``tolerance`` to what
+    any host has, so the last hosts of a long chain are reached too.
     """
     total = seeds.agg(F.greatest(F.sum("trusted"), F.lit(1e-9)).alias("all_trusted"),
                       F.greatest(F.sum("blocked"), F.lit(1e-9)).alias("all_blocked")).first()
-    start = seeds.select("host", (F.col("trusted") / total["all_trusted"]).alias("trust"),
-                         (F.col("blocked") / total["all_blocked"]).alias("distrust"))
+    start = seeds.select("host", ((1 - damping) * F.col("trusted") / total["all_trusted"]).alias("trust"),
+                         ((1 - damping) * F.col("blocked") / total["all_blocked"]).alias("distrust"))
 
     def shares(source: str, target: str) -> DataFrame:
         out = edges.groupBy(F.col(source).alias("host")).agg(F.sum("weight").alias("out"))
@@ -75,15 +76,18 @@ def spread_trust(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, step
     flows = cut(along.select("host", "to", "share", F.lit(0.0).alias("back"))
                 .union(against.select("host", "to", F.lit(0.0), "share"))
                 .groupBy("host", "to").agg(F.sum("share").alias("share"), F.sum("back").alias("back")))
-    start = cut(start)
-    ranks = start
-    for _ in range(steps):
+    ranks = cut(start.withColumn("new_trust", F.col("trust")).withColumn("new_distrust", F.col("distrust")))
+    growth = 1.0
+    while growth > tolerance:
         moved = ranks.join(flows, "host").select(
-            F.col("to").alias("host"), (damping * F.col("trust") * F.col("share")).alias("trust"),
-            (damping * F.col("distrust") * F.col("back")).alias("distrust"))
-        again = start.select("host", (1 - damping) * F.col("trust"), (1 - damping) * F.col("distrust"))
-        ranks = cut(moved.union(again).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")))
-    return ranks
+            F.col("to").alias("host"), F.lit(0.0), F.lit(0.0), damping * F.col("new_trust") * F.col("share"),
+            damping * F.col("new_distrust") * F.col("back"))
+        merged = (ranks.withColumn("new_trust", F.lit(0.0)).withColumn("new_distrust", F.lit(0.0)).union(moved)
+                  .groupBy("host").agg(*[F.sum(c).alias(c) for c in ranks.columns[1:]]))
+        ranks = cut(merged.withColumn("trust", F.col("trust") + F.col("new_trust"))
+                    .withColumn("distrust", F.col("distrust") + F.col("new_distrust")))
+        growth = ranks.agg(F.max(F.greatest(F.try_divide("new_trust", "trust"), F.try_divide("new_distrust", "distrust")))).first()[0] or 0.0
+    return ranks.select("host", "trust", "distrust")
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
@@ -93,7 +97,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "pa
     The longest fitting rule decides.  Without one, a page is blocked if its host's
     distrust exceeds ``ratio`` times its trust; seeds are hosts by the number of pages
     that rules allow or block.  Hosts that neither reaches are allowed.  A url that is
-    null or has no ``://`` has an empty host and path and is allowed.
+    null or has no ``://`` has an empty host and path and is allowed.  Repeated rows and
+    null ids each get a row of their own.
     """
     split = pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"),
                          F.coalesce(F.col(html_col), F.lit("")).alias("html"))
