@@ -10,8 +10,10 @@ import hashlib
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
@@ -120,6 +122,26 @@ def test_archives_return_every_page(spark, scratch, compression):
         assert r.payload == (data if own else None)
 
 
+def test_damage_to_an_archive_costs_one_record(spark, scratch):
+    rows = [(k, f"http://a.b/{k}", f"<p>{k}</p>" * 50, "x") for k in range(100)] + [(7, None, "again", "y")] * 2 + [(None, "u", "again", "z")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string")
+    warc.write_archives(pages.coalesce(1), f"{scratch}/warc", compression="gzip")
+    (archive,) = [p for p in Path(f"{scratch}/warc").iterdir() if p.name.startswith("part-") and p.stat().st_size]
+    data = archive.read_bytes()
+    assert gzip.decompress(data).count(b"WARC-Type: response") == len(rows)
+    whole = list(warc.salvage(data))
+    assert len(whole) == len(rows) and not any(f.problem for f in whole)
+    place = len(data) // 10
+    found = list(warc.salvage(data[:place] + bytes(b ^ 255 for b in data[place:place + 3]) + data[place + 3:]))
+    assert sum(not f.problem for f in found) == len(rows) - 1
+
+
+def test_large_records_are_packed_too():
+    texts = [b"WARC" * n for n in (1, 5_000_000)]
+    (batch,) = warc._pack(iter([pa.RecordBatch.from_arrays([pa.array(texts)], ["value"])]))
+    assert gzip.decompress(b"".join(m.as_py() + b"\0" for m in batch.column(0))) == b"".join(t + b"\r\n" for t in texts)
+
+
 def record(payload: bytes) -> bytes:
     return (b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Payload-Digest: sha1:" + warc.digest_of(payload).encode()
             + b"\r\nContent-Length: %d\r\n\r\n" % len(payload) + payload + b"\r\n\r\n")
@@ -186,6 +208,35 @@ def test_url_rules_and_spread_of_distrust(spark):
         9: ("bad.net", "/en/", None, "block"), 10: ("xcom", "/en/", None, "allow")}
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    hosts = ["bad.net", *(f"h{k}.org" for k in range(30))]
+    pages = [(0, "http://bad.net/es/1", None)] + [(k, f"http://{h}/", f"<a href='http://{hosts[k - 1]}/'>") for k, h in enumerate(hosts) if k]
+    pages += [(99, "http://apart.org/", "")]
+    found = url_trust.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), queries.URL_RULES)
+    assert {r.page_id for r in found.where("verdict = 'allow'").collect()} == {99}
+
+
+def test_spread_trust_equals_a_dense_solution(spark):
+    chance = random.Random(8)
+    edges = sorted({(chance.randrange(12), chance.randrange(12)) for _ in range(40)})
+    links = np.zeros((12, 12))
+    for a, b in edges:
+        links[a, b] = a + 1
+    seeds = [(str(k), float(k == 3 or k == 5), float(k == 4)) for k in range(12)]
+
+    def rank(links, start):
+        out = links.sum(1, keepdims=True)
+        share = np.divide(links, out, out=np.zeros_like(links), where=out > 0)
+        return np.linalg.solve(np.eye(12) - 0.85 * share.T, 0.15 * np.array(start) / sum(start))
+
+    found = url_trust.spread_trust(spark.createDataFrame(seeds, "host string, trusted double, blocked double"),
+                                   spark.createDataFrame([(str(a), str(b), a + 1) for a, b in edges], "source string, target string, weight long"), tolerance=1e-6)
+    got = {int(r.host): (r.trust, r.distrust) for r in found.collect()}
+    wanted = zip(rank(links, [s[1] for s in seeds]), rank(links.T, [s[2] for s in seeds]), strict=True)
+    for k, pair in enumerate(wanted):
+        assert got[k] == pytest.approx(pair, abs=1e-5)
+
+
 @pytest.mark.parametrize("query, label, floor", [(queries.toxic_documents, "toxic", 0.93), (queries.document_quality, "quality", 0.97)])
 def test_scores_agree_with_held_out_labels(spark, medium_dir, query, label, floor):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet").select("doc_id", label)

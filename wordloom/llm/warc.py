@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RECORD_URI = "urn:page:"
+_SLOTS = 16
 _HEX32, _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -33,16 +35,43 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     with the smallest id becomes a response record; the others become revisit records
     without a payload that name it.  A null payload is empty, a page with a null id is
     a response of its own.  Rows that repeat both id and payload of the response are
-    responses too.  ``compression`` packs whole files, for instance ``gzip``.
+    responses too.  ``compression`` is ``none`` or ``gzip``, which packs every record by
+    itself, so that damage to one leaves the others readable.
     """
+    if compression not in ("none", "gzip"):
+        raise ValueError(f"compression must be 'none' or 'gzip', got {compression!r}")
     page = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
                         F.coalesce(payload_col, F.lit("")).alias("payload"))
     page = page.withColumn("digest", base32_sha1(F.col("payload").cast("binary")))
     long_enough = F.octet_length("payload") >= min_revisit_bytes
     repeated = (page.where(long_enough).groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                 .where(F.col("first") < F.col("last")).select("digest", "first"))
-    page = page.join(repeated, "digest", "left").withColumn("revisit", F.coalesce(long_enough & (F.col("id") > F.col("first")), F.lit(False)))
-    page.select(_record(date)).write.option("compression", compression).option("lineSep", "\r\n").text(folder)
+    # a payload that very many pages share is dealt over several tasks
+    repeated = repeated.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))))
+    page = (page.withColumn("slot", F.coalesce(F.pmod(F.xxhash64("id"), F.lit(_SLOTS)), F.lit(0)).cast("int"))
+            .join(repeated, ["digest", "slot"], "left")
+            .withColumn("revisit", F.coalesce(long_enough & (F.col("id") > F.col("first")), F.lit(False))))
+    records = page.select(_record(date))
+    if compression == "gzip":
+        packed = records.select(F.col("value").cast("binary")).mapInArrow(_pack, "value binary")
+        records, end = packed.select(F.col("value").cast("string")), "\0"
+    else:
+        end = "\r\n"
+    records.write.option("lineSep", end).text(folder)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as a gzip member without its last byte, a zero that Spark writes as the end of the line.
+
+    The byte is the highest of the record's length.  Where that isn't zero, from 16 MB on,
+    an empty member follows, whose length is.
+    """
+    for batch in batches:
+        members = []
+        for record in batch.column(0):
+            member = gzip.compress(record.as_py() + b"\r\n", 6, mtime=0)
+            members.append((member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0))[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["value"])
 
 
 def _record(date: str) -> Column:
@@ -113,7 +142,8 @@ def salvage(data: bytes) -> Iterator[Found]:
 
     After a failed check the search goes on at the next version line, or the next
     gzip member, that starts a valid record.  The parts cover all bytes once; in a
-    gzip archive, offsets of damaged members are those of the packed bytes.
+    gzip archive, offsets of damaged members are those of the packed bytes, and those of
+    records count from the start of their member.
     """
     if data.startswith(_MEMBER):
         yield from _salvage_members(data)
