@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
-from wordloom.llm import decontamination, near_duplicates, outliers, pieces, queries, secret_scan, setsketch, token_counts, url_trust, warc
+from wordloom.llm import decontamination, near_duplicates, outliers, pieces, quality, queries, secret_scan, setsketch, token_counts, toxicity, url_trust, warc
 from wordloom.llm.boosting import fit_isotonic, fit_trees
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long, score string, spans string, node string"
@@ -247,6 +247,25 @@ def test_scores_agree_with_held_out_labels(spark, medium_dir, query, label, floo
     assert right >= floor
 
 
+@pytest.mark.parametrize("report, label", [(toxicity.toxicity_report, "toxic"), (quality.quality_report, "quality")])
+def test_scores_of_odd_rows(spark, small_dir, report, label):
+    known = spark.read.parquet(f"{small_dir}/documents.parquet").withColumn("label", F.lit("own")).withColumn("part", F.lit("own"))
+    labels = spark.read.parquet(f"{small_dir}/labels.parquet")
+    odd = spark.createDataFrame([(k if k < 5 else None, t, "own", "own") for k, t in enumerate([*ODD_TEXTS, None])], "doc_id long, text string, label string, part string")
+    rows = known.select(odd.columns).union(odd).union(odd)
+    marks = labels.select("doc_id", label).union(spark.createDataFrame([(None, 1), (1, None), (2, 0), (2, 1)], "doc_id long, label int"))
+    found = report(rows, marks)
+    assert found.count() == rows.count() and found.where("score is null or score not between 0 and 1").count() == 0
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, report(rows, marks).collect()), key=str)
+    assert report(rows, marks.limit(0)).count() == rows.count()
+
+
+def test_stems_are_counted_per_part(spark):
+    texts = [(0, "you skrag", 1), (1, "skrag Skragger", 1), (1, "", 0), (0, "skrag fine", 0), (1, "the skrim", 1), (1, "fine", 0)]
+    found = toxicity.count_stems(spark.createDataFrame(texts, "part int, text string, label int"), 2)
+    assert {r.stem: (r.toxic, r.clean) for r in found} == {"skr": ([1, 2], [1, 0])}
+
+
 def test_trees_learn_an_interaction_and_calibration_rises():
     x = np.random.default_rng(2).random((2000, 3))
     y = ((x[:, 0] > 0.5) != (x[:, 1] > 0.3)).astype(float)

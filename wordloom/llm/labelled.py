@@ -16,10 +16,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, folds:
     """``(id, text, label)`` of at most ``limit`` labelled documents outside the held-out fold.
 
     Ids are taken in the order of their hash, so the sample is the same on every run.
-    Rows without an id or label don't count; of contradicting labels the larger holds.
+    Rows without an id or label don't count; of contradicting labels the larger holds, and of
+    several texts with one id the first in code-point order.
     """
     chosen = (labels.where(F.col(id_col).isNotNull() & F.col(label).isin(0, 1) & ~in_fold(id_col, folds, held_out))
               .groupBy(F.col(id_col).alias("id")).agg(F.max(label).alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(limit))
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return texts.join(F.broadcast(chosen), "id")
+    return texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min("text").alias("text"), F.max("label").alias("label"))

@@ -62,17 +62,25 @@ class QualityModel:
         return self.calibration(self.trees.margin(rows))
 
 
-def fit_quality(sample: list[tuple[str, int]], parts: int = 4) -> QualityModel:
-    """Fit on ``(text, label)`` pairs, calibrated on margins from trees that haven't seen the text."""
-    x = np.array([statistics(text) for text, _ in sample]).reshape(-1, len(STATISTICS))
-    return QualityModel(*fit_calibrated(x, np.array([label for _, label in sample], float), np.arange(len(sample)) % parts))
+def fit_quality(rows: list[list[float]], labels: list[int], parts: int = 4) -> QualityModel:
+    """Fit on :func:`statistics`, calibrated on margins from trees that haven't seen the text."""
+    x = np.array(rows).reshape(-1, len(STATISTICS))
+    return QualityModel(*fit_calibrated(x, np.array(labels, float), np.arange(len(x)) % parts))
 
 
 def train_quality(documents: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2,
                   limit: int = SAMPLE_ROWS) -> QualityModel:
-    """Fit on at most ``limit`` labelled documents outside the held-out fold."""
-    rows = labelled_sample(documents, labels, "quality", folds, held_out, limit).collect()
-    return fit_quality([(r["text"], r["label"]) for r in sorted(rows, key=lambda r: (r["id"], r["text"]))])
+    """Fit on at most ``limit`` labelled documents outside the held-out fold.
+
+    Texts are read in Spark's tasks; only their statistics come back.
+    """
+    def measure(column: pa.Array) -> pa.Array:
+        return pa.array([statistics(t.as_py()) for t in column], pa.list_(pa.float64()))
+
+    sample = labelled_sample(documents, labels, "quality", folds, held_out, limit)
+    measured = sample.select("id", F.arrow_udf(measure, "array<double>")("text").alias("row"), "label").collect()
+    measured.sort(key=lambda r: r["id"])
+    return fit_quality([r["row"] for r in measured], [r["label"] for r in measured])
 
 
 def quality_score(text: str | Column, model: QualityModel, spark: SparkSession) -> Column:
@@ -89,7 +97,8 @@ def quality_score(text: str | Column, model: QualityModel, spark: SparkSession)
 def quality_report(documents: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` of every document.
 
-    Labels of the held-out fold are never used, so they can judge the scores.
+    Labels of the held-out fold are never used, so they can judge the scores.  Repeated rows
+    and null ids each get a row of their own; a null text is scored like an empty one.
     """
     model = train_quality(documents, labels, folds, held_out)
     return documents.select(

@@ -8,20 +8,23 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm.boosting import BoostedTrees, Calibration, fit_isotonic, fit_trees
 from wordloom.llm.labelled import in_fold, labelled_sample
+from wordloom.llm.lineage import cut
 
 #: Fitting reads at most this many labelled documents.
 SAMPLE_ROWS = 10_000
-#: The lexicon keeps at most this many beginnings of words.
-LEXICON_ENTRIES = 5_000
+#: A beginning of a word enters the lexicon if it is in this many toxic texts and marks them this often.
+LEAST_TEXTS, LEAST_SHARE = 3, 0.3
 #: Texts with at least this score are predicted to be toxic.
 THRESHOLD = 0.7
 
@@ -51,13 +54,35 @@ def _stems_of(text: str) -> set[str]:
     return {s for w in set(_WORD.findall(text.lower())) for s in stems(w)}
 
 
-def count_stems(groups: list[list[tuple[str, int]]], least: int = 3) -> list[tuple[Counter, Counter]]:
-    """For each group of labelled texts, in how many toxic and clean ones each beginning of
-    a word occurs; only beginnings in at least ``least`` toxic texts of all groups count."""
-    toxic = [Counter(s for text, label in group if label for s in _stems_of(text)) for group in groups]
-    common = {s for s, n in sum(toxic, Counter()).items() if n >= least}
-    clean = [Counter(s for text, label in group if not label for s in _stems_of(text) & common) for group in groups]
-    return [(Counter({s: n for s, n in t.items() if s in common}), c) for t, c in zip(toxic, clean, strict=True)]
+def count_stems(sample: DataFrame, parts: int) -> list[Row]:
+    """``(stem, toxic, clean)``: how many toxic and clean texts of each part hold a beginning of a word.
+
+    ``sample`` has a ``part``, ``text`` and ``label``.  Only beginnings that can enter a
+    lexicon, of all parts or of all but one, are returned.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter()
+            for part, text, label in zip(*(batch.column(k) for k in range(3)), strict=True):
+                found.update((stem, part.as_py(), label.as_py()) for stem in _stems_of(text.as_py()))
+            columns = list(zip(*((*key, n) for key, n in found.items()), strict=True)) or [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.int32(), pa.int64()), strict=True)],
+                                             names=["stem", "part", "label", "n"])
+
+    counted = sample.select("part", "text", F.col("label").cast("int")).mapInArrow(count, "stem string, part int, label int, n long")
+
+    def by_part(label: int) -> Column:
+        return F.array(*[F.coalesce(F.sum(F.when((F.col("part") == k) & (F.col("label") == label), F.col("n"))), F.lit(0)) for k in range(parts)])
+
+    def total(column: str) -> Column:
+        return F.aggregate(column, F.lit(0).cast("long"), lambda a, b: a + b)
+
+    stems_found = counted.groupBy("stem").agg(by_part(1).alias("toxic"), by_part(0).alias("clean"))
+    likely = [total("toxic") >= LEAST_SHARE * (total("toxic") + total("clean"))]
+    for k in range(parts):
+        toxic, clean = total("toxic") - F.col("toxic")[k], total("clean") - F.col("clean")[k]
+        likely.append((toxic > 0) & (toxic >= LEAST_SHARE * (toxic + clean)))
+    return stems_found.where((total("toxic") >= LEAST_TEXTS) & reduce(or_, likely)).collect()
 
 
 class _Note(NamedTuple):
@@ -140,30 +165,38 @@ class ToxicityModel:
         return self.calibration(self.trees.margin(rows))
 
 
-def _merged(counts: list[tuple[Counter, Counter]]) -> dict[str, float]:
-    toxic, clean = (sum((c[k] for c in counts), Counter()) for k in (0, 1))
-    shares = {s: _toxic_share(n, clean[s]) for s, n in toxic.items()}
-    kept = sorted((s for s in shares if shares[s] >= 0.3), key=lambda s: (-shares[s], s))[:LEXICON_ENTRIES]
-    return {s: shares[s] for s in kept}
+def _lexicon(counts: list[Row], without: int | None = None) -> dict[str, float]:
+    """Beginnings of words and their shares, from the texts of all parts but ``without``."""
+    lexicon = {}
+    for stem, toxic, clean in counts:
+        seen = [sum(n for k, n in enumerate(c) if k != without) for c in (toxic, clean)]
+        if seen[0] and (share := _toxic_share(*seen)) >= LEAST_SHARE:
+            lexicon[stem] = share
+    return lexicon
 
 
-def fit_toxicity(sample: list[tuple[str, int]], parts: int = 4) -> ToxicityModel:
-    """Fit on ``(text, label)`` pairs.
+def fit_toxicity(sample: DataFrame, parts: int = 4) -> ToxicityModel:
+    """Fit on ``(id, text, label)`` rows.  Texts stay in Spark's tasks; only counts and features come back.
 
     The lexicon is learned from the labels too, so the trees see each text's features
     with a lexicon learned from the other ``parts``; only scoring uses all of it.  The
     calibration likewise rests on margins of trees that haven't seen the text.
     """
-    groups = [sample[k::parts] for k in range(parts)]
-    counts = count_stems(groups)
-    rows, labels, fold = [], [], []
-    for k, group in enumerate(groups):
-        features = Features(_merged(counts[:k] + counts[k + 1:]))
-        rows += [features.row(text) for text, _ in group]
-        labels += [label for _, label in group]
-        fold += [k] * len(group)
-    x, y, of = np.array(rows).reshape(-1, len(Features.NAMES)), np.array(labels, float), np.array(fold)
-    return ToxicityModel(_merged(counts), *fit_calibrated(x, y, of))
+    dealt = cut(sample.withColumn("part", F.pmod(F.xxhash64("id", F.lit("part")), F.lit(parts)).cast("int")))
+    counts = count_stems(dealt, parts)
+    lexicons = sample.sparkSession.sparkContext.broadcast([_lexicon(counts, k) for k in range(parts)])
+
+    def measure(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        features = [Features(lexicon) for lexicon in lexicons.value]
+        for part, text in columns:
+            rows = [features[k.as_py()].row(t.as_py()) for k, t in zip(part, text, strict=True)]
+            yield pa.array(rows, pa.list_(pa.float64()))
+
+    row = F.arrow_udf(measure, "array<double>", F.ArrowUDFType.SCALAR_ITER)("part", "text")
+    measured = sorted(dealt.select("id", row.alias("row"), "label", "part").collect(), key=lambda r: r["id"])
+    x = np.array([r["row"] for r in measured], float).reshape(-1, len(Features.NAMES))
+    y, of = (np.array([r[c] for r in measured], float) for c in ("label", "part"))
+    return ToxicityModel(_lexicon(counts), *fit_calibrated(x, y, of))
 
 
 def fit_calibrated(x: np.ndarray, y: np.ndarray, fold: np.ndarray) -> tuple[BoostedTrees, Calibration]:
@@ -180,8 +213,7 @@ def fit_calibrated(x: np.ndarray, y: np.ndarray, fold: np.ndarray) -> tuple[Boos
 def train_toxicity(documents: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1,
                    limit: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit on at most ``limit`` labelled documents outside the held-out fold."""
-    rows = labelled_sample(documents, labels, "toxic", folds, held_out, limit).collect()
-    return fit_toxicity([(r["text"], r["label"]) for r in sorted(rows, key=lambda r: (r["id"], r["text"]))])
+    return fit_toxicity(labelled_sample(documents, labels, "toxic", folds, held_out, limit))
 
 
 def toxicity_score(text: str | Column, model: ToxicityModel, spark: SparkSession) -> Column:
@@ -199,7 +231,8 @@ def toxicity_score(text: str | Column, model: ToxicityModel, spark: SparkSession
 def toxicity_report(documents: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` of every document.
 
-    Labels of the held-out fold are never used, so they can judge the scores.
+    Labels of the held-out fold are never used, so they can judge the scores.  Repeated rows
+    and null ids each get a row of their own; a null text is scored like an empty one.
     """
     model = train_toxicity(documents, labels, folds, held_out)
     return documents.select(
