@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import gzip
 import os
+import random
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from wordloom.functions.paths import derive_doc_id, file_name, folder_name
 from wordloom.functions.text import clean_text, compile_patterns, strip_digits, strip_patterns, strip_punctuation
-from wordloom.operators.tokens import kept_words, remove_stop_words_boundary, tokenize
+from wordloom.operators.tokens import boundary_stop_pattern, kept_words, remove_stop_words_boundary, tokenize
 from wordloom.plans import terms
 from wordloom.settings import CleaningSettings
 from wordloom.sinks.reports import write_ranked, write_ranked_by
@@ -58,6 +60,17 @@ def test_boundary_mode_removes_glued_stop_words(spark):
     assert got == ["\u2014end", "theatre", "cat"]
 
 
+def test_boundary_mode_with_nested_and_odd_entries_equals_trying_all_longest_first(spark):
+    rng = random.Random(5)
+    stops = {"".join(rng.choice("ab.\u00e9\U0001F600 ") for _ in range(rng.randint(1, 5))) for _ in range(300)} | {"a.*b", "a|b", "(b)", "\\Ea"}
+    texts = ["".join(rng.choice("ab.\u00e9\U0001F600  |(*)\\E") for _ in range(40)) for _ in range(500)]
+    longest_first = "|".join(regex.escape(w) for w in sorted(stops, key=lambda w: (-len(w), w)))
+    want = [regex.sub(rf"(?<![\p{{L}}\p{{Nd}}_])(?:{longest_first})(?![\p{{L}}\p{{Nd}}_])", "#", t) for t in texts]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    found = df.select("id", F.regexp_replace("text", boundary_stop_pattern(sorted(stops)), "#")).orderBy("id").collect()
+    assert [r[1] for r in found] == want
+
+
 def test_tokenize_positions_skip_empty_pieces(spark):
     df = spark.createDataFrame([(1, "  A,b  c\r\nd"), (2, None), (3, " \t ")], "id long, text string")
     got = [(r.id, r.pos, r.word) for r in tokenize(df, ["id"]).orderBy("id", "pos").collect()]

@@ -13,6 +13,8 @@ Two shapes are produced:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,12 +78,34 @@ def boundary_stop_pattern(stop_words: Sequence[str]) -> str | None:
 
     A match may not be preceded or followed by a Unicode letter, decimal digit
     or underscore; longer entries are tried first where matches overlap.
+
+    The entries form a prefix tree, so a place in the text is compared with the
+    entries that begin like it and not with the whole list: the time hardly
+    grows with the number of entries.
     """
-    words = sorted({w for w in stop_words if w}, key=lambda w: (-len(w), w))
+    words = sorted({w for w in stop_words if w})
     if not words:
         return None
-    alternation = "|".join(r"\Q" + w.replace(r"\E", r"\E\\E\Q") + r"\E" for w in words)
-    return rf"(?<![\p{{L}}\p{{Nd}}_])(?:{alternation})(?![\p{{L}}\p{{Nd}}_])"
+    return rf"(?<![\p{{L}}\p{{Nd}}_])(?:{_prefix_tree(words)})(?![\p{{L}}\p{{Nd}}_])"
+
+
+def _prefix_tree(words: Sequence[str]) -> str:
+    """Java regex for any of the sorted, distinct words, the longest that fits first."""
+    branches = []
+    for _, group in groupby((w for w in words if w), key=lambda w: w[0]):
+        same = list(group)
+        shared = commonprefix([same[0], same[-1]])
+        rest = _prefix_tree([w[len(shared):] for w in same]) if len(same) > 1 else ""
+        branches.append(_quoted(shared) + rest)
+    tree = "|".join(branches)
+    if words[0] == "":
+        return f"(?:{tree})?"
+    return f"(?:{tree})" if len(branches) > 1 else tree
+
+
+def _quoted(text: str) -> str:
+    """Java regex that matches exactly ``text``."""
+    return "".join("\\" + c if c.isascii() and not c.isalnum() else c for c in text)
 
 
 def remove_stop_words_boundary(lines: DataFrame, keys: Sequence[str], stop_words: Sequence[str],
