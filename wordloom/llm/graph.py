@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.lineage import cut
+from wordloom.llm.lineage import cut, stored
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -17,9 +17,10 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     The graph is rewritten into stars: first every larger neighbour of a node is
     attached to the node's smallest neighbour, then every smaller one.  The two
     steps keep components whole and settle after a number of turns logarithmic in
-    the longest path.  A step is one aggregate and one join on the edges, so a
-    node with very many neighbours is summed before it is shuffled and its join
-    can be split.
+    the longest path.  A step is one aggregate and one join on the edges.  The
+    aggregate is stored before it is joined: Spark then knows its size and ships it
+    if it is small, or else shuffles both sides anew, so that it can split the edges
+    of a node with very many neighbours.
     """
     a, b = F.col(left), F.col(right)
     stars = cut(edges.where(a != b)
@@ -40,13 +41,13 @@ def _digest(edges: DataFrame) -> tuple:
 def _attach_larger(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("high").alias("at"), F.col("low").alias("other")).union(
         edges.select("low", "high"))
-    least = both.groupBy("at").agg(F.least(F.col("at"), F.min("other")).alias("root"))
+    least = stored(both.groupBy("at").agg(F.least(F.col("at"), F.min("other")).alias("root")))
     return (edges.join(least, edges["low"] == least["at"])
             .select("high", F.col("root").alias("low")).distinct())
 
 
 def _attach_smaller(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy(F.col("high").alias("at")).agg(F.min("low").alias("root"))
+    least = stored(edges.groupBy(F.col("high").alias("at")).agg(F.min("low").alias("root")))
     moved = (edges.join(least, edges["high"] == least["at"]).where(F.col("low") != F.col("root"))
              .select(F.col("low").alias("high"), F.col("root").alias("low")))
     return moved.union(least.select("at", "root")).distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.graph import connected_components
-from wordloom.llm.lineage import cut
+from wordloom.llm.lineage import cut, stored
 from wordloom.llm.setsketch import SetSketch, may_reach
 from wordloom.llm.shingles import shingle_sets
 
@@ -45,13 +45,14 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketched = cut(texts.mapInArrow(_sketcher(width), "id long, n_shingles long, print binary, bands array<long>"))
     sets = (sketched.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0)).groupBy("print")
-            .agg(F.min("id").alias("node"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")))
+            .agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("n_shingles").alias("size"),
+                 F.first("bands").alias("bands")))
     clusters = connected_components(_band_edges(sets), "node", "pivot")
     links = texts.join(_blocks(clusters, sets, block_shingles), texts["id"] == F.col("node")).groupBy(
         "cluster", "first_block", "second_block").applyInArrow(_verifier(width, per_cent), "low long, high long")
     linked = connected_components(links, "low", "high")
-    component = (sets.select("print", "node").join(linked, "node", "left")
-                 .select("print", F.coalesce("component", "node").alias("component")))
+    component = stored(sets.join(linked, "node", "left").where("copies > 1 OR component != node")
+                       .select("print", F.coalesce("component", "node").alias("component")))
     return (sketched.select("id", "n_shingles", "print").join(component, "print", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))
@@ -78,9 +79,13 @@ def _as_bytes(column: pa.Array) -> list[bytes]:
 
 
 def _band_edges(sets: DataFrame) -> DataFrame:
-    """An edge from every set to the smallest one that shares a band with it."""
+    """An edge from every set to the smallest one that shares a band with it.
+
+    The smallest sets are stored first, as are other tables here that many rows of one
+    key are joined with: Spark then ships them or can split the rows of that key.
+    """
     banded = sets.select("node", F.explode("bands").alias("band"))
-    pivots = banded.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    pivots = stored(banded.groupBy("band").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1"))
     return banded.join(pivots, "band").where("node != pivot").select("node", "pivot")
 
 
@@ -92,8 +97,9 @@ def _blocks(clusters: DataFrame, sets: DataFrame, block_shingles: int) -> DataFr
     """
     members = clusters.join(sets.groupBy("node").agg(F.max("size").alias("size")), "node")
     totals = members.groupBy("component").agg(F.ceil(F.sum("size") / F.lit(block_shingles)).alias("blocks"))
+    several = stored(totals.where("blocks > 1"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    return (members.join(totals, "component")
+    return (members.join(several, "component", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
             .select("node", F.col("component").alias("cluster"), own.alias("block"),
                     F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
             .select("node", "cluster", "block", F.least("block", "other").alias("first_block"),
