@@ -194,6 +194,29 @@ def test_outliers_are_rejected_when_they_are_a_third_of_their_group(spark):
     assert all(r.kept for r in found[:200]) and not any(r.kept for r in found[200:])
 
 
+def test_small_groups_are_judged_by_their_language_and_large_ones_by_themselves(spark):
+    chance = random.Random(13)
+
+    def prose(letters):
+        return " ".join("".join(chance.choices("abcdefgh", k=letters + chance.randint(-1, 1))) for _ in range(chance.randint(100, 200)))
+
+    rows = [("en", "web", prose(5)) for _ in range(150)] + [("en", "long", prose(14)) for _ in range(3000)] + [("en", "rare", prose(14))]
+    rows += [("en", None, prose(5)), (None, None, prose(5))]
+    found = outliers.robust_outliers(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, source string, text string"))
+    kept = {r.doc_id for r in found.where("kept").select("doc_id").collect()}
+    assert set(range(3151)) - kept == set()
+    distances = dict(found.select("doc_id", "distance").collect())
+    assert all(d is not None and d >= 0 for d in distances.values()) and len(distances) == len(rows)
+
+
+def test_limits_change_smoothly_with_the_number_of_strings():
+    plain, even = [500, 30, 20, 10] + [0] * 16, [0] + [40] * 19
+    alone = secret_scan._limit(secret_scan._with_neighbours({"hex:12": plain}, "hex:12"), 0.05)
+    near = {"hex:12": [0] * 20, "hex:13": plain, "base64:12": even}
+    assert secret_scan._limit(secret_scan._with_neighbours({"hex:12": even} | {"hex:13": plain}, "hex:12"), 0.05) == 0.05
+    assert alone > 0.05 and secret_scan._limit(secret_scan._with_neighbours(near, "hex:12"), 0.05) > 0.05
+
+
 def test_url_rules_and_spread_of_distrust(spark):
     link = '<a href="http://{}/x">'.format
     pages = [(1, "http://A.Example.com/en/1?q", ""), (2, "http://www.example.com/en/", ""), (3, "x://b.com/", ""), (4, None, None),

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.columns import SPACES, count_of, let, windows, words
-from wordloom.llm.lineage import cut
-from wordloom.operators.joins import with_known_size
+from wordloom.llm.lineage import cut, stored
 
 SYMBOLS = "#*$%&|<>"
 #: Transformed statistics, each with the spread below which differences don't matter.
@@ -67,57 +66,72 @@ def _vector() -> list[Column]:
 
 
 def robust_outliers(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    groups: tuple[str, ...] = ("lang", "source"), least_group: int = 100, share: float = 0.5,
+                    groups: tuple[str, ...] = ("lang", "source"), borrowed: float = 100.0, share: float = 0.5,
                     steps: int = 3, cutoff: float = CUTOFF) -> DataFrame:
     """Statistics of every document, whether simple limits fail it, and whether it is kept.
 
     A document fails the limits with fewer than 50 words or when more than half of its
     words repeat; it is kept if it passes and its squared Mahalanobis distance from its
-    group is at most ``cutoff``.  Groups with fewer than ``least_group`` passing documents
-    are judged by their first column alone, and if that is too small by all documents.
+    group is at most ``cutoff``.  Every group's estimate is a weighted mean of its own and
+    that of the group around it (the language, then all documents), which counts like
+    ``borrowed`` documents: the smaller a group, the less its own documents decide.
     Nulls form groups of their own.  Returns one row per input row:
     ``(id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, distance)``.
     """
-    counts = documents.select(F.col(id_col), *(F.coalesce(F.col(g).cast("string"), F.lit("")).alias(f"g{k}") for k, g in enumerate(groups)),
-                              *(c.alias(name) for name, c in text_statistics(F.col(text_col)).items()))
+    names = [F.coalesce(F.concat(F.lit("="), F.col(g).cast("string")), F.lit("")) for g in groups]
+    keys = F.array(*(F.concat_ws("\x1f", F.lit(str(k)), *names[:k]) for k in range(len(groups) + 1)))
+    counts = documents.select(F.col(id_col), keys.alias("keys"), *(c.alias(name) for name, c in text_statistics(F.col(text_col)).items()))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = cut(counts.withColumn("base_failed", failed).select("*", *_vector()))
-    names = [f"g{k}" for k in range(len(groups))]
-    rows = _with_group(rows, names, least_group)
-    shape = _estimate(rows.where("not base_failed"), share, steps)
-    judged = _with_distance(rows, shape).withColumn(
+    moments = _estimate(rows.where("not base_failed"), share, steps)
+    shape = _pulled(rows.select("keys").distinct(), moments, len(groups), borrowed)
+    judged = _with_distance(rows.withColumn("key", F.element_at("keys", -1)), shape, ["key"]).withColumn(
         "kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff))
     return judged.select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "distance")
 
 
-def _with_group(rows: DataFrame, names: list[str], least: int) -> DataFrame:
-    """Add ``key``: the finest level of ``names`` that has enough passing documents."""
-    sizes = rows.groupBy(*names).agg(F.count_if(~F.col("base_failed")).alias("n0"))
-    levels = sizes.join(sizes.groupBy(names[0]).agg(F.sum("n0").alias("n1")), names[0])
-    key = F.when(F.col("n0") >= least, F.concat_ws("\x1f", F.lit("2"), *names)).when(
-        F.col("n1") >= least, F.concat_ws("\x1f", F.lit("1"), names[0])).otherwise("0")
-    return rows.join(with_known_size(levels.select(*names, key.alias("key"))), names)
-
-
 def _estimate(rows: DataFrame, share: float, steps: int) -> DataFrame:
-    """One row per key with means and the Cholesky factor of the covariance.
+    """``key``, the number ``n`` of documents, their means and covariances, for every key.
 
-    The first distances come from medians; each step keeps the ``share`` of documents
-    that lie closest and estimates anew from them.  Tables with a row per key are joined
-    with their size known, so that Spark ships them to the documents and a key with very
+    There are two starts: distances from the medians, as they are and in units of the
+    quartiles.  Each step keeps the ``share`` of documents that lie closest and estimates
+    anew from them; the start that ends with the least determinant counts.  Tables with a
+    row per key are stored, so that Spark ships them to the documents and a key with very
     many documents stays spread over all tasks.
     """
-    names = list(FLOORS)
-    medians = rows.groupBy("key").agg(*(F.percentile_approx(n, 0.5, 1000).cast("double").alias(f"m_{n}") for n in names))
-    shape = with_known_size(medians.select("*", *_cholesky(lambda i, j: F.lit(0.0))))
-    factor = _widening(share)
+    names, by = list(FLOORS), ["key", "start"]
+    spread = rows.select(F.explode("keys").alias("key"), *names)
+    quartiles = spread.groupBy("key").agg(*(F.percentile_approx(n, [0.25, 0.5, 0.75], 1000).alias(n) for n in names))
+    widths = {n: (F.get(n, F.lit(2)) - F.get(n, F.lit(0))) / 1.349 for n in names}
+    shape = stored(quartiles.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1)))).select(
+        *by, *(F.get(n, F.lit(1)).alias(f"m_{n}") for n in names),
+        *_cholesky(lambda i, j: F.col("start") * F.pow(widths[names[i]], 2) if i == j else F.lit(0.0))))
+    spread = spread.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
     for _ in range(steps):
-        near = _with_distance(rows, shape)
-        limit = with_known_size(near.groupBy("key").agg(F.percentile_approx("distance", share, 1000).alias("limit")))
-        core = near.join(limit, "key").where("distance <= limit")
-        shape = with_known_size(cut(_moments(core, factor)))
-    return shape
+        near = _with_distance(spread, shape, by)
+        limit = stored(near.groupBy(by).agg(F.percentile_approx("distance", share, 1000).alias("limit")))
+        core = near.join(limit, by).where("distance <= limit")
+        shape = stored(_moments(core, by, _widening(share)))
+    determinant = sum((F.log(f"l_{i}_{i}") for i in range(1, len(names))), F.log("l_0_0"))
+    best = shape.groupBy("key").agg(F.min_by(F.struct(*(c for c in shape.columns if c not in by)), determinant).alias("best"))
+    return best.join(stored(rows.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n"))), "key").select(
+        "key", "n", "best.*")
+
+
+def _pulled(groups: DataFrame, moments: DataFrame, finest: int, borrowed: float) -> DataFrame:
+    """The means and Cholesky factor of every finest group, pulled towards those around it."""
+    names = [c for c in moments.columns if c.startswith(("m_", "c_"))]
+    moments = stored(moments)
+    pulled = groups.withColumn("key", F.get("keys", F.lit(0))).join(moments, "key", "left").select("keys", *names)
+    for level in range(1, finest + 1):
+        own = moments.select("key", F.col("n").alias("own_n"), *(F.col(c).alias(f"own_{c}") for c in names))
+        weight = F.col("own_n") / (F.col("own_n") + borrowed)
+        pulled = pulled.withColumn("key", F.get("keys", F.lit(level))).join(own, "key", "left").select("keys", *(
+            F.coalesce(weight * F.col(f"own_{c}") + (1 - weight) * F.col(c), F.col(c)).alias(c) for c in names))
+    order = list(FLOORS)
+    return stored(pulled.select(F.element_at("keys", -1).alias("key"), *(f"m_{n}" for n in order),
+                                *_cholesky(lambda i, j: F.col(f"c_{order[i]}_{order[j]}"))))
 
 
 def _widening(share: float) -> float:
@@ -136,12 +150,12 @@ def _widening(share: float) -> float:
     return share / below(high, 1.0)
 
 
-def _moments(rows: DataFrame, factor: float) -> DataFrame:
+def _moments(rows: DataFrame, by: list[str], factor: float) -> DataFrame:
     names = list(FLOORS)
     pairs = [(a, b) for k, a in enumerate(names) for b in names[:k + 1]]
-    sums = rows.groupBy("key").agg(*(F.avg(n).alias(f"m_{n}") for n in names),
-                                   *(F.covar_pop(a, b).alias(f"c_{a}_{b}") for a, b in pairs))
-    return sums.select("key", *(f"m_{n}" for n in names), *_cholesky(lambda i, j: factor * F.col(f"c_{names[i]}_{names[j]}")))
+    sums = rows.groupBy(by).agg(*(F.avg(n).alias(f"m_{n}") for n in names),
+                                *((factor * F.covar_pop(a, b)).alias(f"c_{a}_{b}") for a, b in pairs))
+    return sums.select("*", *_cholesky(lambda i, j: F.col(f"c_{names[i]}_{names[j]}")))
 
 
 def _cholesky(covariance) -> list[Column]:
@@ -156,9 +170,9 @@ def _cholesky(covariance) -> list[Column]:
     return [c.alias(f"l_{i}_{j}") for (i, j), c in factor.items()]
 
 
-def _with_distance(rows: DataFrame, shape: DataFrame) -> DataFrame:
+def _with_distance(rows: DataFrame, shape: DataFrame, by: list[str]) -> DataFrame:
     """Add the squared Mahalanobis ``distance``, by forward substitution."""
-    joined = rows.join(shape, "key", "left")
+    joined = rows.join(shape, by, "left")
     for i, name in enumerate(FLOORS):
         value = F.col(name) - F.col(f"m_{name}")
         for j in range(i):

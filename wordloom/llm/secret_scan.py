@@ -20,8 +20,10 @@ _ALPHABETS = (("hex", "^[0-9a-fA-F]+$", "0123456789abcdef"), ("base32", "^[A-Z2-
               ("lower36", "^[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
               ("base64", "", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"))
 _BINS = 20
-#: Strings above the lowest bin that it takes to set a limit.
-_ENOUGH = 20
+#: How many strings above the lowest bin each group borrows from others.
+_BORROWED = 20
+#: Half octaves of length that another encoding counts as.
+_OTHER_ENCODING = 10
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -118,8 +120,8 @@ def random_limits(documents: DataFrame, text_col: str = "text", false_share: flo
     0.  The upper half therefore tells how many random strings a group holds, and the
     limit is the lowest at which at most ``false_share`` of the strings above it are in
     excess of them.  Each distinct string counts once, however often it occurs.  Short
-    strings tell less, so lengths are judged apart; see :func:`_with_neighbours` for those
-    with few strings.  The result has one entry for each encoding and half octave of
+    strings tell less, so lengths are judged apart, each with some weight on its neighbours
+    (:func:`_with_neighbours`).  The result has one entry for each encoding and half octave of
     length, at most 84.
     """
     found = documents.select(F.explode(candidates(F.coalesce(F.col(text_col), F.lit("")))).alias("c"))
@@ -131,30 +133,31 @@ def random_limits(documents: DataFrame, text_col: str = "text", false_share: flo
     return {group: _limit(_with_neighbours(bins, group), false_share) for group in bins}
 
 
-def _with_neighbours(bins: dict[str, list[int]], group: str) -> list[int]:
-    """Counts of a group, with those of the nearest lengths until they are enough to judge by.
+def _with_neighbours(bins: dict[str, list[int]], group: str) -> list[float]:
+    """Counts of a group and of ``_BORROWED`` more strings, spread like those of other groups.
 
-    Only strings above the lowest bin tell where random ones begin.  If an encoding has
-    too few, all encodings count together.
+    A group counts half as much for every half octave that its lengths lie further away,
+    and much less if its encoding is another one.  One string in every bin, as if all were
+    random, stands for what no group tells.
     """
     kind, size = group.split(":")
-    away = {g: abs(int(g.split(":")[1]) - int(size)) if g.split(":")[0] == kind else 99 for g in bins}
-    for reach in sorted(set(away.values())):
-        counts = [sum(column) for column in zip(*(bins[g] for g in bins if away[g] <= reach), strict=True)]
-        if sum(counts[1:]) >= _ENOUGH:
-            break
-    return counts
-
-
-def _limit(counts: list[int], false_share: float) -> float:
-    """The limit for these counts; too few to judge by count as random above the lowest bin."""
-    if sum(counts[1:]) < _ENOUGH:
-        return 1 / _BINS
+    others = [1.0] * _BINS
+    for other, counts in bins.items():
+        if other != group:
+            other_kind, other_size = other.split(":")
+            away = abs(int(other_size) - int(size)) + (0 if other_kind == kind else _OTHER_ENCODING)
+            others = [total + count / 2**away for total, count in zip(others, counts, strict=True)]
+    known = sum(others[1:])  # strings in the lowest bin don't tell where random ones begin
+    return [own + _BORROWED * other / known for own, other in zip(bins[group], others, strict=True)]
+
+
+def _limit(counts: list[float], false_share: float) -> float:
+    """The lowest limit whose excess is within ``false_share`` and the count's standard error."""
     half = _BINS // 2
     per_bin = sum(counts[half:]) / half
-    for low in range(half):
+    for low in range(1, half):
         above = sum(counts[low:])
-        if low and above and above - per_bin * (_BINS - low) <= false_share * above:
+        if above - per_bin * (_BINS - low) <= false_share * above + above**0.5:
             return low / _BINS
     return 0.5
 
