@@ -102,6 +102,22 @@ def test_snapshot_upsert_resumes_and_matches(spark, folder, tmp_path):
     assert normalized(again) == normalized(got)
 
 
+def test_snapshot_batch_writes_only_the_files_it_changes(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from wordloom.streaming.snapshot import apply_in_day_batches
+
+    start = datetime(2026, 3, 2)
+    # made-up lines: a new file of ten lines each day, and an edit of the first file on the last day
+    rows = [(day * 100 + k, f"/p{day % 5}", start + timedelta(days=day), k, f"day {day}", start + timedelta(days=day, hours=1))
+            for day in range(6) for k in range(10)]
+    lines = spark.createDataFrame(rows, "line_id long, path string, file_modified_at timestamp, byte_offset long, text string, ingested_at timestamp")
+    target = apply_in_day_batches(spark, lines, str(tmp_path / "target"))
+    assert sorted({(r.path, r.text) for r in target.collect()}) == [("/p0", "day 5")] + [(f"/p{d}", f"day {d}") for d in range(1, 5)]
+    assert target.count() == 50
+    assert spark.read.parquet(str(tmp_path / "target" / "files")).count() == 60
+
+
 def test_bounded_dedupe_matches_when_copies_arrive_in_time(spark, folder, staged, tmp_path):
     stream = S.line_stream(spark, staged, "corpus_lines_*.parquet")
     q = S.start_line_ingest(stream, f"{tmp_path}/lines", f"{tmp_path}/bad", f"{tmp_path}/ck", late_tolerance="400 days")
