@@ -6,12 +6,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import diff, duckdb_rows, normalized, spark_rows
 from wordloom.plans import changes, counting, jobs
 from wordloom.plans import sql_checks as S
 from wordloom.sinks import reports
 from wordloom.sinks.publishing import NothingPublishedError
+from wordloom.sources.reports import read_report_lines
 
 
 @pytest.fixture()
@@ -87,3 +89,31 @@ def test_days_are_added_one_by_one_and_stand_in_the_log_once(spark, tmp_path, sm
     assert [(d.day, w, n) for d, w, n in found] == [(1, "old", 1), (1, "sea", 2), (2, "sea", 1), (3, "new", 1), (3, "old", -1), (3, "sea", -1)]
     changes.log_day_changes(spark, str(tmp_path), f"{tmp_path}/log")
     assert sorted(map(tuple, changes.read_count_changes(spark, f"{tmp_path}/log").collect())) == found
+
+
+@pytest.mark.parametrize("codec", [None, "gzip", "deflate"])
+def test_reports_of_all_groups_replace_earlier_ones(spark, tmp_path, codec):
+    names = ["7", "007", "a b", "x=1/2%:#?*[y]{z}^'\"\\", "_é", ".h\x01", "~+&"]
+    rows = [(name, rank, f"w{rank}", 9 - rank) for name in names for rank in (1, 2, 3)]
+    ranked = spark.createDataFrame(rows[::-1], "work string, rank long, word string, cnt long")
+    out = str(tmp_path / "re ports")
+    reports.write_ranked_by(ranked.withColumn("work", F.concat("work", F.lit("-old"))), "work", out, compression=codec)
+    reports.write_ranked_by(ranked, "work", out, compression=codec)
+    found = sorted(map(tuple, read_report_lines(spark, out, "work").collect()))
+    assert found == sorted((name, rank, f"{rank}: {word}, {cnt}") for name, rank, word, cnt in rows)
+    ranked.select("work", "word").write.partitionBy("work").text(str(tmp_path / "plain"))
+    assert {n for n in os.listdir(out) if "=" in n} == {n for n in os.listdir(tmp_path / "plain") if "=" in n}
+
+
+def test_each_folder_holds_its_report_alone(spark, tmp_path):
+    ranked = spark.range(300).selectExpr("concat('w', id) work", "1L rank", "'sea' word", "id cnt")
+    reports.write_ranked_by(ranked, "work", str(tmp_path / "out"))
+    held = {name: os.listdir(tmp_path / "out" / name) for name in os.listdir(tmp_path / "out") if name[0] not in "._"}
+    assert held == {f"work=w{i}": ["part-0.txt"] for i in range(300)}
+
+
+def test_a_failed_write_leaves_no_report(spark, tmp_path):
+    ranked = spark.range(50).selectExpr("concat('w', id) work", "1L rank", "if(id = 49, raise_error('stopped'), 'sea') word", "id cnt")
+    with pytest.raises(Exception, match="stopped"):
+        reports.write_ranked_by(ranked, "work", str(tmp_path / "out"))
+    assert not [name for name in os.listdir(tmp_path / "out") if name[0] not in "._"]
