@@ -4,14 +4,17 @@ Java regular expressions agree on them)."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 
-from wordloom.plans.requests import report_request_reports, served_report_requests
+from wordloom.plans.requests import _with_asked_scopes, report_request_reports, served_report_requests
+from wordloom.sources.tables import CORPUS_LINES_SCHEMA, WORKS_SCHEMA
 
 SCOPES = {"corpus", "collection", "work", "lang"}
 
@@ -93,3 +96,18 @@ def test_report_files_hold_every_ranked_row_with_its_separator(spark, data_root,
     expected = {(i, n, line) for i, text in texts.items() for n, line in enumerate(text[:-1].split("\n"), 1)}
     found = [tuple(r) for r in report_request_reports(spark, tables).collect()]
     assert len(found) == len(expected) and set(found) == expected
+
+
+def test_paths_that_the_same_scopes_ask_for_are_counted_together(spark, tmp_path):
+    day = dt.datetime(2024, 1, 1)
+    paths = [f"/lib/{folder}/{i}.txt" for folder in ("odes", "tales") for i in range(20)]
+    langs = {p: ("DE", "fr", None)[i % 3] for i, p in enumerate(paths)}
+    lines = [(i, p, day, 0, f"made up {i}", day) for i, p in enumerate(paths)]
+    works = [(i, p, "", "", "", lang, "", day) for i, (p, lang) in enumerate(langs.items()) if p != paths[0]]
+    spark.createDataFrame(lines, CORPUS_LINES_SCHEMA).write.parquet(str(tmp_path / "corpus_lines.parquet"))
+    spark.createDataFrame(works, WORKS_SCHEMA).write.parquet(str(tmp_path / "works.parquet"))
+    asked = [Row(scope="corpus", scope_value=None), Row(scope="lang", scope_value="de"),
+             Row(scope="collection", scope_value="odes"), Row(scope="work", scope_value=paths[1])]
+    found = {r.text: (r.collection, r.work, r.lang) for r in _with_asked_scopes(spark, str(tmp_path), asked).collect()}
+    assert found == {f"made up {i}": ("odes" if "odes" in p else None, p if i == 1 else None, "de" if i and langs[p] == "DE" else None)
+                     for i, p in enumerate(paths)}

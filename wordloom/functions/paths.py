@@ -20,6 +20,11 @@ def folder_name(path) -> Column:
     return F.regexp_extract(_col(path), r"([^/]*)/[^/]*$", 1)
 
 
+def path_digest(path) -> list[Column]:
+    """Two hashes, ``path_hash`` and ``path_hash_2``, that stand for a long path in joins."""
+    return [F.xxhash64(_col(path)).alias("path_hash"), F.xxhash64(F.lit("path"), _col(path)).alias("path_hash_2")]
+
+
 def derive_doc_id(name) -> Column:
     """Short document id of a file name: the last '.' and what follows are
     dropped (nothing if there is no '.'), then every '-' is removed.

@@ -10,8 +10,8 @@ All valid requests are answered together instead of one job each:
 1. the distinct cleaning configurations (case mode and pattern list) are
    applied to every current line in a single projection, one token array per
    configuration, so the corpus is scanned and de-duplicated once;
-2. tokens are counted per (configuration, path, word) with a map-side combined
-   aggregate, which collapses the text long before any join;
+2. paths that the same scopes ask for form one group, so that a task keeps one
+   count per word of a group and not one per word of each path;
 3. each count row is keyed by every scope it belongs to (corpus, collection,
    path, language), summed per scope value, and joined once to the requests
    on (configuration, scope, value); stop words are removed
@@ -24,9 +24,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordloom.functions.paths import folder_name
+from wordloom.functions.paths import folder_name, path_digest
 from wordloom.functions.text import is_blank, token_separators_to_space
 from wordloom.operators.corpus import latest_catalogue_entry
+from wordloom.operators.joins import with_known_size
 from wordloom.plans.common import current_lines, lexicon
 from wordloom.plans.quality import validated_requests, write_quarantine
 from wordloom.settings import CleaningSettings, scratch_dir
@@ -35,6 +36,10 @@ from wordloom.sources.lexicon import STOP_WORD, pattern_entries
 from wordloom.sources.tables import read_table
 
 
+#: Scopes that stand for a part of the corpus.
+ASKED_SCOPES = ("collection", "work", "lang")
+
+
 def _token_settings(case_sensitive: bool, patterns: list[str]) -> CleaningSettings:
     """Cleaning of a request: case, then the pattern list alone (no built-in
     punctuation or digit removal); the length and stop-word filters are the
@@ -65,6 +70,19 @@ def served_report_requests(spark: SparkSession, tables_dir: str, out_dir: str |
     return ranked
 
 
+def _with_asked_scopes(spark: SparkSession, tables_dir: str, valid_rows: list) -> DataFrame:
+    """``(collection, work, lang, text)`` of the current lines; a scope value that no request names is null."""
+    asked = {scope: sorted({r.scope_value for r in valid_rows if r.scope == scope}) for scope in ASKED_SCOPES}
+    langs = latest_catalogue_entry(read_table(spark, tables_dir, "works")).select(
+        *path_digest("path"), F.lower("lang").alias("lang")).where(F.col("lang").isin(asked["lang"]))
+    folder = folder_name("path")
+    lines = current_lines(spark, tables_dir).select(
+        *path_digest("path"), F.when(folder.isin(asked["collection"]), folder).alias("collection"),
+        F.when(F.col("path").isin(asked["work"]), F.col("path")).alias("work"), "text")
+    # one small row per catalogued path, so that the text seldom has to be shuffled
+    return lines.join(with_known_size(langs), ["path_hash", "path_hash_2"], "left").select(*ASKED_SCOPES, "text")
+
+
 def rank_requests(spark: SparkSession, tables_dir: str, valid_rows: list, lex: DataFrame) -> DataFrame:
     """``(request_id, rank, word, cnt)`` for validated requests (rows with the
     filled-in settings of :func:`wordloom.plans.quality.validated_requests`)."""
@@ -73,7 +91,7 @@ def rank_requests(spark: SparkSession, tables_dir: str, valid_rows: list, lex: D
     cfg_id = {c: i for i, c in enumerate(configs)}
     patterns = {pl: [e for _, e in pattern_entries(lex, pl)] for _, pl in configs}
 
-    lines = current_lines(spark, tables_dir)
+    lines = _with_asked_scopes(spark, tables_dir, valid_rows)
     arrays = [
         F.struct(
             F.lit(i).alias("cfg"),
@@ -82,19 +100,14 @@ def rank_requests(spark: SparkSession, tables_dir: str, valid_rows: list, lex: D
         for (cs, pl), i in cfg_id.items()
     ]
     min_len = min(int(r.min_length) for r in valid_rows)
-    per_cfg = lines.select("path", F.explode(F.array(*arrays)).alias("c")).select(
-        "path", "c.cfg", F.explode("c.toks").alias("word")
+    per_cfg = lines.select(*ASKED_SCOPES, F.explode(F.array(*arrays)).alias("c")).select(
+        *ASKED_SCOPES, "c.cfg", F.explode("c.toks").alias("word")
     )
     counts = (
         per_cfg.where(F.length("word") >= F.lit(min_len))
-        .groupBy("cfg", "path", "word")
+        .groupBy("cfg", *ASKED_SCOPES, "word")
         .agg(F.count("*").alias("cnt"))
     )
-    langs = latest_catalogue_entry(read_table(spark, tables_dir, "works")).select(
-        "path", F.lower("lang").alias("lang")
-    )
-    # one row per catalogued path (adaptive execution broadcasts it when small)
-    enriched = counts.withColumn("collection", folder_name("path")).join(langs, "path", "left")
 
     req_schema = "request_id bigint, cfg int, scope string, scope_value string, k int, min_length int, " \
                  "stop_list string, max_rows int"
@@ -109,13 +122,13 @@ def rank_requests(spark: SparkSession, tables_dir: str, valid_rows: list, lex: D
     # every count row stands in each scope it belongs to: the corpus, its
     # collection, its path and its catalogued language; counts are summed per
     # scope value so that each request then meets one row per word of its scope
-    keyed = enriched.select(
+    keyed = counts.select(
         "cfg", "word", "cnt",
         F.explode(
             F.array(
                 F.struct(F.lit("corpus").alias("scope"), F.lit("").alias("value")),
                 F.struct(F.lit("collection").alias("scope"), F.col("collection").alias("value")),
-                F.struct(F.lit("work").alias("scope"), F.col("path").alias("value")),
+                F.struct(F.lit("work").alias("scope"), F.col("work").alias("value")),
                 F.struct(F.lit("lang").alias("scope"), F.col("lang").alias("value")),
             )
         ).alias("key"),
