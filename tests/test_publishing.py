@@ -117,3 +117,20 @@ def test_a_failed_write_leaves_no_report(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         reports.write_ranked_by(ranked, "work", str(tmp_path / "out"))
     assert not [name for name in os.listdir(tmp_path / "out") if name[0] not in "._"]
+
+
+def test_many_report_folders_are_listed_in_few_tasks(spark, tmp_path):
+    names = [f"{i}.txt" for i in range(3 * spark.sparkContext.defaultParallelism + 40)]
+    for name in names:
+        (tmp_path / f"work={name}").mkdir()
+        (tmp_path / f"work={name}" / "part-0.txt").write_text(f"1: {name}, 2\n")
+    context, group = spark.sparkContext, f"list {tmp_path}"
+    context.setJobGroup(group, "lists report folders")
+    try:
+        lines = read_report_lines(spark, str(tmp_path), "work")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 3 * context.defaultParallelism
+    assert sorted(map(tuple, lines.collect())) == sorted((name, 1, f"1: {name}, 2") for name in names)
