@@ -134,3 +134,29 @@ def test_many_report_folders_are_listed_in_few_tasks(spark, tmp_path):
     stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
     assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 3 * context.defaultParallelism
     assert sorted(map(tuple, lines.collect())) == sorted((name, 1, f"1: {name}, 2") for name in names)
+
+
+def test_many_small_files_take_few_tasks(spark, tmp_path, monkeypatch):
+    (tmp_path / "texts").mkdir()
+    for number in range(600):
+        (tmp_path / f"texts/{number}.txt").write_text("sea ship sea")
+    tasks, kept_words = [], jobs.kept_words
+
+    def count_tasks(lines, *settings):
+        tasks.append(lines.rdd.getNumPartitions())
+        return kept_words(lines, *settings)
+
+    monkeypatch.setattr(jobs, "kept_words", count_tasks)
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    rows = jobs.text_files_run(spark, f"{tmp_path}/texts", None, None, f"{tmp_path}/out")
+    assert tasks[0] <= max(6, spark.sparkContext.defaultParallelism + 1)
+    assert rows.count() == 2 + 600 * 2 and spark.conf.get("spark.sql.files.openCostInBytes") == before
+
+
+def test_plain_reports_are_read_as_bytes(spark, tmp_path):
+    rows = [("7", 1, "süß", 3), ("7", 2, "b", 1), ("007", 1, "a\rb", 2), (None, 1, "c", 1), ("a=b c", 1, "d", 1)]
+    reports.write_ranked_by(spark.createDataFrame(rows, "work string, rank long, word string, cnt long"), "work", f"{tmp_path}/out")
+    known, unknown = (read_report_lines(spark, f"{tmp_path}/out", "work", codec) for codec in ("none", None))
+    assert known.schema == unknown.schema
+    assert sorted(map(tuple, known.collect()), key=str) == sorted(map(tuple, unknown.collect()), key=str)
+    assert ("007", 1, "1: a\rb, 2") in map(tuple, known.collect()) and known.count() == len(rows)
