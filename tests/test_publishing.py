@@ -136,7 +136,8 @@ def test_many_report_folders_are_listed_in_few_tasks(spark, tmp_path):
     assert sorted(map(tuple, lines.collect())) == sorted((name, 1, f"1: {name}, 2") for name in names)
 
 
-def test_many_small_files_take_few_tasks(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("entry_point", ["run", "release"])
+def test_many_small_files_take_few_tasks(spark, tmp_path, monkeypatch, entry_point):
     (tmp_path / "texts").mkdir()
     for number in range(600):
         (tmp_path / f"texts/{number}.txt").write_text("sea ship sea")
@@ -148,7 +149,10 @@ def test_many_small_files_take_few_tasks(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(jobs, "kept_words", count_tasks)
     before = spark.conf.get("spark.sql.files.openCostInBytes")
-    rows = jobs.text_files_run(spark, f"{tmp_path}/texts", None, None, f"{tmp_path}/out")
+    if entry_point == "run":
+        rows = jobs.text_files_run(spark, f"{tmp_path}/texts", None, None, f"{tmp_path}/out")
+    else:
+        rows = jobs.library_release(spark, f"{tmp_path}/texts", [], [], f"{tmp_path}/out")
     assert tasks[0] <= max(6, spark.sparkContext.defaultParallelism + 1)
     assert rows.count() == 2 + 600 * 2 and spark.conf.get("spark.sql.files.openCostInBytes") == before
 
@@ -160,3 +164,10 @@ def test_plain_reports_are_read_as_bytes(spark, tmp_path):
     assert known.schema == unknown.schema
     assert sorted(map(tuple, known.collect()), key=str) == sorted(map(tuple, unknown.collect()), key=str)
     assert ("007", 1, "1: a\rb, 2") in map(tuple, known.collect()) and known.count() == len(rows)
+
+
+def test_zipped_reports_are_read_as_bytes(spark, tmp_path):
+    rows = [("7", 1, "süß", 3), ("7", 2, "b", 1), ("007", 1, "a\rb", 2), (None, 1, "c", 1)]
+    reports.write_ranked_by(spark.createDataFrame(rows, "work string, rank long, word string, cnt long"), "work", f"{tmp_path}/out", compression="gzip")
+    known, unknown = (sorted(map(tuple, read_report_lines(spark, f"{tmp_path}/out", "work", codec).collect()), key=str) for codec in ("gzip", None))
+    assert known == unknown and ("7", 2, "2: b, 1") in known and len(known) == len(rows)
